@@ -38,33 +38,39 @@ def with_previous(
 ) -> DataFrame:
     """`with_previous_in_task` for groups of any size. `order` holds whole numbers.
 
-    A piece is a fixed stretch of `order`, which bounds its size. The pieces' last rows are
-    chained in the same way, for as many levels as the range of `order` calls for.
+    A piece is a fixed stretch of `order`, which bounds its size without an extra shuffle. Only
+    if a group could have too many stretches for one task are those split too, by range.
     """
-    limit = max(2, max_group_rows(rows.sparkSession))
-    bits = max(1, (limit // 4).bit_length() - 1)
+    limit = max_group_rows(rows.sparkSession)
+    least, greatest = rows.agg(F.min(order), F.max(order)).first()
+    extent = 0 if least is None else greatest - least
+    if extent < limit:
+        return with_previous_in_task(rows, by, order, columns, ties)
+
+    def last_rows(pieces: DataFrame, piece: str, position: str) -> DataFrame:
+        last = (F.max_by(name, position).alias(name) for name in columns)
+        return pieces.groupBy(*by, piece).agg(*last)
 
-    def chain(level: DataFrame, position: str, low: int, high: int, tied: bool) -> DataFrame:
-        if high - low < limit:
-            return with_previous_in_task(level, by, position, columns, tied)
-        piece = f"{position}_piece"
+    def continued(pieces: DataFrame, piece: str, position: str, links: DataFrame) -> DataFrame:
         keys = [*by, piece]
-        level = level.withColumn(piece, F.shiftright(position, bits))
-        ends = level.groupBy(*keys).agg(*(F.max_by(name, position).alias(name) for name in columns))
-        carried = (
-            chain(ends, piece, low >> bits, high >> bits, tied=False)
-            .filter(F.col("previous").isNotNull())
-            .select(*keys, F.col("previous").alias("carried"))
-        )
+        carried = links.filter("previous IS NOT NULL").selectExpr(*keys, "previous AS carried")
         return (
-            with_previous_in_task(level, keys, position, columns, tied)
+            with_previous_in_task(pieces, keys, position, columns, ties and position == order)
             .join(carried, keys, "left")
             .withColumn("previous", F.coalesce("previous", "carried"))
             .drop(piece, "carried")
         )
 
-    least, greatest = rows.agg(F.min(order), F.max(order)).first()
-    return chain(rows, order, least or 0, greatest or 0, ties)
+    length = max(1, limit // 4)
+    stretches = rows.withColumn("stretch", F.expr(f"{order} div {length}"))
+    ends = last_rows(stretches, "stretch", order)
+    if extent // length < limit:
+        links = with_previous_in_task(ends, by, "stretch", columns)
+    else:
+        ends = _in_ranges(ends, [*by, "stretch"])
+        outer = with_previous_in_task(last_rows(ends, "piece", "stretch"), by, "piece", columns)
+        links = continued(ends, "piece", "stretch", outer)
+    return continued(stretches, "stretch", order, links)
 
 
 def with_running_totals(
@@ -78,9 +84,7 @@ def with_running_totals(
     rows = materialize(rows)
     if rows.count() <= max_group_rows(rows.sparkSession):
         return _sum_in_task(rows, by, order, amounts)
-    # Range bounds come from a sample, so the pieces are stored before they are read twice.
-    pieces = rows.repartitionByRange(*by, *order).withColumn("piece", F.spark_partition_id())
-    return _sum_across_pieces(materialize(pieces), by, order, amounts)
+    return _sum_across_pieces(_in_ranges(rows, [*by, *order]), by, order, amounts)
 
 
 def with_shuffled_index(
@@ -97,6 +101,11 @@ def with_shuffled_index(
     return counted.select(*rows.columns, (F.col("one_so_far") - 1).alias("index"))
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    # Range bounds come from a sample, so the pieces are stored before they are read twice.
+    return materialize(rows.repartitionByRange(*order).withColumn("piece", F.spark_partition_id()))
+
+
 def _sum_across_pieces(
     pieces: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:

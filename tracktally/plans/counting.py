@@ -10,8 +10,10 @@ from tracktally.functions.numbers import finite, snapped
 from tracktally.operators.features import keep_counted, prepare_features, with_name
 from tracktally.operators.forest import Forest, score
 from tracktally.operators.votes import count_objects, vote_objects
-from tracktally.schemas import OBJECT, ROW, TRACK, TRACKER_LINE
+from tracktally.schemas import BIGINT, OBJECT, ROW, TRACK, TRACKER_LINE
+from tracktally.storage.registry import ModelRegistry
 from tracktally.storage.scratch import materialize
+from tracktally.storage.table import save
 
 
 def classify_objects(detections: DataFrame, forest: Forest | None) -> DataFrame:
@@ -39,6 +41,13 @@ def count_real_objects(detections: DataFrame, forest: Forest | None) -> DataFram
     return counts.withColumn("n_unscored", F.expr("n_tracked - n_real - n_false"))
 
 
+def store_counts(detections: DataFrame, registry: ModelRegistry, path: str) -> DataFrame:
+    """Store the production model's `count_real_objects` together with its `model_version`."""
+    version, forest = registry.production()
+    counts = count_real_objects(detections, forest)
+    return save(counts.withColumn("model_version", F.lit(version).cast(BIGINT)), path)
+
+
 def remove_false_tracks(detections: DataFrame, forest: Forest | None) -> DataFrame:
     """Drop all rows of rejected objects; the `verdict` on the others is 'real' or 'unscored'."""
     verdicts = materialize(classify_objects(detections, forest).select(*OBJECT, "y_pred"))

@@ -18,10 +18,12 @@ from tracktally.storage.table import save
 
 def score_detections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Classify every archived detection with the production model and store the predictions."""
-    registry = ModelRegistry.open(spark, data_dir)
-    version = F.lit(registry.production_version()).cast(BIGINT).alias("model_version")
-    predictions = score(history_features(spark, data_dir), registry.load_production())
-    predictions = predictions.select(*ROW, *OBJECT, version, "y", "p_true", "y_pred")
+    version, forest = ModelRegistry.open(spark, data_dir).production()
+    predictions = (
+        score(history_features(spark, data_dir), forest)
+        .withColumn("model_version", F.lit(version).cast(BIGINT))
+        .select(*ROW, *OBJECT, "model_version", "y", "p_true", "y_pred")
+    )
     return save(predictions, output or fresh_path(spark, "predictions"))
 
 
@@ -55,9 +57,8 @@ def count_objects_per_recording(
     """Count the real objects in the pending recordings, and store that with the model used."""
     registry = ModelRegistry.open(spark, data_dir)
     pending = read_table(spark, data_dir, "pending_detections")
-    counts = counting.count_real_objects(pending, registry.load_production())
-    counts = counts.withColumn("model_version", F.lit(registry.production_version()).cast(BIGINT))
-    return save(counts, output or fresh_path(spark, "counts")).drop("model_version")
+    counts = counting.store_counts(pending, registry, output or fresh_path(spark, "counts"))
+    return counts.drop("model_version")
 
 
 def remove_false_tracks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

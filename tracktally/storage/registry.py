@@ -116,9 +116,13 @@ class ModelRegistry:
             self._loaded[version] = forest
         return self._loaded[version]
 
-    def load_production(self) -> Forest | None:
+    def production(self) -> tuple[int, Forest] | tuple[None, None]:
+        """The version that has the production alias, and its forest."""
         version = self.production_version()
-        return None if version is None else self.load(version)
+        return (None, None) if version is None else (version, self.load(version))
+
+    def load_production(self) -> Forest | None:
+        return self.production()[1]
 
     def register(self, forest: Forest, job_id: str) -> int:
         """Add the forest as the next version, without an alias; once per `job_id`."""
