@@ -27,7 +27,9 @@ def p_true(nodes, row) -> float:
 
 
 def predictions(nodes, features) -> list[dict]:
-    return [row | {"y": row["ground_truth"], "y_pred": p_true(nodes, row) > 0.5} for row in features]
+    return [
+        row | {"y": row["ground_truth"], "y_pred": p_true(nodes, row) > 0.5} for row in features
+    ]
 
 
 def count_report(predicted) -> list[dict]:

@@ -59,7 +59,8 @@ def recording(name: str, n_tracks: int = 9, faults: float = 0.0, seed: int = 0)
 
 def numbered(name: str, lines) -> list[dict]:
     """Tag lines, given as records or as nine values, with their file and position."""
-    named = (line if isinstance(line, dict) else dict(zip(TRACKER_LINE.names, line)) for line in lines)
+    columns = TRACKER_LINE.names
+    named = (line if isinstance(line, dict) else dict(zip(columns, line)) for line in lines)
     return [line | {"source_file": name, "row_seq": at} for at, line in enumerate(named, 1)]
 
 
@@ -88,8 +89,9 @@ def as_csv(rows, newline: str = "\n") -> str:
 
 
 def listing(names, folder: str = "pending", hours_apart: float = 1) -> list[dict]:
+    interval = timedelta(hours=hours_apart)
     return [
-        {"file_name": name, "folder": folder, "arrived_at": JUNE + timedelta(hours=hours_apart * at)}
+        {"file_name": name, "folder": folder, "arrived_at": JUNE + at * interval}
         for at, name in enumerate(names)
     ]
 

@@ -37,7 +37,8 @@ def test_draws_are_exact_in_number_and_uniform(spark, n_true, n_false):
     assert (len(false_rows), sum(row["copies"] for row in false_rows)) == (n_false, n_true)
 
     expected_hit = n_false * (1 - (1 - 1 / n_false) ** n_true)
-    assert abs(sum(row["copies"] > 0 for row in false_rows) - expected_hit) <= 2 * math.sqrt(n_false)
+    n_hit = sum(row["copies"] > 0 for row in false_rows)
+    assert abs(n_hit - expected_hit) <= 2 * math.sqrt(n_false)
     for of_file in brute_force.grouped(false_rows, "source_file").values():
         expected = n_true * len(of_file) / n_false
         assert abs(sum(row["copies"] for row in of_file) - expected) <= 5 * math.sqrt(expected)
@@ -79,6 +80,19 @@ def test_balanced_report_counts_every_copy(spark, odd_dir, drawn_features):
     assert_same(scoring.balanced_count_report(spark, odd_dir), expected)
 
 
+def test_the_first_seed_gives_the_monitored_error_and_others_differ(spark, odd_dir):
+    by_seed = keyed(scoring.balanced_error_by_seed(spark, odd_dir), "seed")
+    monitored = lifecycle.monitor_production_model(spark, odd_dir).first()
+    assert sorted(by_seed) == [42, 43, 44, 45, 46]
+    assert by_seed[42]["mean_error"] == pytest.approx(monitored.balanced_mean_error)
+
+    rows = spark.createDataFrame(run_sql(odd_dir, features_sql.PENDING_FEATURES))
+    drawn = brute_force.repeated(records(with_copies(rows, seed=44)))
+    expected = brute_force.mean_error(brute_force.predictions(orchard.NOISY_MODEL, drawn))
+    assert by_seed[44]["mean_error"] == pytest.approx(expected)
+    assert expected != pytest.approx(monitored.balanced_mean_error)
+
+
 def test_baseline_logs_the_balanced_error_once(spark, odd_dir, tmp_path, drawn_features):
     for _ in range(2):
         summary = lifecycle.register_baseline_model(spark, odd_dir, str(tmp_path)).first()

@@ -26,7 +26,9 @@ def test_lookup_beyond_the_broadcast_limit(spark, tiny_limits, how):
     assert_same(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
-@pytest.mark.parametrize("positions", [range(1, 200), range(-3000, 3000, 7)], ids=["dense", "sparse"])
+@pytest.mark.parametrize(
+    "positions", [range(1, 200), range(-3000, 3000, 7)], ids=["dense", "sparse"]
+)
 def test_previous_row_across_pieces(spark, tiny_limits, positions):
     rng = random.Random(1)
     rows = frame(

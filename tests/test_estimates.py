@@ -41,7 +41,8 @@ def assert_close_in_rank(estimate, rows, column):
 
 
 def test_estimated_measurement_quartiles(spark, data_dir, unscaled):
-    found = keyed(features.approx_recording_quartiles(spark, data_dir), "source_file", "measurement")
+    estimates = features.approx_recording_quartiles(spark, data_dir)
+    found = keyed(estimates, "source_file", "measurement")
     assert set(found) == {
         (file, column)
         for file, rows in unscaled.items()
@@ -63,7 +64,7 @@ def test_approximate_features_use_the_quartiles_they_deliver(spark, data_dir, un
         return (row[column] - quartiles["q50"]) / quartiles["divisor"]
 
     expected = [
-        {column: scaled(row, column) if column in FEATURES else row[column] for column in result.columns}
+        {name: scaled(row, name) if name in FEATURES else row[name] for name in result.columns}
         for rows in unscaled.values()
         for row in rows
         if row["complete"]
@@ -106,7 +107,8 @@ def test_bootstrap_across_blocks_matches_a_plain_bootstrap(spark):
         assert row["std_error"] == pytest.approx(means.std(), rel=0.06)
         assert np.quantile(means, 0.01) <= row["low"] <= np.quantile(means, 0.04)
         assert np.quantile(means, 0.96) <= row["high"] <= np.quantile(means, 0.99)
-    assert_same(bootstrap_mean(rows.repartition(5), ["group"], ["key"], "value", block_rows=8), found)
+    again = bootstrap_mean(rows.repartition(5), ["group"], ["key"], "value", block_rows=8)
+    assert_same(again, found)
 
 
 def test_confidence_interval_uses_names_with_two_finite_errors(spark, odd_dir):

@@ -125,7 +125,9 @@ def test_a_constant_column_is_only_centred(spark):
 def test_flags_and_labels(spark):
     texts = ["TRUE", "tRue", "1.0", " True", "yes", "0", "0.0", FP, "false positive", TP, None]
     rows = spark.range(1).select(F.explode(F.lit(texts)).alias("text"))
-    found = rows.select(is_counted("text"), normalize_label("text"), normalize_label("text", "null"))
+    found = rows.select(
+        is_counted("text"), normalize_label("text"), normalize_label("text", unknown="null")
+    )
     counted, label, strict = zip(*found.collect())
     assert [text for text, yes in zip(texts, counted) if yes] == ["TRUE", "tRue", "1.0"]
     assert [text for text, yes in zip(texts, label) if yes is not True] == ["0", "0.0", FP]

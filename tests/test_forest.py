@@ -60,7 +60,9 @@ def test_scores_equal_a_walk_down_each_tree(spark, grid_rows):
     nodes = [node for tree_no in range(0, 120, 10) for node in random_tree(rng, tree_no)]
     rng.shuffle(nodes)
     scored = score(from_records(spark, grid_rows, FEATURE_ROWS), orchard.forest(spark, nodes))
-    expected = [{"row_seq": r["row_seq"], "p_true": brute_force.p_true(nodes, r)} for r in grid_rows]
+    expected = [
+        {"row_seq": row["row_seq"], "p_true": brute_force.p_true(nodes, row)} for row in grid_rows
+    ]
     assert_same(scored, expected, tolerance=1e-12)
 
 

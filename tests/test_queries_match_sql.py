@@ -79,6 +79,7 @@ def test_without_a_production_model(spark, tmp_path, odd_tables, name):
         "batch_readiness",
         "feature_drift",
         "model_leaderboard",
+        "forest_size_curve",
         "promote_challenger",
         "resume_interrupted_cycle",
         "daily_monitoring_backfill",

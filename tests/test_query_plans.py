@@ -30,7 +30,8 @@ def test_features_take_one_shuffle_one_sort_and_no_python(spark, odd_dir):
 def test_generated_feature_code_can_be_compiled_by_the_jvm(spark, odd_dir):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         features = prepare_features(read_table(spark, odd_dir, "history_detections"))
-        explained = spark._jvm.PythonSQLUtils.explainString(features._jdf.queryExecution(), "codegen")
+        execution = features._jdf.queryExecution()
+        explained = spark._jvm.PythonSQLUtils.explainString(execution, "codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained))) < JIT_LIMIT
 
 
@@ -60,7 +61,10 @@ def test_no_task_holds_a_very_long_track(spark):
         "double(3 * id) AS centroids_x",
         "id AS frames",
     )
-    settings = {GROUP_ROWS_SETTING: "2000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    settings = {
+        GROUP_ROWS_SETTING: "2000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with session_settings(spark, settings):
         steps = by_recording(stuck, with_velocity).filter("velocity = 3")
         sizes = [row["count"] for row in steps.groupBy(F.spark_partition_id()).count().collect()]

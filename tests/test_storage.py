@@ -34,7 +34,7 @@ def test_merge_replaces_whole_keys(spark, tmp_path, rows):
     table.merge(rows("a3 d1 d1"), also_remove=rows("c0"))
     earlier = table.read()
     table.merge(rows("c2"))
-    table.remove(rows("a0"))
+    table.merge(rows(""), also_remove=rows("a0"))
     assert words(table.read()) == "b1 c2 d1 d1"
     assert words(earlier) == "a3 b1 d1 d1"
     with pytest.raises(ValueError, match="initial rows"):
@@ -46,6 +46,13 @@ def test_merge_replaces_whole_keys(spark, tmp_path, rows):
     assert len(table.obsolete_paths()) == 6
 
 
+def test_merges_with_too_many_keys_to_broadcast(spark, tmp_path, rows, tiny_limits):
+    table = Table(spark, str(tmp_path), SCHEMA, ["file"])
+    table.replace(rows("a1 " * 20 + "b1 c1 d1 e1 f1"))
+    table.merge(rows("a2 b2 c2 x2 y2"), also_remove=rows("d0"))
+    assert words(table.read()) == "a2 b2 c2 e1 f1 x2 y2"
+
+
 def test_a_named_batch_is_written_once(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), SCHEMA, ["file"])
     table.merge(rows("a1 b1"), batch="2024-06-01T02:00/a b")
@@ -85,7 +92,8 @@ def test_registry_numbers_models_and_keeps_one_in_production(spark, tmp_path):
     registry = ModelRegistry.open(spark, str(tmp_path))
     with pytest.raises(NoModelError, match="empty"):
         registry.newest_version()
-    good, noisy = orchard.forest(spark, orchard.GOOD_MODEL), orchard.forest(spark, orchard.NOISY_MODEL)
+    good = orchard.forest(spark, orchard.GOOD_MODEL)
+    noisy = orchard.forest(spark, orchard.NOISY_MODEL)
     assert [registry.register(good, "one"), registry.register(noisy, "two")] == [1, 2]
     assert registry.register(noisy, "one") == 1
     assert registry.production() == (None, None)

@@ -19,7 +19,8 @@ from tracktally.storage.table import open_table
 
 TINY = ForestSettings(n_trees=3, max_depth=3)
 
-HISTORY = orchard.recordings([*(f"h{n}.csv" for n in range(10)), "p0.csv", "p1.old.csv"], faults=0.1)
+ARCHIVED = [*(f"h{n}.csv" for n in range(10)), "p0.csv", "p1.old.csv"]
+HISTORY = orchard.recordings(ARCHIVED, faults=0.1)
 PENDING = orchard.recordings([f"p{n}.csv" for n in range(6)], faults=0.1, seed=1)
 
 

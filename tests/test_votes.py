@@ -46,7 +46,8 @@ def test_count_report(report):
 
 def test_summary_skips_null_errors_and_carries_infinity(report):
     assert error_summary(report).first() == (5, 1, 0.5, math.inf, math.inf)
-    assert error_summary(report.filter("name <> 'false alarm only'")).first() == (4, 1, 0.375, 100, 50)
+    finite_only = report.filter("name <> 'false alarm only'")
+    assert error_summary(finite_only).first() == (4, 1, 0.375, 100, 50)
 
 
 def test_exactly_the_limit_is_healthy_and_an_unknown_error_is_not(spark):

@@ -128,8 +128,8 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named query on a folder of Parquet input tables and store its result."""
     query = named_queries()[args.name]
     writes = "output" in inspect.signature(query).parameters
-    result = query(spark, args.tables, f"{args.output}/job") if writes else query(spark, args.tables)
-    return save(result, f"{args.output}/result")
+    options = {"output": f"{args.output}/job"} if writes else {}
+    return save(query(spark, args.tables, **options), f"{args.output}/result")
 
 
 def _forest(args: Arguments) -> ForestSettings:

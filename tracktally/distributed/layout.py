@@ -58,8 +58,8 @@ class Layout(ABC):
         """One row per recording with `<column>_count` and exact `<column>_quantiles`."""
 
     @abstractmethod
-    def with_quartiles(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add the exact `<column>_quantiles` of its recording to every row."""
+    def with_quartiles(self, rows: DataFrame, columns: Sequence[str], then: Step) -> DataFrame:
+        """Add to every row what `then` makes of its recording's exact `<column>_quantiles`."""
 
 
 class WholeRecordings(Layout):
@@ -80,10 +80,10 @@ class WholeRecordings(Layout):
     def quartiles(self, rows, columns):
         return quantiles.quantiles_in_task(rows, RECORDING, columns)
 
-    def with_quartiles(self, rows, columns):
+    def with_quartiles(self, rows, columns, then):
         shares = F.lit(list(quantiles.QUARTILES))
         wanted = {f"{name}_quantiles": F.percentile(name, shares) for name in columns}
-        return _over(rows, RECORDING, wanted)
+        return then(_over(rows, RECORDING, wanted))
 
 
 class SplitRecordings(Layout):
@@ -108,10 +108,10 @@ class SplitRecordings(Layout):
     def quartiles(self, rows, columns):
         return self._quartiles(materialize(rows.select(*RECORDING, *columns)), columns)
 
-    def with_quartiles(self, rows, columns):
+    def with_quartiles(self, rows, columns, then):
         rows = materialize(rows)
-        found = self._quartiles(rows, columns)
-        return self._attach(rows, found.drop(*(f"{name}_count" for name in columns)))
+        found = self._quartiles(rows, columns).drop(*(f"{name}_count" for name in columns))
+        return self._attach(rows, then(found))
 
     def _quartiles(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return quantiles.exact_quantiles(rows, RECORDING, columns, max_groups=self._n_recordings)

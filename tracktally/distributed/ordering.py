@@ -61,7 +61,7 @@ def with_previous(
             .drop(piece, "carried")
         )
 
-    length = max(1, limit // 4)
+    length = max(1, limit // 16)
     stretches = rows.withColumn("stretch", F.expr(f"{order} div {length}"))
     ends = last_rows(stretches, "stretch", order)
     if extent // length < limit:
@@ -120,7 +120,7 @@ def _sum_across_pieces(
     so_far = {
         f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_piece) for name in amounts
     }
-    return pieces.join(offsets, keys).withColumns(so_far).drop("piece")
+    return pieces.join(offsets, keys, "left").withColumns(so_far).drop("piece")
 
 
 def _sum_in_task(

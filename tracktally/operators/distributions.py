@@ -49,7 +49,10 @@ def feature_drift(history: DataFrame, pending: DataFrame) -> DataFrame:
     )
     rows = materialize(both.select("ground_truth", "is_pending", *FEATURES))
     values = _one_row_per_feature(rows, "{}", "value", "ground_truth", "is_pending")
-    sizes = [F.expr("count_if(NOT is_pending) AS n_history"), F.expr("count_if(is_pending) AS n_pending")]
+    sizes = [
+        F.expr("count_if(NOT is_pending) AS n_history"),
+        F.expr("count_if(is_pending) AS n_pending"),
+    ]
     shifts = values.groupBy(*group).agg(
         *sizes,
         F.expr("avg(if(is_pending, value, null)) - avg(if(is_pending, null, value)) AS mean_shift"),

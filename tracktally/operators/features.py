@@ -25,8 +25,8 @@ def prepare_features(detections: DataFrame) -> DataFrame:
     """The scaled features and the label of every counted, complete detection."""
 
     def prepare(rows: DataFrame, layout: Layout) -> DataFrame:
-        with_quartiles = layout.with_quartiles(_measure(rows, layout), FEATURES)
-        return scaling.scale_by_quartiles(drop_incomplete(with_quartiles), FEATURES)
+        with_scales = scaling.with_scales(_measure(rows, layout), FEATURES, layout)
+        return scaling.apply_scales(drop_incomplete(with_scales), FEATURES)
 
     return by_recording(conform(detections, DETECTIONS, "detections"), prepare)
 
@@ -49,8 +49,9 @@ def approximate_features(detections: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of `prepare_features` scaled with estimated quartiles, and those quartiles."""
     unscaled = materialize(unscaled_features(detections))
     quartiles = materialize(estimated_quantiles(unscaled, RECORDING, FEATURES))
-    complete = lookup(drop_incomplete(unscaled), quartiles, RECORDING)
-    features = scaling.scale_by_quartiles(complete, FEATURES).select(*FEATURE_ROWS.names)
+    scales = scaling.scales_from(quartiles, FEATURES)
+    complete = lookup(drop_incomplete(unscaled), scales, RECORDING)
+    features = scaling.apply_scales(complete, FEATURES).select(*FEATURE_ROWS.names)
     return features, scaling.list_quartiles(quartiles, FEATURES, "feature")
 
 

@@ -19,19 +19,32 @@ def minmax_scale(rows: DataFrame, column: str, scaled: str, layout: Layout) -> D
 
 def robust_scale(rows: DataFrame, columns: Sequence[str], layout: Layout) -> DataFrame:
     """Centre each column on its recording's median and divide by its interquartile range."""
-    return scale_by_quartiles(layout.with_quartiles(rows, columns), columns)
+    return apply_scales(with_scales(rows, columns, layout), columns)
 
 
-def scale_by_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Scale each column with the `<column>_quantiles` beside it, and drop those."""
+def with_scales(rows: DataFrame, columns: Sequence[str], layout: Layout) -> DataFrame:
+    """Add each column's `<column>_median` and `<column>_spread` within its recording."""
+    return layout.with_quartiles(rows, columns, lambda found: scales_from(found, columns))
+
+
+def scales_from(quartiles: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each `<column>_quantiles` by the median and the interquartile range."""
+    median = "get({0}_quantiles, 1) AS {0}_median"
+    spread = "get({0}_quantiles, 2) - get({0}_quantiles, 0) AS {0}_spread"
+    scales = quartiles.selectExpr("*", *map(median.format, columns), *map(spread.format, columns))
+    return scales.drop(*(f"{name}_quantiles" for name in columns))
+
+
+def apply_scales(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Scale each column with the median and spread beside it, and drop those."""
     # One small step per projection: as a single expression per column, the generated method
     # outgrows what the JVM will compile, and feature preparation takes five times as long.
-    helpers = {name: f"{name}_quantiles" for name in columns}
-    centred = {name: F.expr(f"{name} - get({held}, 1)") for name, held in helpers.items()}
-    spreads = {held: F.expr(f"get({held}, 2) - get({held}, 0)") for held in helpers.values()}
-    divided = {name: F.try_divide(name, as_divisor(held)) for name, held in helpers.items()}
-    scaled = rows.withColumns(centred | spreads).withColumns(divided).drop(*helpers.values())
-    return scaled.withColumns(snapped(*columns))
+    scaled = {
+        name: F.try_divide(F.expr(f"{name} - {name}_median"), as_divisor(f"{name}_spread"))
+        for name in columns
+    }
+    used = [f"{name}_{part}" for name in columns for part in ("median", "spread")]
+    return rows.withColumns(scaled).drop(*used).withColumns(snapped(*columns))
 
 
 def list_quartiles(quartiles: DataFrame, columns: Sequence[str], label: str) -> DataFrame:

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracktally.functions.errors import percent_error
-from tracktally.operators.votes import majority
+from tracktally.operators.votes import TALLIES, majority, pool
 from tracktally.schemas import OBJECT
 
-TALLIES = ("n_rows", "n_true", "n_pred")
-
 
 def daily_mean_error(changes: DataFrame, last_day: date, by: Sequence[str] = ()) -> DataFrame:
     """The `mean_error` at each `check_date` up to `last_day`, over all rows present by then.
@@ -39,8 +37,8 @@ def _object_steps(changes: DataFrame, by: Sequence[str]) -> DataFrame:
     """By how much each object's truth and verdict move on each day that its rows change."""
     so_far = Window.partitionBy(*by, *OBJECT).orderBy("check_date")
     days = (
-        changes.groupBy(*by, *OBJECT, "check_date")
-        .agg(*(F.sum(name).alias(f"new_{name}") for name in TALLIES))
+        pool(changes, [*by, "check_date"])
+        .withColumnsRenamed({name: f"new_{name}" for name in TALLIES})
         .withColumns({name: F.sum(f"new_{name}").over(so_far) for name in TALLIES})
     )
     truth = F.expr("coalesce(try_divide(n_true, n_rows), 0)")

@@ -14,6 +14,8 @@ from tracktally.functions.numbers import snap_to_zero
 from tracktally.schemas import OBJECT
 from tracktally.settings import Policy
 
+TALLIES = ("n_rows", "n_true", "n_pred")
+
 
 def tally(
     predictions: DataFrame, by: Sequence[str] = (), weight: str = "1", also: Sequence[Column] = ()
@@ -34,6 +36,11 @@ def tally(
     )
 
 
+def pool(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add up the tallies of each object that were taken in parts, such as file by file."""
+    return tallies.groupBy(*by, *OBJECT).agg(*(F.sum(name).alias(name) for name in TALLIES))
+
+
 def majority(n_votes: str, n_rows: str = "n_rows") -> Column:
     """1 if strictly more than half of the rows vote for the object, so a tie is 0."""
     return F.expr(f"int(2 * ({n_votes}) > {n_rows})")
@@ -65,7 +72,9 @@ def with_outcome(votes: DataFrame) -> DataFrame:
     )
 
 
-def count_objects(votes: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
+def count_objects(
+    votes: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
     """Per name, its objects, its true count `y` and its predicted count `y_pred`."""
     return votes.groupBy(*by, "name").agg(
         F.expr("count(*) AS n_objects"),

@@ -1,30 +1,39 @@
 """Looking inside stored models: which is best, what it relies on and where it fails."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracktally.distributed.joins import lookup
 from tracktally.functions.errors import RANKING_DECIMALS, percent_error
 from tracktally.functions.numbers import power_of_two_floor, snapped
+from tracktally.operators.arrivals import waiting_files
 from tracktally.operators.forest import Forest, is_real, score_each
 from tracktally.operators.votes import (
     count_error,
     count_objects,
     count_report,
     error_summary,
+    flag_degraded,
     majority,
+    pool,
     tally,
     vote,
     with_outcome,
 )
-from tracktally.schemas import BIGINT, DOUBLE, STRING, schema_of
+from tracktally.plans.evaluation import with_draws
+from tracktally.schemas import BIGINT, DOUBLE, INT, OBJECT, RECORDING, STRING, schema_of
+from tracktally.settings import SEED
 from tracktally.sources.tables import from_records
 from tracktally.storage.registry import PRODUCTION, ModelRegistry
+from tracktally.storage.scratch import materialize
 
 FOREST_SIZES = (1, 3, 10, 30, 100)
 
 _STANDINGS = schema_of(model_version=BIGINT, mean_error=DOUBLE, max_error=DOUBLE, mean_bias=DOUBLE)
+_SIZE_CURVE = schema_of(n_trees=INT, mean_error=DOUBLE, n_changed_objects=BIGINT)
 _ABLATION = schema_of(
     feature=STRING,
     n_changed_rows=BIGINT,
@@ -43,6 +52,7 @@ def leaderboard(features: DataFrame, registry: ModelRegistry) -> DataFrame:
         standings = error_summary(report, by, also=[F.expr("avg(diff) AS mean_bias")])
     else:
         standings = from_records(features.sparkSession, [], _STANDINGS)
+    # One row per version is left, so a single window is enough.
     best_first = Window.orderBy(
         F.round("mean_error", RANKING_DECIMALS).asc_nulls_last(), F.desc("model_version")
     )
@@ -55,13 +65,19 @@ def leaderboard(features: DataFrame, registry: ModelRegistry) -> DataFrame:
     )
 
 
-def size_curve(features: DataFrame, forest: Forest, sizes: Sequence[int] = FOREST_SIZES) -> DataFrame:
+def size_curve(
+    features: DataFrame, forest: Forest | None, sizes: Sequence[int] = FOREST_SIZES
+) -> DataFrame:
     """The mean error with only the first trees, and the verdicts that differ from all trees'."""
+    if forest is None:
+        return from_records(features.sparkSession, [], _SIZE_CURVE)
     with_baseline = features.withColumn("p_all", forest.p_true())
     p_true = {size: forest.p_true(n_trees=size) for size in sizes if size < forest.n_trees}
     p_true[forest.n_trees] = F.col("p_all")
     changes = _against_baseline(score_each(with_baseline, "n_trees", p_true), "n_trees")
-    return changes.select("n_trees", "mean_error", "n_changed_objects")
+    tried = from_records(features.sparkSession, ({"n_trees": n} for n in p_true), _SIZE_CURVE)
+    curve = tried.select("n_trees").join(changes, "n_trees", "left")
+    return curve.select(*_SIZE_CURVE.names).fillna(0, ["n_changed_objects"])
 
 
 def ablation_importance(features: DataFrame, forest: Forest | None) -> DataFrame:
@@ -89,6 +105,33 @@ def error_by_length(votes: DataFrame) -> DataFrame:
     )
 
 
+def close_votes(predictions: DataFrame, max_majority_pct: int = 75) -> DataFrame:
+    """The objects on which no more than the given percentage of rows agree."""
+    mean_p_true = F.expr("avg(p_true) AS mean_p_true")
+    return (
+        vote(tally(predictions, also=[mean_p_true]))
+        .filter(f"100 * greatest(n_pred, n_rows - n_pred) <= {max_majority_pct} * n_rows")
+        .select(*OBJECT, "n_rows", "share_pred", "mean_p_true", "y_pred")
+    )
+
+
+def error_by_arrival_day(predictions: DataFrame, listing: DataFrame) -> DataFrame:
+    """The error summary of the files that each daily check saw for the first time."""
+    by = ["check_date"]
+    tallies = materialize(tally(predictions, RECORDING))
+    dated = lookup(tallies, waiting_files(listing), RECORDING, "inner")
+    return flag_degraded(error_summary(count_error(count_objects(vote(pool(dated, by)), by)), by))
+
+
+def error_by_seed(predictions: DataFrame, n_seeds: int = 5) -> DataFrame:
+    """The error summary on balanced rows, for the usual seed and the ones after it."""
+    predictions = materialize(predictions.drop("p_true"))
+    seeds = range(SEED, SEED + n_seeds)
+    drawn = (with_draws(predictions, seed).withColumn("seed", F.lit(seed)) for seed in seeds)
+    report = count_report(reduce(DataFrame.unionByName, drawn), ["seed"], weight="copies")
+    return flag_degraded(error_summary(report, ["seed"]))
+
+
 def _against_baseline(predictions: DataFrame, variant: str) -> DataFrame:
     """Compare each variant's rows, verdicts and mean error with those that `p_all` gives."""
     by = [variant]

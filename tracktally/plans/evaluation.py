@@ -19,6 +19,7 @@ from tracktally.operators.votes import (
     vote_objects,
 )
 from tracktally.schemas import BIGINT, DOUBLE
+from tracktally.settings import SEED
 from tracktally.sources.csv_files import CsvLoad, load_folder
 from tracktally.storage.registry import ModelRegistry
 from tracktally.storage.scratch import materialize
@@ -66,20 +67,23 @@ def evaluate(features: DataFrame, forest: Forest) -> Evaluation:
     except MissingClassError:
         report = report.withColumn("balanced_error", F.lit(None).cast(DOUBLE))
     else:
-        balanced = count_report(drawn, weight="copies").selectExpr("name", "error AS balanced_error")
-        report = report.join(balanced, "name", "left")
+        balanced = count_report(drawn, weight="copies")
+        report = report.join(balanced.selectExpr("name", "error AS balanced_error"), "name", "left")
     return Evaluation(materialize(report))
 
 
+def with_draws(predictions: DataFrame, seed: int = SEED) -> DataFrame:
+    """`with_copies` for scored rows. Without a model there are none, and that is no error."""
+    if predictions.isEmpty():
+        return predictions.withColumn("copies", F.lit(1))
+    return with_copies(predictions, "y", seed)
+
+
 def balanced_report(predictions: DataFrame) -> DataFrame:
     """The count report on balanced rows, in which an object that is never drawn disappears."""
     predictions = materialize(predictions.drop("p_true"))
-    if predictions.isEmpty():
-        drawn = predictions.withColumn("copies", F.lit(1))
-    else:
-        drawn = with_copies(predictions, "y")
     sizes = [F.expr("sum(n_true) AS n_true_rows"), F.expr("sum(n_rows - n_true) AS n_false_draws")]
-    counts = count_objects(vote_objects(drawn, weight="copies"), also=sizes)
+    counts = count_objects(vote_objects(with_draws(predictions), weight="copies"), also=sizes)
     every_name = predictions.select("name").distinct().join(counts, "name", "left").fillna(0)
     return count_error(every_name.select("name", "n_true_rows", "n_false_draws", "y", "y_pred"))
 

@@ -4,8 +4,9 @@ Every row is scored once per model, however many days it waited. Only one number
 model leaves Spark.
 """
 
+from dataclasses import dataclass
 from datetime import date
-from functools import cache
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -18,14 +19,16 @@ from tracktally.operators.arrivals import arrivals_per_check, waiting_files
 from tracktally.operators.corpus import files_of
 from tracktally.operators.features import prepare_features
 from tracktally.operators.forest import Forest, score, score_each
-from tracktally.operators.timeline import TALLIES, daily_mean_error
-from tracktally.operators.votes import flag_degraded, tally
+from tracktally.operators.timeline import daily_mean_error
+from tracktally.operators.votes import TALLIES, flag_degraded, tally
 from tracktally.schemas import BIGINT, DATE, DOUBLE, RECORDING, STRING, schema_of
 from tracktally.settings import Policy
 from tracktally.sources.tables import from_records
 from tracktally.storage.registry import ModelRegistry
 from tracktally.storage.scratch import materialize
 
+_ByModelAndDay = dict[tuple[int, date], float | None]
+
 _CHECKS = schema_of(check_date=DATE, n_files=BIGINT)
 _BACKTEST = schema_of(
     _CHECKS,
@@ -74,74 +77,79 @@ def backtest(
     arrivals = arrivals_per_check(listing)
     production = registry.oldest_version()
     untried = registry.version_numbers()[1:]
-    errors = _ReplayErrors(listing, history, pending, registry, policy, list(arrivals))
+    errors = _ReplayErrors(waiting_files(listing), history, pending, registry, list(arrivals))
 
     checks = []
-    n_files, archived_until = 0, date.min
+    n_files, archived_until, daily = 0, date.min, None
     for day, n_arrived in arrivals.items():
         n_files += n_arrived
         check = {"check_date": day, "n_files": n_files, "status": "waiting"}
         if n_files >= policy.min_files:
-            found = errors.on_waiting_files(production, archived_until)
-            check["mean_error"], degraded = found.get(day, (None, True))
+            if daily is None:
+                daily = errors.on_waiting_files(production, archived_until, policy.max_error)
+            check["mean_error"], degraded = daily.get(day, (None, True))
             check["status"] = "exhausted" if degraded else "healthy"
             if degraded and untried:
-                challenger = untried.pop(0)
-                old, new = (errors.on_corpus().get((v, day)) for v in (production, challenger))
-                check.update(challenger_version=challenger, champion_error=old, challenger_error=new)
-                check["status"] = "rejected"
-                if None not in (old, new) and new < old - TOLERANCE:
-                    check["status"] = "promoted"
-                    production, n_files, archived_until = challenger, 0, day
+                check |= _contest(errors.on_corpus, day, production, untried.pop(0))
+        if check["status"] == "promoted":
+            production = check["challenger_version"]
+            n_files, archived_until, daily = 0, day, None
         checks.append(check | {"final_version": production})
     return from_records(listing.sparkSession, checks, _BACKTEST)
 
 
+def _contest(errors: _ByModelAndDay, day: date, champion: int, challenger: int) -> dict:
+    old, new = errors.get((champion, day)), errors.get((challenger, day))
+    wins = old is not None and new is not None and new < old - TOLERANCE
+    return {
+        "status": "promoted" if wins else "rejected",
+        "challenger_version": challenger,
+        "champion_error": old,
+        "challenger_error": new,
+    }
+
+
+@dataclass
 class _ReplayErrors:
     """The daily mean errors that a backtest asks for, each computed when it is first needed."""
 
-    def __init__(
-        self,
-        listing: DataFrame,
-        history: DataFrame,
-        pending: DataFrame,
-        registry: ModelRegistry,
-        policy: Policy,
-        days: list[date],
-    ):
-        self._files = waiting_files(listing).drop("arrived_at")
-        self._history, self._pending = history, pending
-        self._registry, self._policy, self._days = registry, policy, days
-        self._arrived = cache(self._arrived)
-        self.on_waiting_files = cache(self.on_waiting_files)
-        self.on_corpus = cache(self.on_corpus)
-
-    def on_waiting_files(self, version: int, after: date) -> dict[date, tuple[float | None, bool]]:
-        """By day, a model's error on the files that came after a day, and whether it is too high."""
-        waiting = self._arrived().filter(f"model_version = {version} AND check_date > '{after}'")
-        errors = flag_degraded(daily_mean_error(waiting, self._days[-1]), self._policy.max_error)
+    files: DataFrame
+    history: DataFrame
+    pending: DataFrame
+    registry: ModelRegistry
+    days: list[date]
+
+    def on_waiting_files(
+        self, version: int, after: date, max_error: float
+    ) -> dict[date, tuple[float | None, bool]]:
+        """By day, a model's error on the files since `after`, and whether that is too high."""
+        waiting = self._arrived.filter(f"model_version = {version} AND check_date > '{after}'")
+        errors = flag_degraded(daily_mean_error(waiting, self.days[-1]), max_error)
         return {row.check_date: (row.mean_error, row.degraded) for row in errors.collect()}
 
-    def on_corpus(self) -> dict[tuple[int, date], float | None]:
-        """By model and day, the error on archived plus waiting files.
+    @cached_property
+    def on_corpus(self) -> _ByModelAndDay:
+        """The error on archived plus waiting files.
 
         Archiving only moves files within that set, so it is the same whatever the replay decides.
         """
-        archived = self._tallies(self._history)
-        corrections = materialize(self._files.join(files_of(self._pending), "source_file", "semi"))
-        replaced = lookup(archived, corrections, RECORDING, "inner")
+        archived = self._tallies(self.history)
+        with_rows = materialize(self.files.join(files_of(self.pending), "source_file", "semi"))
+        replaced = lookup(archived, with_rows.drop("arrived_at"), RECORDING, "inner")
         changes = (
-            archived.withColumn("check_date", F.lit(self._days[0]))
+            archived.withColumn("check_date", F.lit(self.days[0]))
             .unionByName(replaced.withColumns({name: -F.col(name) for name in TALLIES}))
-            .unionByName(self._arrived())
+            .unionByName(self._arrived)
         )
-        errors = daily_mean_error(changes, self._days[-1], ["model_version"])
+        errors = daily_mean_error(changes, self.days[-1], ["model_version"])
         return {(row.model_version, row.check_date): row.mean_error for row in errors.collect()}
 
+    @cached_property
     def _arrived(self) -> DataFrame:
-        return lookup(self._tallies(self._pending), self._files, RECORDING, "inner")
+        tallies = self._tallies(self.pending)
+        return lookup(tallies, self.files.drop("arrived_at"), RECORDING, "inner")
 
     def _tallies(self, detections: DataFrame) -> DataFrame:
-        p_true = {v: self._registry.load(v).p_true() for v in self._registry.version_numbers()}
+        p_true = {v: self.registry.load(v).p_true() for v in self.registry.version_numbers()}
         predictions = score_each(prepare_features(detections), "model_version", p_true)
         return materialize(tally(predictions, ["model_version", *RECORDING]))

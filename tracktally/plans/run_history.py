@@ -91,7 +91,9 @@ def persistently_wrong(predictions: DataFrame) -> DataFrame:
     )
 
 
-def threshold_sweep(predictions: DataFrame, percents: Sequence[int] = range(10, 100, 10)) -> DataFrame:
+def threshold_sweep(
+    predictions: DataFrame, percents: Sequence[int] = range(10, 100, 10)
+) -> DataFrame:
     """Each run's mean error if an object needed more than `threshold_pct` of its rows' votes."""
     by = [*RUN_MODEL, "threshold_pct"]
     votes = (

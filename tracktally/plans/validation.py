@@ -16,7 +16,7 @@ from tracktally.operators.balance import with_copies
 from tracktally.operators.corpus import files_of, training_corpus
 from tracktally.operators.features import prepare_features, with_name
 from tracktally.operators.forest import Forest, score, score_each
-from tracktally.operators.training import train_forest
+from tracktally.operators.training import train_forest, train_forests
 from tracktally.operators.votes import count_report, error_summary
 from tracktally.plans.evaluation import judge, report_by_role
 from tracktally.plans.training import balance
@@ -44,8 +44,7 @@ def tune_depth(
     """Try each depth as `predict_unseen` does; returns the best forest and every depth's report."""
     rows = _balanced_without(history, pending)
     trials = [replace(settings, max_depth=depth) for depth in depths]
-    fitted = side_by_side(rows.sparkSession, lambda trial: train_forest(rows, trial), trials)
-    forests = dict(zip(depths, fitted))
+    forests = dict(zip(depths, train_forests(rows, trials)))
 
     by = ["max_depth"]
     p_true = {depth: forest.p_true() for depth, forest in forests.items()}

@@ -10,15 +10,15 @@ from tracktally.functions.numbers import snapped
 from tracktally.operators import audits, balance, distributions, features, scaling
 from tracktally.plans import training
 from tracktally.plans.feature_table import FeatureTable
+from tracktally.queries import inputs
 from tracktally.schemas import FEATURES, MEASUREMENTS, RECORDING, ROW
-from tracktally.sources.tables import read_table
 from tracktally.storage.scratch import fresh_path
 from tracktally.storage.table import save
 
 
 def counted_labelled_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the pending detections that the counter accepted, with their label as a boolean."""
-    return features.keep_counted(read_table(spark, data_dir, "pending_detections")).select(
+    return features.keep_counted(inputs.pending(spark, data_dir)).select(
         *ROW,
         "object_id",
         normalize_label().alias("ground_truth"),
@@ -29,7 +29,7 @@ def counted_labelled_detections(spark: SparkSession, data_dir: str) -> DataFrame
 def unscaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the features of every counted detection in their own units."""
     return (
-        features.unscaled_features(read_table(spark, data_dir, "history_detections"))
+        features.unscaled_features(inputs.history(spark, data_dir))
         .withColumn("complete", features.is_complete())
         .withColumns(snapped(*FEATURES))
     )
@@ -37,7 +37,7 @@ def unscaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the archived detections into a stored table of the twelve scaled features."""
-    return save(history_features(spark, data_dir), output or fresh_path(spark, "features"))
+    return save(inputs.history_features(spark, data_dir), output or fresh_path(spark, "features"))
 
 
 def refresh_feature_table(
@@ -46,8 +46,8 @@ def refresh_feature_table(
     """Merge the pending recordings into the stored features of the history."""
     table = FeatureTable(spark, output or fresh_path(spark, "features"))
     if not table.exists():
-        table.refresh(read_table(spark, data_dir, "history_detections"), "history")
-    table.refresh(read_table(spark, data_dir, "pending_detections"), "pending")
+        table.refresh(inputs.history(spark, data_dir), "history")
+    table.refresh(inputs.pending(spark, data_dir), "pending")
     return table.read()
 
 
@@ -55,7 +55,7 @@ def approx_prepare_features(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Prepare the features with estimated quartiles, and store the quartiles that were used."""
-    history = read_table(spark, data_dir, "history_detections")
+    history = inputs.history(spark, data_dir)
     rows, quartiles = features.approximate_features(history)
     save(quartiles, output or fresh_path(spark, "quartiles"))
     return rows
@@ -63,13 +63,13 @@ def approx_prepare_features(
 
 def scaler_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the centre and the divisor of each feature in each recording."""
-    parameters = features.scaler_parameters(read_table(spark, data_dir, "history_detections"))
+    parameters = features.scaler_parameters(inputs.history(spark, data_dir))
     return parameters.withColumns(snapped("q25", "q50", "q75"))
 
 
 def robust_scale_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the raw measurements of all rows by their recording's median and quartiles."""
-    measured = read_table(spark, data_dir, "history_detections").select(*ROW, *MEASUREMENTS)
+    measured = inputs.history(spark, data_dir).select(*ROW, *MEASUREMENTS)
     return by_recording(
         features.keep_finite(measured),
         lambda rows, layout: scaling.robust_scale(rows, MEASUREMENTS, layout),
@@ -78,7 +78,7 @@ def robust_scale_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_recording_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of each recording's counted measurements in a single pass."""
-    counted = features.keep_counted(read_table(spark, data_dir, "history_detections"))
+    counted = features.keep_counted(inputs.history(spark, data_dir))
     estimates = estimated_quantiles(features.keep_finite(counted), RECORDING, MEASUREMENTS)
     listed = scaling.list_quartiles(estimates, MEASUREMENTS, "measurement")
     return listed.filter(F.col("n_values") > 0).drop("divisor")
@@ -86,37 +86,27 @@ def approx_recording_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account per recording for the rows and tracks that feature preparation drops."""
-    return audits.row_attrition(read_table(spark, data_dir, "history_detections"))
+    return audits.row_attrition(inputs.history(spark, data_dir))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the size of each class and the weight that evens it out."""
-    return balance.class_summary(history_features(spark, data_dir))
+    return balance.class_summary(inputs.history_features(spark, data_dir))
 
 
 def balance_classes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the class-balanced feature table, and return how often each row is in it."""
-    rows = training.balance(history_features(spark, data_dir))
+    rows = training.balance(inputs.history_features(spark, data_dir))
     save(balance.repeat_rows(rows), output or fresh_path(spark, "balanced-features"))
     return rows.select(*ROW, "ground_truth", "copies")
 
 
 def feature_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each feature's distribution among real and among false detections."""
-    return distributions.feature_profile(history_features(spark, data_dir))
+    return distributions.feature_profile(inputs.history_features(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which features differ between archived and pending recordings, per class."""
-    history, pending = history_features(spark, data_dir), pending_features(spark, data_dir)
-    return distributions.feature_drift(history, pending)
-
-
-def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of the archived recordings, not yet computed."""
-    return features.prepare_features(read_table(spark, data_dir, "history_detections"))
-
-
-def pending_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of the pending recordings, not yet computed."""
-    return features.prepare_features(read_table(spark, data_dir, "pending_detections"))
+    history = inputs.history_features(spark, data_dir)
+    return distributions.feature_drift(history, inputs.pending_features(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracktally.operators import arrivals, audits, corpus
 from tracktally.plans import archiving, ingestion
+from tracktally.queries import inputs
 from tracktally.schemas import ROW, TRACKER_LINE
 from tracktally.sources.csv_files import load_uploads, validate_uploads
 from tracktally.sources.tables import read_table, read_tables
@@ -29,25 +30,22 @@ def validate_csv_uploads(
 def batch_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether enough files are waiting to start a cycle, and since when."""
     listing = read_table(spark, data_dir, "folder_listing")
-    return arrivals.batch_readiness(listing, read_table(spark, data_dir, "pending_detections"))
+    return arrivals.batch_readiness(listing, inputs.pending(spark, data_dir))
 
 
 def build_training_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine archived and pending detections; a pending file replaces its archived copy."""
-    history = read_table(spark, data_dir, "history_detections")
-    rows = corpus.training_corpus(history, read_table(spark, data_dir, "pending_detections"))
-    return rows.select(*ROW, "origin", *TRACKER_LINE.names)
+    return inputs.corpus(spark, data_dir).select(*ROW, "origin", *TRACKER_LINE.names)
 
 
 def recording_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find different files that share a name, so that counts would merge their objects."""
-    return audits.name_collisions(build_training_corpus(spark, data_dir))
+    return audits.name_collisions(inputs.corpus(spark, data_dir))
 
 
 def superseded_recording_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the tracks that a corrected file changes compared with its archived copy."""
-    history = read_table(spark, data_dir, "history_detections")
-    return audits.superseded_changes(history, read_table(spark, data_dir, "pending_detections"))
+    return audits.superseded_changes(*inputs.history_and_pending(spark, data_dir))
 
 
 def archive_pending_batch(
@@ -56,7 +54,7 @@ def archive_pending_batch(
     """Store the history, archive the pending files into it and describe it file by file."""
     seed = read_tables(spark, data_dir, "pending_detections")
     store = Store(spark, output or fresh_path(spark, "archive"), seed)
-    history = read_table(spark, data_dir, "history_detections")
+    history = inputs.history(spark, data_dir)
     store.history.put(history, corpus.files_of(history), batch="initial")
     archiving.archive_batch(store, batch_id)
     return archiving.describe_history(store, batch_id)

@@ -5,7 +5,7 @@ _UPLOAD_FIELDS = r"""
            regexp_full_match(line || ',', '(("([^"]|"")*"|[^,"]*),){9}') AS well_formed,
            list_transform(
                regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
-               lambda f: nullif(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
+               lambda f: nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')
            ) AS field
     FROM (
         SELECT upload_id, file_name, unnest(lines) AS line,

@@ -55,8 +55,10 @@ RESUME_INTERRUPTED_CYCLE = f"""
     ), {_CONTEST}, final_rows AS (
         SELECT 'history' AS folder, source_file FROM ({BUILD_TRAINING_CORPUS})
         WHERE EXISTS (FROM winner)
-        UNION ALL SELECT 'history', source_file FROM history_detections WHERE NOT EXISTS (FROM winner)
-        UNION ALL SELECT 'pending', source_file FROM pending_detections WHERE NOT EXISTS (FROM winner)
+        UNION ALL
+        SELECT 'history', source_file FROM history_detections WHERE NOT EXISTS (FROM winner)
+        UNION ALL
+        SELECT 'pending', source_file FROM pending_detections WHERE NOT EXISTS (FROM winner)
     )
     SELECT folder, source_file, count(*) AS n_rows,
            CASE WHEN EXISTS (FROM winner) THEN 'promoted' WHEN EXISTS (FROM rivals) THEN 'rejected'

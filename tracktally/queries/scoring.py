@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracktally.operators import distributions, votes
-from tracktally.operators.forest import Forest, score
+from tracktally.operators.forest import score
 from tracktally.plans import counting, diagnostics, evaluation
-from tracktally.queries.features import history_features, pending_features
+from tracktally.queries import inputs
 from tracktally.schemas import BIGINT, OBJECT, ROW
 from tracktally.sources.csv_export import export_recordings
 from tracktally.sources.csv_files import load_uploads
@@ -20,7 +20,7 @@ def score_detections(spark: SparkSession, data_dir: str, output: str | None = No
     """Classify every archived detection with the production model and store the predictions."""
     version, forest = ModelRegistry.open(spark, data_dir).production()
     predictions = (
-        score(history_features(spark, data_dir), forest)
+        score(inputs.history_features(spark, data_dir), forest)
         .withColumn("model_version", F.lit(version).cast(BIGINT))
         .select(*ROW, *OBJECT, "model_version", "y", "p_true", "y_pred")
     )
@@ -56,7 +56,7 @@ def count_objects_per_recording(
 ) -> DataFrame:
     """Count the real objects in the pending recordings, and store that with the model used."""
     registry = ModelRegistry.open(spark, data_dir)
-    pending = read_table(spark, data_dir, "pending_detections")
+    pending = inputs.pending(spark, data_dir)
     counts = counting.store_counts(pending, registry, output or fresh_path(spark, "counts"))
     return counts.drop("model_version")
 
@@ -64,8 +64,8 @@ def count_objects_per_recording(
 def remove_false_tracks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delete the rejected objects from the pending recordings and write these back as CSV."""
     output = output or fresh_path(spark, "cleaned")
-    pending = read_table(spark, data_dir, "pending_detections")
-    cleaned = counting.remove_false_tracks(pending, _production(spark, data_dir))
+    pending = inputs.pending(spark, data_dir)
+    cleaned = counting.remove_false_tracks(pending, inputs.production_model(spark, data_dir))
     cleaned = save(cleaned, f"{output}/detections")
     export_recordings(cleaned, f"{output}/csv")
     return cleaned
@@ -73,15 +73,15 @@ def remove_false_tracks(spark: SparkSession, data_dir: str, output: str | None =
 
 def classifier_gain_over_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the tracker's raw count and the production model's with the true count."""
-    history = read_table(spark, data_dir, "history_detections")
-    return counting.gain_over_tracker(history, _production(spark, data_dir))
+    history = inputs.history(spark, data_dir)
+    return counting.gain_over_tracker(history, inputs.production_model(spark, data_dir))
 
 
 def detection_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the production model per detection, on archived and on pending recordings."""
-    history = history_features(spark, data_dir).withColumn("folder", F.lit("history"))
-    pending = pending_features(spark, data_dir).withColumn("folder", F.lit("pending"))
-    predictions = score(history.unionByName(pending), _production(spark, data_dir))
+    history = inputs.history_features(spark, data_dir).withColumn("folder", F.lit("history"))
+    pending = inputs.pending_features(spark, data_dir).withColumn("folder", F.lit("pending"))
+    predictions = score(history.unionByName(pending), inputs.production_model(spark, data_dir))
     return distributions.detection_quality(predictions, ["folder"])
 
 
@@ -93,25 +93,41 @@ def error_by_track_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every registered model by its count error on the pending recordings."""
     registry = ModelRegistry.open(spark, data_dir)
-    return diagnostics.leaderboard(pending_features(spark, data_dir), registry)
+    return diagnostics.leaderboard(inputs.pending_features(spark, data_dir), registry)
 
 
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many trees of the newest forest it takes until the count error settles."""
     registry = ModelRegistry.open(spark, data_dir)
-    forest = registry.load(registry.newest_version())
-    return diagnostics.size_curve(pending_features(spark, data_dir), forest)
+    forest = registry.load(registry.newest_version()) if registry.version_numbers() else None
+    return diagnostics.size_curve(inputs.pending_features(spark, data_dir), forest)
 
 
 def feature_ablation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the features that the production model's counts depend on."""
-    features = pending_features(spark, data_dir)
-    return diagnostics.ablation_importance(features, _production(spark, data_dir))
+    features = inputs.pending_features(spark, data_dir)
+    return diagnostics.ablation_importance(features, inputs.production_model(spark, data_dir))
 
 
-def _production(spark: SparkSession, data_dir: str) -> Forest | None:
-    return ModelRegistry.open(spark, data_dir).load_production()
+def uncertain_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pending objects whose vote was close; they are the ones worth checking by hand."""
+    return diagnostics.close_votes(_pending_predictions(spark, data_dir))
+
+
+def error_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the production model on each day's new files alone, to date the start of a drift."""
+    listing = read_table(spark, data_dir, "folder_listing")
+    return diagnostics.error_by_arrival_day(_pending_predictions(spark, data_dir), listing)
+
+
+def balanced_error_by_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat the monitoring decision with other draws, to see whether chance decides it."""
+    return diagnostics.error_by_seed(_pending_predictions(spark, data_dir))
+
+
+def _pending_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score(inputs.pending_features(spark, data_dir), inputs.production_model(spark, data_dir))
 
 
 def _history_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score(history_features(spark, data_dir), _production(spark, data_dir))
+    return score(inputs.history_features(spark, data_dir), inputs.production_model(spark, data_dir))

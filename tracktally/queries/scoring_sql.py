@@ -9,7 +9,7 @@ from tracktally.queries.features_sql import (
     PENDING_FEATURES,
     PREPARE_FEATURES,
 )
-from tracktally.queries.files_sql import INGEST_CSV_FOLDER
+from tracktally.queries.files_sql import INGEST_CSV_FOLDER, WAITING_FILES
 from tracktally.queries.runs_sql import ERROR, ERROR_OF
 from tracktally.queries.tracks_sql import IS_COUNTED, IS_FALSE
 from tracktally.schemas import FEATURES
@@ -166,7 +166,7 @@ FOREST_SIZE_CURVE = f"""
         SELECT *, dense_rank() OVER (ORDER BY tree_no) AS tree_rank
         FROM forest_nodes WHERE model_version = {NEWEST}
     ), sizes AS (
-        SELECT list_distinct(list_filter([1, 3, 10, 30, 100, n], lambda size: size <= n)) AS wanted, n
+        SELECT list_distinct(list_filter([1, 3, 10, 30, 100, n], lambda size: size <= n)) AS wanted
         FROM (SELECT max(tree_rank) AS n FROM newest)
     ), nodes AS (
         SELECT * EXCLUDE (tree_rank) FROM (
@@ -177,7 +177,8 @@ FOREST_SIZE_CURVE = f"""
         FROM ({PENDING_FEATURES})
     ), scored AS MATERIALIZED ({SCORED}), changes AS (
         SELECT model_version, count(*) FILTER (y_pred <> with_all) AS n_changed_objects
-        FROM (SELECT *, arg_max(y_pred, model_version) OVER (PARTITION BY name, object_id) AS with_all
+        FROM (SELECT *, arg_max(y_pred, model_version) OVER (PARTITION BY name, object_id)
+                  AS with_all
               FROM ({VOTES_OF_SCORED}))
         GROUP BY model_version
     )
@@ -208,3 +209,21 @@ FEATURE_ABLATION_IMPORTANCE = f"""
     FROM report JOIN changed_rows USING (variant) JOIN changed_objects USING (variant)
     WHERE variant <> '' GROUP BY variant, n_changed_rows, n_changed_objects
 """
+
+UNCERTAIN_OBJECTS = f"""
+    {PENDING_EVALUATED}
+    SELECT name, object_id, count(*) AS n_rows, avg(y_pred::INT) AS share_pred,
+           avg(p_true) AS mean_p_true, (share_pred > 0.5)::INT AS y_pred
+    FROM scored GROUP BY name, object_id HAVING share_pred BETWEEN 0.25 AND 0.75
+"""
+
+ERROR_BY_ARRIVAL_DAY = f"""
+    WITH model_input AS (
+        {_BY_PRODUCTION}, check_date AS variant
+        FROM ({PENDING_FEATURES}) JOIN ({WAITING_FILES}) USING (source_file)
+    ), {EVALUATED}
+    SELECT variant AS check_date, count(*) AS n_names, max(abs(diff)) AS max_diff,
+           avg(abs(diff)) AS mean_diff, max(error) AS max_error, avg(error) AS mean_error,
+           coalesce(round(mean_error, 9) > 10, true) AS degraded
+    FROM report GROUP BY variant
+"""

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tracktally.distributed.layout import Layout, by_recording
 from tracktally.functions.numbers import snapped
 from tracktally.operators import audits, tracks
+from tracktally.queries import inputs
 from tracktally.schemas import ROW, TRACK
-from tracktally.sources.tables import read_table
 
 
 def track_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each detection its horizontal speed since the previous detection of its track."""
-    positions = _history(spark, data_dir).select(*ROW, "object_id", "centroids_x", "frames")
+    positions = inputs.history(spark, data_dir).select(*ROW, "object_id", "centroids_x", "frames")
     return by_recording(positions, tracks.with_velocity).select(*ROW, "object_id", "velocity")
 
 
@@ -36,7 +36,7 @@ def appearance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     def gaps(rows: DataFrame, layout: Layout) -> DataFrame:
         return tracks.with_appearance_gap(tracks.counted_track_starts(rows), layout)
 
-    found = by_recording(_history(spark, data_dir), gaps)
+    found = by_recording(inputs.history(spark, data_dir), gaps)
     return found.select(*TRACK, "first_frame", "previous_object_id", "dist_between_apps")
 
 
@@ -54,20 +54,16 @@ def speed_adjusted_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_order_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find tracks whose frames repeat, run backwards or are missing."""
-    return audits.track_order_faults(_history(spark, data_dir))
+    return audits.track_order_faults(inputs.history(spark, data_dir))
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List counted tracks whose labels contradict each other or are unrecognised."""
-    return audits.label_conflicts(_history(spark, data_dir))
-
-
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "history_detections")
+    return audits.label_conflicts(inputs.history(spark, data_dir))
 
 
 def _track_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = _history(spark, data_dir)
+    history = inputs.history(spark, data_dir)
     return history.select(*ROW, "object_id", "centroids_x", "frames", "area", "counted")
 
 

@@ -46,7 +46,9 @@ COUNTED_TRACKS_OF_DETECTIONS = f"""
            by_id AS (PARTITION BY source_file ORDER BY object_id)
 """
 
-TRACK_VELOCITY = f"SELECT source_file, row_seq, object_id, velocity FROM ({ON_HISTORY} ({_RAW_STEPS}))"
+TRACK_VELOCITY = f"""
+    SELECT source_file, row_seq, object_id, velocity FROM ({ON_HISTORY} ({_RAW_STEPS}))
+"""
 
 RECORDING_DIRECTION = f"""
     SELECT source_file, count(velocity) AS n_steps, avg(raw_velocity) AS mean_velocity,

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracktally.operators.features import prepare_features
 from tracktally.operators.forest import score
 from tracktally.operators.votes import count_report, error_summary, vote_objects
 from tracktally.plans import training, validation
-from tracktally.queries.features import history_features
-from tracktally.queries.files import build_training_corpus
+from tracktally.queries import inputs
 from tracktally.schemas import BIGINT, OBJECT, ROW
-from tracktally.sources.tables import read_table, read_tables
+from tracktally.sources.tables import read_tables
 from tracktally.storage.registry import ModelRegistry, save_model
 from tracktally.storage.scratch import fresh_path
 from tracktally.storage.store import Store
@@ -19,7 +17,7 @@ from tracktally.storage.table import save
 
 def train_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save the full forest on the archive, and report its in-sample count error."""
-    history = read_table(spark, data_dir, "history_detections")
+    history = inputs.history(spark, data_dir)
     result = training.train_classifier(history, output or fresh_path(spark, "training"))
     return result.evaluation.report
 
@@ -30,7 +28,7 @@ def retrain_and_register(
     """Train on archived plus pending recordings, register the model and return its verdicts."""
     seed = read_tables(spark, data_dir, "model_versions")
     store = Store(spark, output or fresh_path(spark, "retraining"), seed)
-    rows = training.balance(prepare_features(build_training_corpus(spark, data_dir)))
+    rows = training.balance(inputs.corpus_features(spark, data_dir))
     version = training.register_challenger(store, rows, job_id).challenger_version
     return (
         vote_objects(score(rows, store.registry.load(version)))
@@ -43,7 +41,7 @@ def train_weighted_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Train and save a forest with class weights in place of resampling, and score its rows."""
-    features = history_features(spark, data_dir)
+    features = inputs.history_features(spark, data_dir)
     forest, rows = training.train_with_class_weights(features, validation.TRIAL_FOREST)
     save_model(forest, output or fresh_path(spark, "weighted-model"))
     return score(rows, forest).select(*ROW, "y", "weight", "p_true", "y_pred")
@@ -52,7 +50,7 @@ def train_weighted_classifier(
 def holdout_evaluation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train on the archive and predict the pending rows; also stores their report and summary."""
     output = output or fresh_path(spark, "holdout")
-    unseen = validation.predict_unseen(*_history_and_pending(spark, data_dir))
+    unseen = validation.predict_unseen(*inputs.history_and_pending(spark, data_dir))
     predictions = save(unseen, f"{output}/predictions")
     report = save(count_report(predictions), f"{output}/report")
     save(error_summary(report), f"{output}/summary")
@@ -62,7 +60,7 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, output: str | None =
 def fair_holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a new challenger with the production model on recordings that it never saw."""
     champion = ModelRegistry.open(spark, data_dir).load_production()
-    return validation.compare_on_holdout(*_history_and_pending(spark, data_dir), champion)
+    return validation.compare_on_holdout(*inputs.history_and_pending(spark, data_dir), champion)
 
 
 def cross_validate_by_recording(
@@ -70,18 +68,14 @@ def cross_validate_by_recording(
 ) -> DataFrame:
     """Estimate the count error by five-fold cross-validation; also stores each fold's mean."""
     output = output or fresh_path(spark, "cross-validation")
-    report = save(validation.cross_validate(history_features(spark, data_dir)), f"{output}/report")
+    features = inputs.history_features(spark, data_dir)
+    report = save(validation.cross_validate(features), f"{output}/report")
     save(error_summary(report, ["fold"]), f"{output}/summary")
     return report.select("name", "fold", "n_objects", "y", "y_pred", "error")
 
 
 def tune_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Choose the forest's depth by its error on the pending recordings, and save that model."""
-    forest, report = validation.tune_depth(*_history_and_pending(spark, data_dir))
+    forest, report = validation.tune_depth(*inputs.history_and_pending(spark, data_dir))
     save_model(forest, output or fresh_path(spark, "tuned-model"))
     return report.select("max_depth", "name", "y", "y_pred", "error", "mean_error", "chosen")
-
-
-def _history_and_pending(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    history = read_table(spark, data_dir, "history_detections")
-    return history, read_table(spark, data_dir, "pending_detections")

@@ -24,14 +24,18 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries, none if the folder does not exist. For small folders."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._location)]
+        return [entry.getPath().getName() for entry in self._entries()]
+
+    def n_entries(self) -> int:
+        return len(self._entries())
 
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
         self._file_system.create(self._location.suffix(f"/{name}"), False).close()
 
+    def _entries(self):
+        return self._file_system.listStatus(self._location) if self.exists() else []
+
 
 class TemporaryFolder(Folder):
     """A folder that this process creates, and therefore may remove; at the latest on exit."""

@@ -4,7 +4,7 @@ import json
 from dataclasses import asdict
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -13,6 +13,7 @@ from tracktally.schemas import DOUBLE, MODEL_VERSIONS, STRING, TREE_NODES, schem
 from tracktally.settings import ForestSettings
 from tracktally.sources.tables import from_records, read_table
 from tracktally.storage.folders import Folder
+from tracktally.storage.ledger import Ledger
 from tracktally.storage.table import Table, is_table
 
 PRODUCTION = "production"
@@ -68,11 +69,9 @@ class ModelRegistry:
         versions: DataFrame | None = None,
         nodes: DataFrame | None = None,
     ):
-        if versions is not None:
-            versions = versions.withColumn("registered_by", F.lit(None).cast(STRING))
         self._spark = spark
         self._path = path
-        self._versions = Table(spark, f"{path}/versions", _VERSIONS, initial=versions)
+        self._versions = Ledger(spark, f"{path}/versions", _VERSIONS, initial=versions)
         self._nodes = nodes
         self._loaded: dict[int, Forest] = {}
 
@@ -92,7 +91,7 @@ class ModelRegistry:
 
     def version_numbers(self) -> list[int]:
         """All versions, oldest first."""
-        return self._numbers(F.lit(True))
+        return sorted(entry["model_version"] for entry in self._versions.records())
 
     def oldest_version(self) -> int:
         return self._required_numbers()[0]
@@ -101,10 +100,10 @@ class ModelRegistry:
         return self._required_numbers()[-1]
 
     def production_version(self) -> int | None:
-        return max(self._numbers(F.col("model_alias") == PRODUCTION), default=None)
+        return self._version_with("model_alias", PRODUCTION)
 
     def version_registered_by(self, job_id: str) -> int | None:
-        return max(self._numbers(F.col("registered_by") == job_id), default=None)
+        return self._version_with("registered_by", job_id)
 
     def load(self, version: int) -> Forest:
         if version not in self._loaded:
@@ -131,8 +130,7 @@ class ModelRegistry:
         version = max(self.version_numbers(), default=0) + 1
         save_model(forest, self._model_path(version))
         entry = {"model_version": version, "created_at": utc_now(), "registered_by": job_id}
-        added = self._versions.read().unionByName(from_records(self._spark, [entry], _VERSIONS))
-        self._versions.replace(added.coalesce(1))
+        self._versions.write([*self._versions.records(), entry])
         return version
 
     def promote(self, version: int) -> None:
@@ -141,13 +139,17 @@ class ModelRegistry:
             raise NoModelError(f"Version {version} is not registered")
         if version == self.production_version():
             return
-        other_alias = F.nullif("model_alias", F.lit(PRODUCTION))
-        alias = F.when(F.col("model_version") == version, PRODUCTION).otherwise(other_alias)
-        self._versions.replace(self._versions.read().withColumn("model_alias", alias))
-
-    def _numbers(self, condition: Column) -> list[int]:
-        matching = self._versions.read().filter(condition).select("model_version")
-        return sorted(row.model_version for row in matching.collect())
+        entries = self._versions.records()
+        for entry in entries:
+            if entry["model_version"] == version:
+                entry["model_alias"] = PRODUCTION
+            elif entry["model_alias"] == PRODUCTION:
+                entry["model_alias"] = None
+        self._versions.write(entries)
+
+    def _version_with(self, column: str, value: str) -> int | None:
+        matching = (entry for entry in self._versions.records() if entry[column] == value)
+        return max((entry["model_version"] for entry in matching), default=None)
 
     def _required_numbers(self) -> list[int]:
         if not (numbers := self.version_numbers()):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tracktally.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, TRACKING_RUNS, schema_of
 from tracktally.sources.tables import from_records
+from tracktally.storage.ledger import Ledger
 from tracktally.storage.registry import utc_now
 from tracktally.storage.table import Table
 
@@ -60,10 +61,8 @@ class RunLog:
     """Runs and reports at `path`. It may start from an existing table of `earlier` runs."""
 
     def __init__(self, spark: SparkSession, path: str, earlier: DataFrame | None = None):
-        if earlier is not None:
-            earlier = earlier.unionByName(from_records(spark, [], _RUNS), allowMissingColumns=True)
         self._spark = spark
-        self._runs = Table(spark, f"{path}/runs", _RUNS, initial=earlier)
+        self._runs = Ledger(spark, f"{path}/runs", _RUNS, initial=earlier)
         self._reports = Table(spark, f"{path}/reports", _REPORTS, key=["run_id"])
 
     def runs(self) -> DataFrame:
@@ -73,11 +72,11 @@ class RunLog:
         return self._reports.read()
 
     def latest(self) -> Run | None:
-        return _first(self.runs().orderBy(F.desc("started_at"), F.desc("run_id")))
+        return max(self._all(), key=lambda run: (run.started_at, run.run_id), default=None)
 
     def find(self, job_id: str, run_kind: str) -> Run | None:
-        same_job = self.runs().filter(F.col("job_id") == job_id)
-        return _first(same_job.filter(F.col("run_kind") == run_kind))
+        wanted = (run for run in self._all() if (run.job_id, run.run_kind) == (job_id, run_kind))
+        return next(wanted, None)
 
     def add(self, run_kind: str, report: DataFrame, model_version: int, **details) -> Run:
         """Log a new run and the report of its model.
@@ -85,22 +84,17 @@ class RunLog:
         The report goes first: if the run is never logged, the next run takes over its id and
         replaces the report.
         """
-        last_id = self.runs().agg(F.max("run_id")).first()[0] or 0
-        run = Run(last_id + 1, run_kind, utc_now(), **details)
-        tags = {"run_id": F.lit(run.run_id), "model_version": F.lit(model_version)}
-        self._reports.merge(report.withColumns(tags), also_remove=self._as_row(run))
-        return self.update(run)
+        run_id = max((run.run_id for run in self._all()), default=0) + 1
+        tags = {"run_id": F.lit(run_id), "model_version": F.lit(model_version)}
+        this_run = from_records(self._spark, [{"run_id": run_id}], _RUNS)
+        self._reports.merge(report.withColumns(tags), also_remove=this_run)
+        return self.update(Run(run_id, run_kind, utc_now(), **details))
 
     def update(self, run: Run) -> Run:
         """Store `run` in place of the logged run with the same id."""
-        others = self.runs().filter(F.col("run_id") != run.run_id)
-        self._runs.replace(others.unionByName(self._as_row(run)).coalesce(1))
+        others = [other for other in self._all() if other.run_id != run.run_id]
+        self._runs.write(map(asdict, [*others, run]))
         return run
 
-    def _as_row(self, run: Run) -> DataFrame:
-        return from_records(self._spark, [asdict(run)], _RUNS)
-
-
-def _first(runs: DataFrame) -> Run | None:
-    row = runs.first()
-    return None if row is None else Run(**row.asDict())
+    def _all(self) -> list[Run]:
+        return [Run(**record) for record in self._runs.records()]

@@ -48,15 +48,10 @@ class Recordings:
             self._features.merge(prepare_features(detections), also_remove=files, batch=batch)
 
     def remove(self, files: DataFrame) -> None:
-        """Take the given files out. Safe to repeat."""
+        """Take the given files out, rewriting whatever is left. Safe to repeat."""
         if self._features.is_written():
-            self._features.remove(files)
-        self._detections.remove(files)
-
-    def compact(self) -> None:
-        """Rewrite what is left, so that reads no longer pass over removed files."""
-        self._features.compact()
-        self._detections.compact()
+            self._features.replace(lookup(self.features(), files, RECORDING, "anti"))
+        self._detections.replace(lookup(self.detections(), files, RECORDING, "anti"))
 
 
 class Store:

@@ -19,8 +19,10 @@ from pyspark.sql.types import StructType
 
 from tracktally.distributed.joins import lookup
 from tracktally.schemas import INT, conform, schema_of
+from tracktally.settings import max_broadcast_rows
 from tracktally.sources.tables import from_records
 from tracktally.storage.folders import Folder
+from tracktally.storage.scratch import materialize
 
 _REPLACE, _MERGE = "replace", "merge"
 
@@ -52,27 +54,22 @@ class Table:
         self._schema = schema
         self._key = list(key)
         self._initial = initial
+        self._known: list[_Commit] = []
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change a DataFrame that was already returned."""
         commits = self._live_commits()
         if not commits:
-            return self._no_rows() if self._initial is None else self._initial
+            empty = self._initial is None
+            return from_records(self._spark, [], self._schema) if empty else self._initial
         rows = self._scan("rows", [commit.number for commit in commits], self._schema)
-        merges = [commit.number for commit in commits if commit.kind == _MERGE]
-        if not merges:
-            return rows.drop("write")
         if commits[0].kind == _MERGE:
             if self._initial is None:
                 raise ValueError(f"{self._folder.path} builds on initial rows that were not given")
             rows = rows.unionByName(self._initial.withColumn("write", F.lit(0)))
-        keys = self._scan("keys", merges, StructType([self._schema[name] for name in self._key]))
-        latest = keys.groupBy(*self._key).agg(F.max("write").alias("latest"))
-        return (
-            lookup(rows, latest, self._key, at_most=keys.count())
-            .filter("latest IS NULL OR latest = write")
-            .select(*self._schema.names)
-        )
+        if merges := [commit.number for commit in commits if commit.kind == _MERGE]:
+            rows = self._without_replaced(rows, merges)
+        return rows.select(*self._schema.names)
 
     def replace(self, rows: DataFrame, batch: str = "") -> None:
         """Make `rows` the whole table."""
@@ -91,17 +88,17 @@ class Table:
             keys.distinct().write.parquet(self._path("keys", number))
             self._commit(number, _MERGE, batch)
 
-    def remove(self, keys: DataFrame) -> None:
-        """Drop all rows with the given keys."""
-        self.merge(self._no_rows(), also_remove=keys)
-
     def compact(self, max_writes: int = 1) -> None:
         """Rewrite the table in one piece if a read would combine more than `max_writes`."""
         if len(self._live_commits()) > max_writes:
             self.replace(self.read())
 
+    def version(self) -> int:
+        """The number of the latest complete write, 0 before the first."""
+        return max((commit.number for commit in self._commits()), default=0)
+
     def is_written(self) -> bool:
-        return bool(self._commits())
+        return self.version() > 0
 
     def has_batch(self, batch: str) -> bool:
         return bool(batch) and any(commit.batch == batch for commit in self._commits())
@@ -116,6 +113,18 @@ class Table:
             if number not in live and number < max(live, default=0)
         ]
 
+    def _without_replaced(self, rows: DataFrame, merges: Sequence[int]) -> DataFrame:
+        keys = self._scan("keys", merges, StructType([self._schema[name] for name in self._key]))
+        latest = keys.groupBy(*self._key).agg(F.max("write").alias("latest"))
+        n_keys = keys.count()
+        if n_keys > max_broadcast_rows(self._spark):
+            # Most merged keys are new and replace nothing; the rest may well fit a broadcast.
+            earliest = rows.groupBy(*self._key).agg(F.min("write").alias("earliest"))
+            latest = materialize(latest.join(earliest, self._key).filter("earliest < latest"))
+            n_keys = latest.count()
+        current = "latest IS NULL OR latest = write"
+        return lookup(rows, latest, self._key, at_most=n_keys).filter(current)
+
     def _write_rows(self, rows: DataFrame) -> int:
         number = max(self._numbers("rows"), default=0) + 1
         conform(rows, self._schema, self._folder.path).write.parquet(self._path("rows", number))
@@ -123,9 +132,13 @@ class Table:
 
     def _commit(self, number: int, kind: str, batch: str) -> None:
         self._commit_folder.touch(f"{number}-{kind}-{quote(batch, safe='')}")
+        self._known.append(_Commit(number, kind, batch))
 
     def _commits(self) -> list[_Commit]:
-        return _read_commits(self._commit_folder)
+        # Commits are only ever added, so their number tells whether the known ones are all.
+        if self._commit_folder.n_entries() != len(self._known):
+            self._known = _read_commits(self._commit_folder)
+        return self._known
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
@@ -144,9 +157,6 @@ class Table:
         reader = reader.option("basePath", f"{self._folder.path}/{part}")
         return reader.parquet(*(self._path(part, number) for number in numbers))
 
-    def _no_rows(self) -> DataFrame:
-        return from_records(self._spark, [], self._schema)
-
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` as the table at `path`, replacing earlier ones, and return them as read back."""

@@ -86,6 +86,8 @@ def _join_segments(segments: DataFrame) -> DataFrame:
     # Measuring the spread from the track's own mean avoids subtracting two large sums.
     track_mean = F.expr("try_divide(sum(n_areas * mean_area), sum(n_areas)) AS track_mean")
     squares = "sum(n_areas * (area_variance + pow(mean_area - track_mean, 2)))"
+    velocity_sum = "sum(velocity_sum + coalesce(step_in, 0))"
+    n_steps = "sum(n_steps) + count(step_in)"
     chained = with_previous(segments, TRACK, "segment", ["last_point"])
     return (
         lookup(chained, materialize(segments.groupBy(*TRACK).agg(track_mean)), TRACK)
@@ -97,9 +99,7 @@ def _join_segments(segments: DataFrame) -> DataFrame:
             F.expr("min(first_frame) AS first_frame"),
             F.expr("try_subtract(max(last_frame), min(first_frame)) AS span"),
             finite(f"sqrt(try_divide({squares}, sum(n_areas) - 1))").alias("std_area"),
-            finite(
-                "try_divide(sum(velocity_sum + coalesce(step_in, 0)), sum(n_steps) + count(step_in))"
-            ).alias("mean_velocity"),
+            finite(f"try_divide({velocity_sum}, {n_steps})").alias("mean_velocity"),
         )
         .withColumns(snapped("std_area", "mean_velocity"))
     )

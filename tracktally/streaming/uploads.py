@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tracktally.operators.features import prepare_features
 from tracktally.operators.forest import score
-from tracktally.operators.timeline import TALLIES
 from tracktally.operators.votes import (
+    TALLIES,
     count_error,
     count_objects,
     error_summary,
     flag_degraded,
+    pool,
     tally,
     vote,
 )
@@ -25,7 +26,6 @@ from tracktally.schemas import (
     BIGINT,
     DOUBLE,
     FEATURE_ROWS,
-    OBJECT,
     RECORDING,
     STRING,
     TRACKER_LINE,
@@ -156,5 +156,4 @@ class UploadMonitor(_FileStream):
 
 
 def _report(tallies: DataFrame) -> DataFrame:
-    pooled = tallies.groupBy(*OBJECT).agg(*(F.sum(name).alias(name) for name in TALLIES))
-    return count_error(count_objects(vote(pooled), also=[F.expr("sum(n_rows) AS n_rows")]))
+    return count_error(count_objects(vote(pool(tallies)), also=[F.expr("sum(n_rows) AS n_rows")]))
