@@ -95,7 +95,7 @@ def compare_on_holdout(
         .selectExpr("name", "true AS held_out")
     )
     rest = lookup(features, held_out, ["name"], "anti", at_most=n_held_out)
-    challenger = train_forest(balance(rest), settings)
+    challenger = train_forest(materialize(with_copies(rest)), settings)
 
     reports = report_by_role(features, champion, challenger)
     reports = materialize(reports.join(held_out, "name", "left").fillna(False, ["held_out"]))

@@ -47,11 +47,25 @@ class Recordings:
         if self._features.is_written():
             self._features.merge(prepare_features(detections), also_remove=files, batch=batch)
 
-    def remove(self, files: DataFrame) -> None:
-        """Take the given files out, rewriting whatever is left. Safe to repeat."""
+    def move_to(self, other: "Recordings", files: DataFrame) -> None:
+        """Hand the given files over, features included, replacing the copies that `other` has.
+
+        Rows arrive there before they leave here, and the features leave last, so the move can be
+        repeated after a stop at any point. `files` is read several times.
+        """
+        n_files = files.count()
+
+        def part(rows: DataFrame, how: str) -> DataFrame:
+            return lookup(rows, files, RECORDING, how, at_most=n_files)
+
+        detections = self.detections()
+        leaving = part(detections, "semi")
+        other._detections.merge(leaving)
+        if other._features.is_written():
+            other._features.merge(part(self.features(), "semi"), also_remove=files_of(leaving))
+        self._detections.replace(part(detections, "anti"))
         if self._features.is_written():
-            self._features.replace(lookup(self.features(), files, RECORDING, "anti"))
-        self._detections.replace(lookup(self.detections(), files, RECORDING, "anti"))
+            self._features.replace(part(self.features(), "anti"))
 
 
 class Store:
