@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from tests import orchard
 from tests.support import session_settings, write_tables
-from tracktally.settings import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING
+from tracktally.settings import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING, RECORDING_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +50,7 @@ def tiny_limits(spark):
     """Treat a handful of rows as too many for one task, and almost nothing as broadcastable."""
     limits = {
         GROUP_ROWS_SETTING: "8",
+        RECORDING_ROWS_SETTING: "8",
         BROADCAST_ROWS_SETTING: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

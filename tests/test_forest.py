@@ -1,9 +1,12 @@
 """Scoring with stored forests and growing new ones."""
 
 import random
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
@@ -11,11 +14,12 @@ from tests import brute_force, orchard
 from tests.support import assert_same, records
 from tracktally.operators.balance import MissingClassError
 from tracktally.operators.features import prepare_features
-from tracktally.operators.forest import score
+from tracktally.operators.forest import score, score_with
 from tracktally.operators.training import train_forest
 from tracktally.plans.training import balance
 from tracktally.schemas import FEATURE_ROWS, FEATURES, TREE_NODES, SchemaError
 from tracktally.settings import ForestSettings
+from tracktally.sources.estimators import from_sklearn
 from tracktally.sources.tables import from_records
 from tracktally.storage.registry import load_model, save_model
 
@@ -93,6 +97,33 @@ def test_a_damaged_forest_is_refused(spark, nodes, message):
         orchard.forest(spark, nodes).p_true()
 
 
+def test_any_mllib_transformer_can_be_scored(spark, grid_rows):
+    rule = SQLTransformer(statement="SELECT *, double(area > 0) AS prediction FROM __THIS__")
+    scored = score_with(from_records(spark, grid_rows, FEATURE_ROWS), rule)
+    assert_same(scored, [{"row_seq": r["row_seq"], "y_pred": r["area"] > 0} for r in grid_rows])
+
+
+def test_a_scikit_learn_forest_keeps_its_own_feature_order(spark, tmp_path, grid_rows):
+    # Made up to look like a fitted estimator, so that the test needs no scikit-learn.
+    tree = SimpleNamespace(
+        node_count=3,
+        children_left=np.array([1, -1, -1]),
+        children_right=np.array([2, -1, -1]),
+        feature=np.array([1, -2, -2]),
+        threshold=np.array([0.0, -2.0, -2.0]),
+        value=np.array([[[4.0, 4.0]], [[3.0, 1.0]], [[1.0, 3.0]]]),
+    )
+    estimator = SimpleNamespace(
+        classes_=np.array([False, True]),
+        feature_names_in_=np.array(["scores", "area"]),
+        estimators_=[SimpleNamespace(tree_=tree)] * 2,
+    )
+    save_model(from_sklearn(spark, estimator), str(tmp_path))
+    scored = score(from_records(spark, grid_rows, FEATURE_ROWS), load_model(spark, str(tmp_path)))
+    expected = [{"row_seq": r["row_seq"], "p_true": 0.25 + (r["area"] > 0) / 2} for r in grid_rows]
+    assert_same(scored, expected)
+
+
 def test_a_trained_forest_predicts_what_mllib_does(trained, training_rows):
     saved_by_mllib = trained.nodes.inputFiles()[0].rsplit("/", 2)[0]
     model = RandomForestClassificationModel.load(saved_by_mllib)

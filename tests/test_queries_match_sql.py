@@ -8,6 +8,7 @@ from tests import orchard
 from tests.support import assert_same, run_sql, write_tables
 from tracktally.cli import named_queries
 from tracktally.queries import lifecycle, lifecycle_sql, scoring, scoring_sql, training
+from tracktally.sources.tables import read_table
 
 QUERIES = named_queries()
 SQL = {
@@ -54,6 +55,29 @@ def test_when_groups_are_split_and_nothing_is_broadcast(spark, odd_dir, tiny_lim
     assert check(spark, name, odd_dir) > 0
 
 
+@pytest.mark.parametrize("object_id", ["row_seq div 17", "7", "if(row_seq % 2 = 0, 7, null)"])
+def test_one_recording_with_most_rows_at_the_usual_limits(spark, tmp_path, odd_dir, object_id):
+    noise = "pmod(xxhash64(row_seq, {}), {})".format
+    positions = spark.range(1, 70_001).toDF("row_seq")
+    long = positions.selectExpr(
+        "'very long.csv' AS source_file",
+        "row_seq",
+        f"bigint({object_id}) AS object_id",
+        f"double({noise(1, 40)} - 9 * row_seq) AS centroids_x",
+        f"double({noise(2, 500)}) AS centroids_y",
+        f"{noise(3, 10**9)} / 1e9 AS aspect_ratio",
+        f"nullif(double({noise(4, 900)}), 0) AS area",
+        f"row_seq + {noise(5, 3)} AS frames",
+        f"{noise(6, 100)} / 100 AS scores",
+        f"string({noise(7, 9)} > 0) AS counted",
+        f"string({noise(8, 2)}) AS ground_truth",
+    )
+    data_dir = write_tables(tmp_path)
+    rows = long.unionByName(read_table(spark, odd_dir, "history_detections"))
+    rows.write.mode("append").parquet(f"{data_dir}/history_detections.parquet")
+    assert check(spark, "prepare_features", data_dir) > 20_000
+
+
 @pytest.mark.parametrize(
     "name",
     [

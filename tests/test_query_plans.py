@@ -2,9 +2,11 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import session_settings
+from tracktally.distributed.joins import lookup
 from tracktally.distributed.layout import by_recording
 from tracktally.operators.features import prepare_features
 from tracktally.operators.tracks import with_velocity
@@ -20,6 +22,21 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def task_sizes(rows) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keep Spark from merging the partitions of small inputs, so that their balance shows."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.minPartitionNum": "8",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 def test_features_take_one_shuffle_one_sort_and_no_python(spark, odd_dir):
     plan = plan_of(prepare_features(read_table(spark, odd_dir, "history_detections")))
     assert re.findall(r"Exchange (\w+\(\w+|\w+)", plan) == ["hashpartitioning(source_file"]
@@ -52,7 +69,7 @@ def test_worst_recordings_are_cut_before_the_shuffle(spark, odd_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(runs.worst_recordings(spark, odd_dir)))
 
 
-def test_no_task_holds_a_very_long_track(spark):
+def test_no_task_holds_a_very_long_track(spark, fixed_partitions):
     n_rows = 40_000
     stuck = spark.range(1, n_rows + 1).selectExpr(
         "'stuck.csv' AS source_file",
@@ -61,12 +78,15 @@ def test_no_task_holds_a_very_long_track(spark):
         "double(3 * id) AS centroids_x",
         "id AS frames",
     )
-    settings = {
-        GROUP_ROWS_SETTING: "2000",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
-        steps = by_recording(stuck, with_velocity).filter("velocity = 3")
-        sizes = [row["count"] for row in steps.groupBy(F.spark_partition_id()).count().collect()]
+    with session_settings(spark, {GROUP_ROWS_SETTING: "2000"}):
+        sizes = task_sizes(by_recording(stuck, with_velocity).filter("velocity = 3"))
     assert sum(sizes) == n_rows - 1
-    assert max(sizes) < n_rows / 3
+    assert max(sizes) < n_rows / 4
+
+
+@pytest.mark.parametrize("hot_key", ["5", "null"])
+def test_no_task_joins_all_rows_of_a_hot_key(spark, tiny_limits, fixed_partitions, hot_key):
+    rows = spark.range(0, 9000, numPartitions=8).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
+    sizes = task_sizes(lookup(rows, spark.range(9000).selectExpr("id AS key", "id"), ["key"]))
+    assert sum(sizes) == 9000
+    assert max(sizes) < 1500

@@ -30,13 +30,16 @@ def lookup(
     hot_keys = F.broadcast(_hottest_keys(rows, on, limit))
     if hot_keys.isEmpty():
         return rows.join(table, on, how)
-    hot_entries = F.broadcast(table.join(hot_keys, on, "semi"))
-    hot = rows.join(hot_keys, on, "semi").join(hot_entries, on, how)
-    light = rows.join(hot_keys, on, "anti").join(table, on, how)
+    # A key with a null matches nothing, but its rows would still all hash to one task.
+    is_hot = F.expr(" AND ".join(f"{name} <=> hot_{name}" for name in on))
+    hot_entries = F.broadcast(table.join(hot_keys, is_hot, "semi"))
+    hot = rows.join(hot_keys, is_hot, "semi").join(hot_entries, on, how)
+    light = rows.join(hot_keys, is_hot, "anti").join(table, on, how)
     return hot.unionByName(light)
 
 
 def _hottest_keys(rows: DataFrame, on: list[str], limit: int) -> DataFrame:
     sizes = rows.groupBy(*on).agg(F.count("*").alias("key_rows"))
     oversized = sizes.filter(F.col("key_rows") > max_group_rows(rows.sparkSession))
-    return materialize(oversized.orderBy(F.desc("key_rows")).limit(limit).select(*on))
+    hottest = oversized.orderBy(F.desc("key_rows")).limit(limit)
+    return materialize(hottest.selectExpr(*(f"{name} AS hot_{name}" for name in on)))

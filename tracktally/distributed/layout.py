@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from tracktally.distributed import ordering, quantiles
 from tracktally.distributed.joins import lookup
 from tracktally.schemas import RECORDING, TRACK
-from tracktally.settings import max_group_rows
+from tracktally.settings import max_broadcast_rows, max_group_rows, max_recording_rows
 from tracktally.storage.scratch import materialize
 
 Aggregates = Mapping[str, Column]
 Step = Callable[[DataFrame], DataFrame]
 
+# Up to this many long recordings are picked out by name, a filter that reaches the scan.
+_MAX_LISTED = 1000
+
 
 class Layout(ABC):
     """The steps that look beyond a single row of a recording."""
@@ -102,8 +105,8 @@ class SplitRecordings(Layout):
         return self._attach(rows, aggregate(rows, RECORDING, aggregates))
 
     def with_track_aggregates(self, rows, aggregates, then):
-        tracks = then(materialize(aggregate(rows, TRACK, aggregates)))
-        return lookup(rows, materialize(tracks), TRACK)
+        tracks = materialize(aggregate(rows, TRACK, aggregates))
+        return lookup(rows, then(tracks), TRACK, at_most=tracks.count())
 
     def quartiles(self, rows, columns):
         return self._quartiles(materialize(rows.select(*RECORDING, *columns)), columns)
@@ -125,16 +128,9 @@ def by_recording(detections: DataFrame, job: Callable[[DataFrame, Layout], DataF
 
     `detections` is read more than once, so pass a scan. `row_seq` must be unique within a file.
     """
-    long_files = _long_recordings(detections)
-    if long_files.isEmpty():
-        return job(detections.repartition(*RECORDING), WholeRecordings())
-
-    long_files = materialize(long_files)
-    n_long = long_files.count()
-    short = lookup(detections, long_files, RECORDING, "anti", at_most=n_long)
-    long = lookup(detections, long_files, RECORDING, "semi", at_most=n_long)
-    from_short = job(short.repartition(*RECORDING), WholeRecordings())
-    return from_short.unionByName(job(long, SplitRecordings(n_long)))
+    short, long, n_long = _separate(detections)
+    result = job(short.repartition(*RECORDING), WholeRecordings())
+    return result.unionByName(job(long, SplitRecordings(n_long))) if n_long else result
 
 
 def aggregate(rows: DataFrame, by: Sequence[str], aggregates: Aggregates) -> DataFrame:
@@ -147,9 +143,32 @@ def _over(rows: DataFrame, by: Sequence[str], aggregates: Aggregates) -> DataFra
     return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
 
-def _long_recordings(detections: DataFrame) -> DataFrame:
-    # At most `half` rows of a file are numbered 1 to `half`, so only the others need counting.
-    # Parquet statistics on row_seq then let the scan skip the short recordings unread.
-    half = max_group_rows(detections.sparkSession) // 2
-    late_rows = detections.filter(~F.col("row_seq").between(1, half)).groupBy(*RECORDING).count()
-    return late_rows.filter(F.col("count") > half).select(*RECORDING)
+def _separate(detections: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The rows of the short recordings, the rows of the long ones, and how many are long."""
+    spark = detections.sparkSession
+    # At most `head` rows of a file are numbered 1 to `head`, so only the others need counting.
+    # Parquet statistics on row_seq then let this scan skip the short recordings unread.
+    head = max_group_rows(spark) // 2
+    candidates = (
+        detections.filter(f"row_seq < 1 OR row_seq > {head}")
+        .groupBy(*RECORDING)
+        .agg(F.expr(f"count(*) + {head} AS max_rows"))
+        .filter(f"max_rows > {2 * head}")
+    )
+    max_listed = min(_MAX_LISTED, max_broadcast_rows(spark))
+    listed = candidates.take(max_listed + 1)
+    if not listed:
+        return detections, detections.limit(0), 0
+
+    # A recording within one core's share of the input holds up no stage, and is cheaper whole.
+    share = detections.count() // spark.sparkContext.defaultParallelism
+    limit = min(share, max_recording_rows(spark))
+    if len(listed) <= max_listed:
+        names = [found.source_file for found in listed if found.max_rows > limit]
+        is_long = F.col("source_file").isin(names)
+        return detections.filter(~is_long), detections.filter(is_long), len(names)
+
+    files = materialize(candidates.filter(f"max_rows > {limit}").select(*RECORDING))
+    n_long = files.count()
+    short = lookup(detections, files, RECORDING, "anti", at_most=n_long)
+    return short, lookup(detections, files, RECORDING, "semi", at_most=n_long), n_long

@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
+from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,6 +105,13 @@ def score(features: DataFrame, forest: Forest | None) -> DataFrame:
     )
 
 
+def score_with(features: DataFrame, model: Transformer) -> DataFrame:
+    """`score` for any MLlib model or pipeline that adds a 0 or 1 `prediction` to feature rows."""
+    scored = model.transform(features).withColumn("y_pred", F.col("prediction").cast("boolean"))
+    kept = [name for name in features.columns if name not in FEATURES]
+    return scored.select(*kept, "y_pred").withColumnRenamed("ground_truth", "y")
+
+
 def score_each(features: DataFrame, label: str, p_true: Mapping[int | str, Column]) -> DataFrame:
     """Score the same rows in several ways at once: one row with `y` and `y_pred` per way.
 

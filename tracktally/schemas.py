@@ -114,7 +114,7 @@ def require_columns(rows: DataFrame, schema: T.StructType, what: str) -> None:
         actual, declared = found.get(field.name), field.dataType
         if actual is None:
             faults.append(f"{field.name} is missing")
-        elif actual != declared and (actual, declared) not in _CONVERTIBLE:
+        elif actual not in (declared, T.NullType()) and (actual, declared) not in _CONVERTIBLE:
             faults.append(f"{field.name} is {actual.simpleString()}, not {declared.simpleString()}")
     if faults:
         raise SchemaError(f"{what}: {'; '.join(faults)}")

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 SEED = 42
 
 GROUP_ROWS_SETTING = "spark.tracktally.maxGroupRows"
+RECORDING_ROWS_SETTING = "spark.tracktally.maxRecordingRows"
 BROADCAST_ROWS_SETTING = "spark.tracktally.maxBroadcastRows"
 
 
@@ -32,10 +33,15 @@ class Policy:
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a single task may get; larger groups are split."""
+    """The size up to which the rows of one key stay in a task; larger groups are split."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, "50000"))
 
 
+def max_recording_rows(spark: SparkSession) -> int:
+    """The size up to which a recording may still stay whole, if it is a small part of the input."""
+    return int(spark.conf.get(RECORDING_ROWS_SETTING, "300000"))
+
+
 def max_broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a join may send to every executor."""
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, "250000"))

@@ -1,0 +1,36 @@
+"""Taking over a forest that was trained with scikit-learn."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from tracktally.operators.forest import LEAF, Forest
+from tracktally.schemas import FEATURES, TREE_NODES
+
+
+def from_sklearn(spark: SparkSession, estimator) -> Forest:
+    """Convert a fitted two-class `RandomForestClassifier`, so that it can be registered.
+
+    Only the estimator's public attributes are read, so Spark needs no scikit-learn. It narrows
+    inputs to single precision and we do not, which matters only right at a threshold.
+    """
+    features = tuple(map(str, getattr(estimator, "feature_names_in_", FEATURES)))
+    if unknown := set(features) - set(FEATURES):
+        raise ValueError(f"The estimator needs features that we do not prepare: {sorted(unknown)}")
+    true_class = list(estimator.classes_).index(True)
+
+    trees = []
+    for tree_no, tree in enumerate(member.tree_ for member in estimator.estimators_):
+        class_weights = tree.value[:, 0, :]
+        columns = {
+            "tree_no": np.full(tree.node_count, tree_no),
+            "node_no": np.arange(tree.node_count),
+            "feature_no": np.where(tree.children_left < 0, LEAF, tree.feature),
+            "threshold": tree.threshold,
+            "left_no": tree.children_left,
+            "right_no": tree.children_right,
+            "p_true": class_weights[:, true_class] / class_weights.sum(axis=1),
+        }
+        trees.append(pa.table(columns))
+    nodes = spark.createDataFrame(pa.concat_tables(trees).combine_chunks(), TREE_NODES)
+    return Forest(nodes, features)
