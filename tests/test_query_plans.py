@@ -11,6 +11,7 @@ from tracktally.distributed.layout import by_recording
 from tracktally.operators.features import prepare_features
 from tracktally.operators.tracks import with_velocity
 from tracktally.queries import files, runs, scoring, tracks
+from tracktally.schemas import MEASUREMENTS
 from tracktally.settings import GROUP_ROWS_SETTING
 from tracktally.sources.tables import read_table
 
@@ -53,8 +54,9 @@ def test_generated_feature_code_can_be_compiled_by_the_jvm(spark, odd_dir):
 
 
 def test_only_the_needed_columns_are_read(spark, odd_dir):
-    plan = plan_of(tracks.appearance_gaps(spark, odd_dir))
-    assert "struct<source_file:string,object_id:bigint,frames:bigint,counted:string>" in plan
+    plan = plan_of(tracks.label_conflicts(spark, odd_dir))
+    assert "PushedFilters: [IsNotNull(object_id)" in plan
+    assert not any(column in plan for column in MEASUREMENTS)
 
 
 def test_all_models_are_scored_in_one_pass(spark, odd_dir):

@@ -113,7 +113,7 @@ def _cycle(spark: SparkSession, args: Arguments) -> DataFrame:
 def _catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the daily cycles that were missed while files kept arriving."""
     store = cycle.open_store(spark, args.store, args.tables)
-    ingestion.receive_folders(store, args.history, args.pending)
+    cycle.take_in(store, args.history, args.pending)
     return cycle.catch_up(store, replace(_policy(args), forest=_forest(args)))
 
 

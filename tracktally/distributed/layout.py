@@ -123,12 +123,15 @@ class SplitRecordings(Layout):
         return lookup(rows, materialize(per_recording), RECORDING, at_most=self._n_recordings)
 
 
-def by_recording(detections: DataFrame, job: Callable[[DataFrame, Layout], DataFrame]) -> DataFrame:
+def by_recording(
+    rows: DataFrame, job: Callable[[DataFrame, Layout], DataFrame], position: str = "row_seq"
+) -> DataFrame:
     """Run `job` on the short and on the long recordings, each in its layout, and combine them.
 
-    `detections` is read more than once, so pass a scan. `row_seq` must be unique within a file.
+    `rows` is read more than once, so pass a scan. `position` is a whole number that is unique
+    within a file.
     """
-    short, long, n_long = _separate(detections)
+    short, long, n_long = _separate(rows, position)
     result = job(short.repartition(*RECORDING), WholeRecordings())
     return result.unionByName(job(long, SplitRecordings(n_long))) if n_long else result
 
@@ -143,14 +146,14 @@ def _over(rows: DataFrame, by: Sequence[str], aggregates: Aggregates) -> DataFra
     return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
 
-def _separate(detections: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+def _separate(rows: DataFrame, position: str) -> tuple[DataFrame, DataFrame, int]:
     """The rows of the short recordings, the rows of the long ones, and how many are long."""
-    spark = detections.sparkSession
+    spark = rows.sparkSession
     # At most `head` rows of a file are numbered 1 to `head`, so only the others need counting.
-    # Parquet statistics on row_seq then let this scan skip the short recordings unread.
+    # Parquet statistics on the position then let this scan skip the short recordings unread.
     head = max_group_rows(spark) // 2
     candidates = (
-        detections.filter(f"row_seq < 1 OR row_seq > {head}")
+        rows.filter(f"{position} < 1 OR {position} > {head}")
         .groupBy(*RECORDING)
         .agg(F.expr(f"count(*) + {head} AS max_rows"))
         .filter(f"max_rows > {2 * head}")
@@ -158,17 +161,17 @@ def _separate(detections: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     max_listed = min(_MAX_LISTED, max_broadcast_rows(spark))
     listed = candidates.take(max_listed + 1)
     if not listed:
-        return detections, detections.limit(0), 0
+        return rows, rows.limit(0), 0
 
     # A recording within one core's share of the input holds up no stage, and is cheaper whole.
-    share = detections.count() // spark.sparkContext.defaultParallelism
+    share = rows.count() // spark.sparkContext.defaultParallelism
     limit = min(share, max_recording_rows(spark))
     if len(listed) <= max_listed:
         names = [found.source_file for found in listed if found.max_rows > limit]
         is_long = F.col("source_file").isin(names)
-        return detections.filter(~is_long), detections.filter(is_long), len(names)
+        return rows.filter(~is_long), rows.filter(is_long), len(names)
 
     files = materialize(candidates.filter(f"max_rows > {limit}").select(*RECORDING))
     n_long = files.count()
-    short = lookup(detections, files, RECORDING, "anti", at_most=n_long)
-    return short, lookup(detections, files, RECORDING, "semi", at_most=n_long), n_long
+    short = lookup(rows, files, RECORDING, "anti", at_most=n_long)
+    return short, lookup(rows, files, RECORDING, "semi", at_most=n_long), n_long

@@ -55,7 +55,9 @@ def exact_quantiles(
     total over these counts, about 1% of the values, then finds the wanted ranks.
     """
     edges = [min(1.0, max(0.0, p + side)) for p in sorted(shares) for side in (-_BRACKET, _BRACKET)]
-    brackets = materialize(estimated_quantiles(rows, by, columns, edges))
+    # One sketch per core and group: what a task must merge then does not grow with the rows.
+    per_core = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    brackets = materialize(estimated_quantiles(per_core, by, columns, edges))
     entries = ", ".join(
         f"{number}, {name}, {name}_count, {name}_quantiles" for number, name in enumerate(columns)
     )

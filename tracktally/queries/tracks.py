@@ -7,6 +7,7 @@ from tracktally.functions.numbers import snapped
 from tracktally.operators import audits, tracks
 from tracktally.queries import inputs
 from tracktally.schemas import ROW, TRACK
+from tracktally.storage.scratch import materialize
 
 
 def track_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,11 +33,8 @@ def track_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appearance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the frames between the first appearances of successive counted tracks."""
-
-    def gaps(rows: DataFrame, layout: Layout) -> DataFrame:
-        return tracks.with_appearance_gap(tracks.counted_track_starts(rows), layout)
-
-    found = by_recording(inputs.history(spark, data_dir), gaps)
+    starts = materialize(tracks.counted_track_starts(inputs.history(spark, data_dir)))
+    found = by_recording(starts, tracks.with_appearance_gap, position="object_id")
     return found.select(*TRACK, "first_frame", "previous_object_id", "dist_between_apps")
 
 
