@@ -72,6 +72,11 @@ def test_ingest_prepare_and_train(spark, tmp_path, run):
     assert load_model(spark, f"{tmp_path}/trained/model").n_trees == 8
 
 
+def test_a_mistake_is_reported_in_one_line(run):
+    with pytest.raises(SystemExit, match="tracktally promote: Version 9 is not registered"):
+        run("promote 9 --store @store")
+
+
 def test_a_named_query_stores_its_result(spark, odd_dir, tmp_path, run):
     run(f"query log_run_reports {odd_dir} --output @out")
     expected = named_queries()["log_run_reports"](spark, odd_dir)

@@ -41,7 +41,7 @@ def test_merge_replaces_whole_keys(spark, tmp_path, rows):
         open_table(spark, str(tmp_path)).read()
 
     assert table.obsolete_paths() == []
-    table.compact()
+    table.compact(max_writes=2)
     assert words(open_table(spark, str(tmp_path)).read()) == "b1 c2 d1 d1"
     assert len(table.obsolete_paths()) == 6
 

@@ -7,13 +7,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracktally.operators.balance import MissingClassError
 from tracktally.operators.features import prepare_features
 from tracktally.plans import counting, cycle, evaluation, ingestion, monitoring
 from tracktally.plans.training import train_from_path
 from tracktally.queries import features, files, lifecycle, runs, scoring, streams, tracks, training
+from tracktally.schemas import SchemaError
 from tracktally.settings import ForestSettings, Policy
 from tracktally.sources.csv_files import folder_lines, load_folder
-from tracktally.storage.registry import ModelRegistry, load_model, utc_now
+from tracktally.storage.registry import ModelRegistry, NoModelError, load_model, utc_now
 from tracktally.storage.table import save
 from tracktally.streaming.uploads import UploadMonitor
 
@@ -53,7 +55,10 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"tracktally {args.command}").getOrCreate()
-    args.run(spark, args).show(truncate=False)
+    try:
+        args.run(spark, args).show(truncate=False)
+    except (MissingClassError, NoModelError, SchemaError) as error:
+        raise SystemExit(f"tracktally {args.command}: {error}") from error
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:

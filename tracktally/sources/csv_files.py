@@ -138,11 +138,13 @@ def load_lines(raw_lines: DataFrame, files: DataFrame | None = None) -> CsvLoad:
 
 def _upload_lines(uploads: DataFrame) -> DataFrame:
     """The non-empty lines of each upload, numbered from 0 and spread over tasks in chunks."""
-    text = F.regexp_replace("content", "\\A\ufeff", "")
+    content = F.col("content")
+    unmarked = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
+    text = F.replace(unmarked, F.lit("\r\n"), F.lit("\n"))
     size = _LINES_PER_CHUNK
     chunks = f"transform(sequence(1, size(lines) + 1, {size}), at -> slice(lines, at, {size}))"
     return (
-        uploads.withColumn("lines", F.array_remove(F.split(text, "\r?\n"), ""))
+        uploads.withColumn("lines", F.array_remove(F.split(text, "\n"), ""))
         .filter("content IS NOT NULL")
         .selectExpr("upload_id", "file_name", f"posexplode({chunks}) AS (chunk_no, chunk)")
         .repartition("upload_id", "chunk_no")

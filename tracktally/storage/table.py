@@ -88,7 +88,7 @@ class Table:
             keys.distinct().write.parquet(self._path("keys", number))
             self._commit(number, _MERGE, batch)
 
-    def compact(self, max_writes: int = 1) -> None:
+    def compact(self, max_writes: int = 100) -> None:
         """Rewrite the table in one piece if a read would combine more than `max_writes`."""
         if len(self._live_commits()) > max_writes:
             self.replace(self.read())

@@ -10,9 +10,6 @@ from pyspark.sql.types import StructType
 from tracktally.storage.scratch import materialize, scratch_scope
 from tracktally.storage.table import Table
 
-# A table is rewritten in one piece once a read would have to combine this many batches.
-_MAX_WRITES = 100
-
 
 class StreamJob(ABC):
     """A stream that updates tables under `path`, and resumes there after a stop.
@@ -69,4 +66,4 @@ class StreamJob(ABC):
         with scratch_scope():
             self.apply(batch, batch_id)
             for table in self._tables.values():
-                table.compact(_MAX_WRITES)
+                table.compact()

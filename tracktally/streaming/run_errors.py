@@ -13,8 +13,10 @@ _REPORT = schema_of(_NAME, n_objects=BIGINT, y=DOUBLE, y_pred=DOUBLE, error=DOUB
 
 
 class RunErrors(StreamJob):
-    """Reads logged predictions. The state is three counters per object; later rows can overturn
-    a verdict, and only the names that a batch touches are counted again.
+    """Reads logged predictions; keeps one row per run, model and name.
+
+    The state is three counters per object. Later rows can overturn a verdict, so the names that
+    a batch touches are counted again from their objects.
     """
 
     def __init__(self, spark: SparkSession, path: str):

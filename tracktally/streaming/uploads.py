@@ -2,7 +2,7 @@
 
 Both jobs read either a stream of uploads (`stream_table`) or of a drop folder's lines
 (`folder_lines`). Spark reads a path in a folder only once, so corrections that keep their file
-name must come as uploads.
+name must come as uploads, and a file without any line goes unnoticed there.
 """
 
 from abc import abstractmethod
