@@ -36,6 +36,7 @@ def test_merge_replaces_whole_keys(spark, tmp_path, rows):
     table.merge(rows("c2"))
     table.merge(rows(""), also_remove=rows("a0"))
     assert words(table.read()) == "b1 c2 d1 d1"
+    assert words(table.read_matching(rows("a0 b0 c0").select("file"))) == "b1 c2"
     assert words(earlier) == "a3 b1 d1 d1"
     with pytest.raises(ValueError, match="initial rows"):
         open_table(spark, str(tmp_path)).read()

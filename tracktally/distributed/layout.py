@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from tracktally.distributed import ordering, quantiles
 from tracktally.distributed.joins import lookup
 from tracktally.schemas import RECORDING, TRACK
-from tracktally.settings import max_broadcast_rows, max_group_rows, max_recording_rows
+from tracktally.settings import (
+    MAX_LISTED_VALUES,
+    max_broadcast_rows,
+    max_group_rows,
+    max_recording_rows,
+)
 from tracktally.storage.scratch import materialize
 
 Aggregates = Mapping[str, Column]
 Step = Callable[[DataFrame], DataFrame]
 
-# Up to this many long recordings are picked out by name, a filter that reaches the scan.
-_MAX_LISTED = 1000
-
 
 class Layout(ABC):
     """The steps that look beyond a single row of a recording."""
@@ -158,7 +160,7 @@ def _separate(rows: DataFrame, position: str) -> tuple[DataFrame, DataFrame, int
         .agg(F.expr(f"count(*) + {head} AS max_rows"))
         .filter(f"max_rows > {2 * head}")
     )
-    max_listed = min(_MAX_LISTED, max_broadcast_rows(spark))
+    max_listed = min(MAX_LISTED_VALUES, max_broadcast_rows(spark))
     listed = candidates.take(max_listed + 1)
     if not listed:
         return rows, rows.limit(0), 0

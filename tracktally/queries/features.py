@@ -12,7 +12,7 @@ from tracktally.plans import training
 from tracktally.plans.feature_table import FeatureTable
 from tracktally.queries import inputs
 from tracktally.schemas import FEATURES, MEASUREMENTS, RECORDING, ROW
-from tracktally.storage.scratch import fresh_path
+from tracktally.storage.scratch import new_output
 from tracktally.storage.table import save
 
 
@@ -37,14 +37,14 @@ def unscaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the archived detections into a stored table of the twelve scaled features."""
-    return save(inputs.history_features(spark, data_dir), output or fresh_path(spark, "features"))
+    return save(inputs.history_features(spark, data_dir), output or new_output(spark, "features"))
 
 
 def refresh_feature_table(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge the pending recordings into the stored features of the history."""
-    table = FeatureTable(spark, output or fresh_path(spark, "features"))
+    table = FeatureTable(spark, output or new_output(spark, "features"))
     if not table.exists():
         table.refresh(inputs.history(spark, data_dir), "history")
     table.refresh(inputs.pending(spark, data_dir), "pending")
@@ -57,7 +57,7 @@ def approx_prepare_features(
     """Prepare the features with estimated quartiles, and store the quartiles that were used."""
     history = inputs.history(spark, data_dir)
     rows, quartiles = features.approximate_features(history)
-    save(quartiles, output or fresh_path(spark, "quartiles"))
+    save(quartiles, output or new_output(spark, "quartiles"))
     return rows
 
 
@@ -97,7 +97,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_classes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the class-balanced feature table, and return how often each row is in it."""
     rows = training.balance(inputs.history_features(spark, data_dir))
-    save(balance.repeat_rows(rows), output or fresh_path(spark, "balanced-features"))
+    save(balance.repeat_rows(rows), output or new_output(spark, "balanced-features"))
     return rows.select(*ROW, "ground_truth", "copies")
 
 

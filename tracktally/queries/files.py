@@ -8,7 +8,7 @@ from tracktally.queries import inputs
 from tracktally.schemas import ROW, TRACKER_LINE
 from tracktally.sources.csv_files import load_uploads, validate_uploads
 from tracktally.sources.tables import read_table, read_tables
-from tracktally.storage.scratch import fresh_path
+from tracktally.storage.scratch import new_output
 from tracktally.storage.store import Store
 from tracktally.storage.table import save
 
@@ -16,7 +16,7 @@ from tracktally.storage.table import save
 def ingest_csv_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the newest upload of each CSV file into a detection table, quarantining bad files."""
     load = load_uploads(read_table(spark, data_dir, "csv_uploads"))
-    return ingestion.ingest(load, output or fresh_path(spark, "ingest")).drop("upload_id")
+    return ingestion.ingest(load, output or new_output(spark, "ingest")).drop("upload_id")
 
 
 def validate_csv_uploads(
@@ -24,7 +24,7 @@ def validate_csv_uploads(
 ) -> DataFrame:
     """Tell for every upload whether it can be loaded, and if not why and at which line."""
     report = validate_uploads(read_table(spark, data_dir, "csv_uploads"))
-    return save(report, output or fresh_path(spark, "upload-report"))
+    return save(report, output or new_output(spark, "upload-report"))
 
 
 def batch_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def archive_pending_batch(
 ) -> DataFrame:
     """Store the history, archive the pending files into it and describe it file by file."""
     seed = read_tables(spark, data_dir, "pending_detections")
-    store = Store(spark, output or fresh_path(spark, "archive"), seed)
+    store = Store(spark, output or new_output(spark, "archive"), seed)
     history = inputs.history(spark, data_dir)
     store.history.put(history, corpus.files_of(history), batch="initial")
     archiving.archive_batch(store, batch_id)

@@ -6,7 +6,7 @@ from tracktally.operators import votes
 from tracktally.plans import run_history
 from tracktally.schemas import OBJECT, RUN_MODEL
 from tracktally.sources.tables import read_table
-from tracktally.storage.scratch import fresh_path
+from tracktally.storage.scratch import new_output
 
 
 def vote_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def vote_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_run_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the count report of every run in a table; logging a run again replaces only it."""
-    path = output or fresh_path(spark, "run-reports")
+    path = output or new_output(spark, "run-reports")
     return run_history.log_reports(_predictions(spark, data_dir), _runs(spark, data_dir), path)
 
 

@@ -12,7 +12,7 @@ from tracktally.sources.csv_export import export_recordings
 from tracktally.sources.csv_files import load_uploads
 from tracktally.sources.tables import read_table
 from tracktally.storage.registry import ModelRegistry
-from tracktally.storage.scratch import fresh_path
+from tracktally.storage.scratch import new_output
 from tracktally.storage.table import save
 
 
@@ -24,7 +24,7 @@ def score_detections(spark: SparkSession, data_dir: str, output: str | None = No
         .withColumn("model_version", F.lit(version).cast(BIGINT))
         .select(*ROW, *OBJECT, "model_version", "y", "p_true", "y_pred")
     )
-    return save(predictions, output or fresh_path(spark, "predictions"))
+    return save(predictions, output or new_output(spark, "predictions"))
 
 
 def count_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def evaluate_folder_newest_model(
     result = evaluation.evaluate_files(
         load_uploads(read_table(spark, data_dir, "csv_uploads")),
         ModelRegistry.open(spark, data_dir),
-        output or fresh_path(spark, "evaluation"),
+        output or new_output(spark, "evaluation"),
     )
     return result.report.select(
         "name", "model_version", "y", "y_pred", "diff", "error", "balanced_error"
@@ -57,13 +57,13 @@ def count_objects_per_recording(
     """Count the real objects in the pending recordings, and store that with the model used."""
     registry = ModelRegistry.open(spark, data_dir)
     pending = inputs.pending(spark, data_dir)
-    counts = counting.store_counts(pending, registry, output or fresh_path(spark, "counts"))
+    counts = counting.store_counts(pending, registry, output or new_output(spark, "counts"))
     return counts.drop("model_version")
 
 
 def remove_false_tracks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delete the rejected objects from the pending recordings and write these back as CSV."""
-    output = output or fresh_path(spark, "cleaned")
+    output = output or new_output(spark, "cleaned")
     pending = inputs.pending(spark, data_dir)
     cleaned = counting.remove_false_tracks(pending, inputs.production_model(spark, data_dir))
     cleaned = save(cleaned, f"{output}/detections")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracktally.sources.tables import stream_table
 from tracktally.storage.registry import ModelRegistry
-from tracktally.storage.scratch import fresh_path
+from tracktally.storage.scratch import new_output
 from tracktally.streaming.batch_trigger import BatchTrigger
 from tracktally.streaming.run_errors import RunErrors
 from tracktally.streaming.track_stats import TrackStats
@@ -18,7 +18,7 @@ def stream_ingest_uploads(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep a detection table up to date as CSV files arrive, are sent again or are corrected."""
-    job = UploadIngest(spark, output or fresh_path(spark, "upload-ingest"))
+    job = UploadIngest(spark, output or new_output(spark, "upload-ingest"))
     return job.drain(stream_table(spark, data_dir, "csv_uploads"))
 
 
@@ -27,7 +27,7 @@ def stream_monitor_uploads(
 ) -> DataFrame:
     """Prepare each arriving file once and keep the production model's report on all current."""
     registry = ModelRegistry.open(spark, data_dir)
-    job = UploadMonitor(spark, output or fresh_path(spark, "upload-monitor"), registry)
+    job = UploadMonitor(spark, output or new_output(spark, "upload-monitor"), registry)
     return job.drain(stream_table(spark, data_dir, "csv_uploads"))
 
 
@@ -35,17 +35,17 @@ def stream_batch_trigger(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Count arriving files and tell at which daily check enough are waiting."""
-    job = BatchTrigger(spark, output or fresh_path(spark, "batch-trigger"))
+    job = BatchTrigger(spark, output or new_output(spark, "batch-trigger"))
     return job.drain(stream_table(spark, data_dir, "folder_listing"))
 
 
 def stream_track_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep per-track statistics current while pending detections arrive in any order."""
-    job = TrackStats(spark, output or fresh_path(spark, "track-stats"))
+    job = TrackStats(spark, output or new_output(spark, "track-stats"))
     return job.drain(stream_table(spark, data_dir, "pending_detections"))
 
 
 def stream_run_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep verdicts and count errors current while runs are still logging predictions."""
-    job = RunErrors(spark, output or fresh_path(spark, "run-errors"))
+    job = RunErrors(spark, output or new_output(spark, "run-errors"))
     return job.drain(stream_table(spark, data_dir, "run_predictions"))

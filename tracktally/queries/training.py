@@ -10,7 +10,7 @@ from tracktally.queries import inputs
 from tracktally.schemas import BIGINT, OBJECT, ROW
 from tracktally.sources.tables import read_tables
 from tracktally.storage.registry import ModelRegistry, save_model
-from tracktally.storage.scratch import fresh_path
+from tracktally.storage.scratch import new_output
 from tracktally.storage.store import Store
 from tracktally.storage.table import save
 
@@ -18,7 +18,7 @@ from tracktally.storage.table import save
 def train_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save the full forest on the archive, and report its in-sample count error."""
     history = inputs.history(spark, data_dir)
-    result = training.train_classifier(history, output or fresh_path(spark, "training"))
+    result = training.train_classifier(history, output or new_output(spark, "training"))
     return result.evaluation.report
 
 
@@ -27,7 +27,7 @@ def retrain_and_register(
 ) -> DataFrame:
     """Train on archived plus pending recordings, register the model and return its verdicts."""
     seed = read_tables(spark, data_dir, "model_versions")
-    store = Store(spark, output or fresh_path(spark, "retraining"), seed)
+    store = Store(spark, output or new_output(spark, "retraining"), seed)
     rows = training.balance(inputs.corpus_features(spark, data_dir))
     version = training.register_challenger(store, rows, job_id).challenger_version
     return (
@@ -43,13 +43,13 @@ def train_weighted_classifier(
     """Train and save a forest with class weights in place of resampling, and score its rows."""
     features = inputs.history_features(spark, data_dir)
     forest, rows = training.train_with_class_weights(features, validation.TRIAL_FOREST)
-    save_model(forest, output or fresh_path(spark, "weighted-model"))
+    save_model(forest, output or new_output(spark, "weighted-model"))
     return score(rows, forest).select(*ROW, "y", "weight", "p_true", "y_pred")
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train on the archive and predict the pending rows; also stores their report and summary."""
-    output = output or fresh_path(spark, "holdout")
+    output = output or new_output(spark, "holdout")
     unseen = validation.predict_unseen(*inputs.history_and_pending(spark, data_dir))
     predictions = save(unseen, f"{output}/predictions")
     report = save(count_report(predictions), f"{output}/report")
@@ -67,7 +67,7 @@ def cross_validate_by_recording(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Estimate the count error by five-fold cross-validation; also stores each fold's mean."""
-    output = output or fresh_path(spark, "cross-validation")
+    output = output or new_output(spark, "cross-validation")
     features = inputs.history_features(spark, data_dir)
     report = save(validation.cross_validate(features), f"{output}/report")
     save(error_summary(report, ["fold"]), f"{output}/summary")
@@ -77,5 +77,5 @@ def cross_validate_by_recording(
 def tune_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Choose the forest's depth by its error on the pending recordings, and save that model."""
     forest, report = validation.tune_depth(*inputs.history_and_pending(spark, data_dir))
-    save_model(forest, output or fresh_path(spark, "tuned-model"))
+    save_model(forest, output or new_output(spark, "tuned-model"))
     return report.select("max_depth", "name", "y", "y_pred", "error", "mean_error", "chosen")

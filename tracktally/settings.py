@@ -10,6 +10,9 @@ GROUP_ROWS_SETTING = "spark.tracktally.maxGroupRows"
 RECORDING_ROWS_SETTING = "spark.tracktally.maxRecordingRows"
 BROADCAST_ROWS_SETTING = "spark.tracktally.maxBroadcastRows"
 
+# Up to this many keys are picked out by a list of values, a filter that reaches the scan.
+MAX_LISTED_VALUES = 1000
+
 
 @dataclass(frozen=True)
 class ForestSettings:

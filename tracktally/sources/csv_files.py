@@ -81,6 +81,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     files are listed, but without a time.
     """
     scan = spark.read.options(**_FOLDER_OPTIONS).format("binaryFile").load(folder)
+    # A scan has no row for an empty file, so the names come from the listing that planned it.
     uris = from_records(spark, ({"uri": uri} for uri in scan.inputFiles()), schema_of(uri=STRING))
     names = uris.select(_path_within(spark, folder, "uri")).filter(is_tracker_file())
     filled = scan.select(

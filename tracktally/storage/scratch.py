@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +13,7 @@ from tracktally.storage.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -27,14 +29,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/tracktally/{purpose}-{uuid.uuid4().hex}"
+def new_output(spark: SparkSession, purpose: str) -> str:
+    """A lasting path in the shared folder, for a job that was not told where to write."""
+    path = _unused_path(spark, purpose)
+    _log.info("No output folder was given; writing to %s", path)
+    return path
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that is cleared when the enclosing `scratch_scope` or the application ends."""
-    folder = TemporaryFolder(spark, fresh_path(spark, "scratch"))
+    folder = TemporaryFolder(spark, _unused_path(spark, "scratch"))
     if (made := _scope.get()) is not None:
         made.append(folder)
     return f"{folder.path}/data"
@@ -63,3 +67,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/tracktally/{purpose}-{uuid.uuid4().hex}"

@@ -13,13 +13,13 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracktally.distributed.joins import lookup
 from tracktally.schemas import INT, conform, schema_of
-from tracktally.settings import max_broadcast_rows
+from tracktally.settings import MAX_LISTED_VALUES, max_broadcast_rows
 from tracktally.sources.tables import from_records
 from tracktally.storage.folders import Folder
 from tracktally.storage.scratch import materialize
@@ -58,18 +58,18 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change a DataFrame that was already returned."""
-        commits = self._live_commits()
-        if not commits:
-            empty = self._initial is None
-            return from_records(self._spark, [], self._schema) if empty else self._initial
-        rows = self._scan("rows", [commit.number for commit in commits], self._schema)
-        if commits[0].kind == _MERGE:
-            if self._initial is None:
-                raise ValueError(f"{self._folder.path} builds on initial rows that were not given")
-            rows = rows.unionByName(self._initial.withColumn("write", F.lit(0)))
-        if merges := [commit.number for commit in commits if commit.kind == _MERGE]:
-            rows = self._without_replaced(rows, merges)
-        return rows.select(*self._schema.names)
+        return self._read_where(F.lit(True))
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match `keys`: distinct values of some of the key's columns.
+
+        A few values of the first column become a filter, with which the scan skips the files of
+        most other batches.
+        """
+        first = keys.columns[0]
+        values = [row[0] for row in keys.select(first).distinct().take(MAX_LISTED_VALUES + 1)]
+        near = F.col(first).isin(values) if len(values) <= MAX_LISTED_VALUES else F.lit(True)
+        return lookup(self._read_where(near), keys, keys.columns, "semi")
 
     def replace(self, rows: DataFrame, batch: str = "") -> None:
         """Make `rows` the whole table."""
@@ -113,8 +113,24 @@ class Table:
             if number not in live and number < max(live, default=0)
         ]
 
-    def _without_replaced(self, rows: DataFrame, merges: Sequence[int]) -> DataFrame:
-        keys = self._scan("keys", merges, StructType([self._schema[name] for name in self._key]))
+    def _read_where(self, on_key: Column) -> DataFrame:
+        commits = self._live_commits()
+        if not commits:
+            empty = self._initial is None
+            rows = from_records(self._spark, [], self._schema) if empty else self._initial
+            return rows.filter(on_key)
+        rows = self._scan("rows", [commit.number for commit in commits], self._schema)
+        if commits[0].kind == _MERGE:
+            if self._initial is None:
+                raise ValueError(f"{self._folder.path} builds on initial rows that were not given")
+            rows = rows.unionByName(self._initial.withColumn("write", F.lit(0)))
+        rows = rows.filter(on_key)
+        if merges := [commit.number for commit in commits if commit.kind == _MERGE]:
+            key = StructType([self._schema[name] for name in self._key])
+            rows = self._without_replaced(rows, self._scan("keys", merges, key).filter(on_key))
+        return rows.select(*self._schema.names)
+
+    def _without_replaced(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         latest = keys.groupBy(*self._key).agg(F.max("write").alias("latest"))
         n_keys = keys.count()
         if n_keys > max_broadcast_rows(self._spark):

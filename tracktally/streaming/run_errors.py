@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracktally.distributed.joins import lookup
 from tracktally.operators.votes import count_error, count_objects, vote_objects
 from tracktally.schemas import BIGINT, DOUBLE, INT, OBJECT, RUN_MODEL, STRING, schema_of
 from tracktally.streaming.job import StreamJob
@@ -30,8 +29,7 @@ class RunErrors(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.snapshot(batch)
         self.votes.merge(changed)
-        names = changed.select(*_NAME.names).distinct()
-        votes = lookup(self.votes.read(), names, _NAME.names, "semi")
+        votes = self.votes.read_matching(changed.select(*_NAME.names).distinct())
         self._report.merge(count_error(count_objects(votes, RUN_MODEL)))
 
     def result(self) -> DataFrame:

@@ -75,7 +75,7 @@ class TrackStats(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.snapshot(batch)
         self._segments.merge(changed)
-        segments = lookup(self._segments.read(), changed.select(*TRACK).distinct(), TRACK, "semi")
+        segments = self._segments.read_matching(changed.select(*TRACK).distinct())
         self._tracks.merge(_join_segments(materialize(segments)))
 
     def result(self) -> DataFrame:

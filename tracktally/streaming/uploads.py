@@ -75,11 +75,12 @@ class _FileStream(StreamJob):
             delivery = {"upload_id": F.lit(batch_id)}
             return CsvLoad(load.files.withColumns(delivery), load.detections.withColumns(delivery))
         uploads = self.snapshot(batch)
-        known = self.files.read().selectExpr("file_name", "struct(modified_at, upload_id) AS known")
+        newest = newest_uploads(uploads)
+        stored = self.files.read_matching(newest.select("file_name"))
+        known = stored.selectExpr("file_name", "struct(modified_at, upload_id) AS known")
         # Equal counts as newer, so that a repeated batch picks the same uploads again.
         newer = (
-            newest_uploads(uploads)
-            .join(known, "file_name", "left")
+            newest.join(known, "file_name", "left")
             .filter("known IS NULL OR struct(modified_at, upload_id) >= known")
             .drop("known")
         )
