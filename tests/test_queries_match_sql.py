@@ -1,6 +1,8 @@
 """Every query whose result SQL can state must agree with that SQL."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -17,6 +19,27 @@ SQL = {
     if query.__module__ != training.__name__
     and (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
+NEED_A_MODEL = [
+    "score_detections",
+    "count_objects_per_recording",
+    "remove_false_tracks",
+    "classifier_gain_over_tracker",
+    "feature_ablation_importance",
+    "promote_challenger",
+    "daily_monitoring_backfill",
+    "stream_monitor_uploads",
+]
+ANSWER_WITHOUT_DATA = [
+    "ingest_csv_folder",
+    "batch_readiness",
+    "feature_drift",
+    "model_leaderboard",
+    "forest_size_curve",
+    "promote_challenger",
+    "resume_interrupted_cycle",
+    "daily_monitoring_backfill",
+    "stream_track_stats",
+]
 
 
 def check(spark, name, data_dir):
@@ -27,14 +50,33 @@ def check(spark, name, data_dir):
     return actual.num_rows
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_sample_tables(spark, data_root, name):
-    assert check(spark, name, f"{data_root}/sf0.01") > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, odd_dir, odd_tables, tmp_path_factory):
+    """The selected comparisons, run side by side since each mostly waits for small jobs."""
+    no_model = odd_tables | orchard.model_tables({1: orchard.GOOD_MODEL}, production=None)
+    folders = {
+        "sample": f"{data_root}/sf0.01",
+        "odd": odd_dir,
+        "no_production_model": write_tables(tmp_path_factory.mktemp("no_model"), **no_model),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [(test.callspec.params["tables"], test.callspec.params["name"]) for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(check, spark, case[1], folders[case[0]]) for case in cases}
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+@pytest.mark.parametrize(
+    ("tables", "name"),
+    [
+        *product(["sample", "odd"], SQL),
+        *product(["no_production_model"], NEED_A_MODEL),
+        *product(["empty"], ANSWER_WITHOUT_DATA),
+    ],
+)
+def test_query_matches_its_sql(comparisons, tables, name):
+    n_rows = comparisons[tables, name].result()
+    assert n_rows > 0 or tables != "sample"
 
 
 @pytest.mark.parametrize(
@@ -78,42 +120,6 @@ def test_one_recording_with_most_rows_at_the_usual_limits(spark, tmp_path, odd_d
     assert check(spark, "prepare_features", data_dir) > 20_000
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "score_detections",
-        "count_objects_per_recording",
-        "remove_false_tracks",
-        "classifier_gain_over_tracker",
-        "feature_ablation_importance",
-        "promote_challenger",
-        "daily_monitoring_backfill",
-        "stream_monitor_uploads",
-    ],
-)
-def test_without_a_production_model(spark, tmp_path, odd_tables, name):
-    models = orchard.model_tables({1: orchard.GOOD_MODEL}, production=None)
-    check(spark, name, write_tables(tmp_path, **(odd_tables | models)))
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "ingest_csv_folder",
-        "batch_readiness",
-        "feature_drift",
-        "model_leaderboard",
-        "forest_size_curve",
-        "promote_challenger",
-        "resume_interrupted_cycle",
-        "daily_monitoring_backfill",
-        "stream_track_stats",
-    ],
-)
-def test_on_empty_tables(spark, tmp_path, name):
-    check(spark, name, write_tables(tmp_path))
-
-
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
