@@ -72,6 +72,18 @@ def test_ingest_prepare_and_train(spark, tmp_path, run):
     assert load_model(spark, f"{tmp_path}/trained/model").n_trees == 8
 
 
+def test_registering_again_adds_a_version_only_for_a_new_model(spark, tmp_path, run):
+    drop(tmp_path / "history", ["a.csv"])
+    registry = Store(spark, f"{tmp_path}/store").registry
+    save_model(orchard.forest(spark, orchard.ACCEPT_ALL), f"{tmp_path}/model")
+    run("register @model @history --store @store")
+    run("register @model @history --store @store")
+    assert registry.version_numbers() == [1]
+    save_model(orchard.forest(spark, orchard.NOISY_MODEL), f"{tmp_path}/model")
+    run("register @model @history --store @store")
+    assert [registry.load(version).n_trees for version in registry.version_numbers()] == [1, 4]
+
+
 def test_a_mistake_is_reported_in_one_line(run):
     with pytest.raises(SystemExit, match="tracktally promote: Version 9 is not registered"):
         run("promote 9 --store @store")

@@ -15,7 +15,13 @@ from tracktally.queries import features, files, lifecycle, runs, scoring, stream
 from tracktally.schemas import SchemaError
 from tracktally.settings import ForestSettings, Policy
 from tracktally.sources.csv_files import folder_lines, load_folder
-from tracktally.storage.registry import ModelRegistry, NoModelError, load_model, utc_now
+from tracktally.storage.registry import (
+    ModelRegistry,
+    NoModelError,
+    load_model,
+    saved_model_id,
+    utc_now,
+)
 from tracktally.storage.table import save
 from tracktally.streaming.uploads import UploadMonitor
 
@@ -82,9 +88,9 @@ def _train(spark: SparkSession, args: Arguments) -> DataFrame:
 def _register(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add a saved model to a store's registry, with its baseline error."""
     store = cycle.open_store(spark, args.store, args.tables)
-    rows = prepare_features(ingestion.read_detections(spark, args.source))
-    forest = load_model(spark, args.model)
-    return monitoring.register_baseline(store, forest, rows, job_id=args.model).summary
+    forest, job_id = load_model(spark, args.model), saved_model_id(spark, args.model)
+    detections = ingestion.read_detections(spark, args.source, f"{args.store}/baseline_quarantine")
+    return monitoring.register_baseline(store, forest, prepare_features(detections), job_id).summary
 
 
 def _promote(spark: SparkSession, args: Arguments) -> DataFrame:

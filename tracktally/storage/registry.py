@@ -56,6 +56,11 @@ def load_model(spark: SparkSession, path: str) -> Forest:
     )
 
 
+def saved_model_id(spark: SparkSession, path: str) -> str:
+    """A name for the model at `path` that changes when another one is saved there."""
+    return f"{path}#{Table(spark, f'{path}/card', _CARD).version()}"
+
+
 class ModelRegistry:
     """Numbered model versions at `path`, of which at most one has the production alias.
 
