@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracktally.settings import SEED
 from tracktally.storage.scratch import scratch_path, scratch_scope
 
 
@@ -33,9 +34,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select(*columns_except(rows, rows.select(fields).columns), fields)
 
 
-def stable_sample(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
+def stable_sample(rows: DataFrame, n_rows: int, seed: int = SEED) -> DataFrame:
     """At most `n_rows` rows, chosen and ordered by their content and not by the partitioning."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), *map(column, rows.columns))).limit(n_rows)
+    lot = F.xxhash64(F.lit(seed), *map(column, rows.columns)) / float(2**64) + 0.5
+    # Without this filter, every task would send `n_rows` rows to the one that makes the choice.
+    likely = rows.filter(lot <= (2 * n_rows + 100) / max(1, rows.count()))
+    return likely.orderBy(lot).limit(n_rows)
 
 
 def keep_only_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Splitting and hashing Arrow batches of text inside a task, in chunks of bounded size."""
 
+import string
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -17,6 +18,12 @@ from tracktally.llm.frames import column
 # Working arrays are many times the size of their text, so a batch is taken this much at a time.
 CHUNK_BYTES = 1 << 20
 
+_SHAPES = bytes.maketrans(
+    (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode()
+    + bytes(range(128, 256)),
+    b"A" * 26 + b"9" * 10 + b"a" * (26 + 128),
+)
+
 
 def text_of(name: str) -> Column:
     """A text column as all operators see it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -54,12 +61,12 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word), bounds
 
 
-def translate_bytes(strings: pa.Array, table: bytes) -> pa.Array:
-    """`bytes.translate` on every string. The table must turn valid UTF-8 into valid UTF-8."""
-    validity, offsets, data = strings.buffers()
-    translated = pa.py_buffer(b"" if data is None else data.to_pybytes().translate(table))
-    buffers = [validity, offsets, translated]
-    return pa.Array.from_buffers(strings.type, len(strings), buffers, offset=strings.offset)
+def word_shapes(words: pa.Array) -> pa.Array:
+    """Write capitals as `A`, digits as `9`, and small letters and non-ASCII bytes as `a`."""
+    validity, offsets, data = words.buffers()
+    shaped = pa.py_buffer(b"" if data is None else data.to_pybytes().translate(_SHAPES))
+    buffers = [validity, offsets, shaped]
+    return pa.Array.from_buffers(words.type, len(words), buffers, offset=words.offset)
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
