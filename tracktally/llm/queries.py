@@ -1,17 +1,26 @@
 """The text operators as named jobs over a folder of Parquet input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracktally.llm.decontamination import find_contamination
 from tracktally.llm.frames import read_input
+from tracktally.llm.importance import resample_by_quality
+from tracktally.llm.main_text import extract_main_text, train_content_model
+from tracktally.llm.mixing import mix_sources, word_count
 from tracktally.llm.near_duplicates import near_duplicate_groups
+from tracktally.llm.neighbours import build_index, nearest_neighbours
+from tracktally.llm.page_examples import training_pages
+from tracktally.llm.pii import find_personal_data, train_tagger
+from tracktally.llm.pii_examples import planted_examples
+from tracktally.llm.pii_patterns import PATTERN_KINDS
 from tracktally.llm.shingles import Similarity
 from tracktally.llm.token_counts import TokenizerFile, count_tokens
-from tracktally.storage.scratch import new_output
+from tracktally.storage.scratch import materialize, new_output
 
 TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+QUERY_EVERY = 100
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +40,48 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(docs, Similarity(shingle_words=4))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten nearest of all embeddings for those whose id is a multiple of a hundred."""
+    embeddings = read_input(spark, data_dir, "embeddings")
+    queries = embeddings.filter(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(build_index(embeddings), queries)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, and count what the checked patterns found."""
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(checked, lambda span: span.kind == kind)).cast("long")
+
+    docs = read_input(spark, data_dir, "documents")
+    checked = F.filter("spans", lambda span: span.by_pattern)
+    return find_personal_data(docs, train_tagger(planted_examples(docs))).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(checked), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, without the menus, adverts and comments around it."""
+    pages = read_input(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_content_model(training_pages(pages)))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "confidence")
+
+
+def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the well-labelled ones, and draw those to keep."""
+    docs = read_input(spark, data_dir, "documents")
+    resampled = resample_by_quality(docs, quality_labels(spark, data_dir))
+    return resampled.withColumnRenamed("selected", "kept")
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, cache: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -42,3 +93,16 @@ def document_token_counts(
     tokenizer = TokenizerFile.load(TOKENIZER, tokenizer_dir)
     counts = count_tokens(docs, tokenizer, cache or new_output(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan which documents are read how often and when, so that the sources are nearly even."""
+    docs = read_input(spark, data_dir, "documents")
+    return mix_sources(materialize(docs.select("doc_id", "source", word_count().alias("n_tokens"))))
+
+
+def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`good` per labelled document. Toxic text of high quality is an example of neither kind."""
+    is_toxic = F.col("toxic").eqNullSafe(1)
+    good = F.when(F.col("quality") == 0, False).when((F.col("quality") == 1) & ~is_toxic, True)
+    return read_input(spark, data_dir, "labels").select("doc_id", good.alias("good"))
