@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import frame, prose, sample_rows
 from tracktally.llm.frames import read_input
 from tracktally.llm.importance import (
+    PASSAGE_WORDS,
     count_ngrams,
     drop_low_quality,
     gumbel_noise,
@@ -50,7 +51,7 @@ def test_a_weight_is_the_likelihood_ratio_of_the_texts_own_ngrams(spark):
 
     ratios = log_ratios(counts[0], raw, smoothing=1)
     weights = [row[0] for row in docs.select(log_weight(ratios)).collect()]
-    assert weights == pytest.approx([own @ ratios for own in counts])
+    assert weights == pytest.approx([own @ ratios * PASSAGE_WORDS * 4 / own.sum() for own in counts])
     assert weights[0] > 0 > weights[1]
 
 

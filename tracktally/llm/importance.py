@@ -34,6 +34,9 @@ from tracktally.storage.scratch import materialize
 N_BUCKETS = 1 << 17
 # Added to both counts of a bucket, so that n-grams too rare to tell anything weigh nothing.
 SMOOTHING = 10.0
+# Every text is weighed as a passage of this many words. Otherwise a faint bias, summed over a long
+# good text, would outweigh the clear evidence against a short bad one.
+PASSAGE_WORDS = 128
 MAX_CALIBRATION_ROWS = 200_000
 
 _LONG_RUN = re.compile(r"(.)\1\1+")
@@ -62,11 +65,12 @@ def log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float = SMOOTHING
 
 
 def log_weight(ratios: np.ndarray, text: str = "text") -> Column:
-    """The log importance weight of each whole text; 0 for one without words."""
+    """The log importance weight of each whole text per `PASSAGE_WORDS`; 0 without words."""
 
     def weigh(texts: pa.Array) -> np.ndarray:
         owners, buckets = _ngrams(texts, len(ratios))
-        return np.bincount(owners, ratios[buckets].sum(axis=0), len(texts)).astype(float)
+        totals = np.bincount(owners, ratios[buckets].sum(axis=0), len(texts))
+        return totals * PASSAGE_WORDS / np.maximum(1, np.bincount(owners, minlength=len(texts)))
 
     return map_texts(weigh, text_of(text), "double")
 
