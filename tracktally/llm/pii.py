@@ -106,7 +106,8 @@ def _added_spans(text: str, tags: np.ndarray, matched: list[Span]) -> Iterator[S
     continues = (tags % 2 == 0) & (tags != OUTSIDE) & (np.diff(kinds, prepend=0) == 0)
     firsts = np.flatnonzero((tags != OUTSIDE) & ~continues)
     lasts = np.flatnonzero((tags != OUTSIDE) & ~np.append(continues[1:], False))
-    for first, last in zip(firsts, lasts):
+    is_begun = tags[firsts] % 2 == 1
+    for first, last in zip(firsts[is_begun], lasts[is_begun]):
         kind, core = KINDS[kinds[first] - 1], _CORE.search(text, words[first][0], words[last][1])
         if core and not covered[slice(*core.span())].all() and not fails_its_check(kind, core[0]):
             yield kind, *core.span()

@@ -55,6 +55,7 @@ DECOYS = (
     *("https://~.~.com/~/####", "www.~.org", "~.~", "~_##.~", "^~ ^~", "^~. ^~ ^~", "^^-#####"),
     *("~ @ ~", "%" * 32, '~ = "' + "%" * 40 + '"', "~=" + "%" * 18, "^^^^^#^^#^^^^#^^^^#^", "^" * 20),
     *("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "call ~", "card ~", "phone ^~", "email ~", "Dr ~"),
+    *("^. ^~", "^~ ^. ^~", "^~. ^~. ^. ^~"),
 )
 
 _ALPHABETS = {"#": string.digits, "%": "0123456789abcdef", "^": string.ascii_uppercase}
