@@ -31,7 +31,9 @@ def test_segments_and_loss_flags_follow_the_template(spark):
 @pytest.mark.parametrize("part_turns", [1024, 2])
 def test_the_machine_accepts_exactly_the_allowed_orders(spark, part_turns):
     orders = ["".join(order) for n in range(1, 6) for order in product(ROLES, repeat=n)]
-    rows = [(i, n, ROLES[role], "") for i, order in enumerate(orders) for n, role in enumerate(order)]
+    rows = [
+        (i, n, ROLES[role], "") for i, order in enumerate(orders) for n, role in enumerate(order)
+    ]
 
     def is_complete(order):
         return bool(re.fullmatch("s?ua(ua|t+a)*", order))
@@ -56,7 +58,9 @@ def test_texts_full_of_control_strings_come_back_exactly(spark, template):
     said = [(rng.choice(roles), "".join(rng.choices(pieces, k=n % 12))) for n in range(2000)]
     turns = frame(spark, [(n // 5, n % 5, *turn) for n, turn in enumerate(said)], TURNS)
     found = format_conversations(turns, template).select(
-        "conv_id", "text", read_turns(F.col("text"), template), loss_text(F.col("segments"), template)
+        "conv_id", "text", read_turns(F.col("text"), template), loss_text(
+            F.col("segments"), template
+        )
     )
     for conv_id, text, read_back, learned in found.collect():
         own = said[5 * conv_id : 5 * conv_id + 5]

@@ -60,7 +60,9 @@ def test_odd_rows_match_brute_force_with_one_automaton_or_several(spark, automat
     counts = [(row.doc_id, row.n_words, row.n_hit, row.item_ids) for row in found]
     assert sorted(counts, key=str) == sorted(brute_force(DOCS, BENCHMARK), key=str)
 
-    passages = {row.doc_id: [row.text[span.start : span.end] for span in row.spans] for row in found}
+    passages = {
+        row.doc_id: [row.text[span.start : span.end] for span in row.spans] for row in found
+    }
     assert passages[1] == [f"{QUESTION.replace(' ', ' --  ')} {prose(2, 6)}"]
     assert passages[2] == ["WHAT is\n2 + 2"]
     assert passages[3] == ["É", "orphan_item"]

@@ -38,7 +38,9 @@ def test_held_out_documents_are_judged_as_their_labels_say(spark, data_root):
 
 def test_the_query_keeps_exactly_the_greatest_keys(spark, data_root):
     rows = quality_resampling(spark, f"{data_root}/sf0.01").collect()
-    kept, dropped = ([row.sampling_key for row in rows if row.kept == side] for side in (True, False))
+    kept, dropped = (
+        [row.sampling_key for row in rows if row.kept == side] for side in (True, False)
+    )
     assert len(rows) == 1000 and min(kept) > max(dropped)
 
 
@@ -51,7 +53,9 @@ def test_a_weight_is_the_likelihood_ratio_of_the_texts_own_ngrams(spark):
 
     ratios = log_ratios(counts[0], raw, smoothing=1)
     weights = [row[0] for row in docs.select(log_weight(ratios)).collect()]
-    assert weights == pytest.approx([own @ ratios * PASSAGE_WORDS * 4 / own.sum() for own in counts])
+    assert weights == pytest.approx(
+        [own @ ratios * PASSAGE_WORDS * 4 / own.sum() for own in counts]
+    )
     assert weights[0] > 0 > weights[1]
 
 
@@ -72,7 +76,9 @@ def test_top_k_is_exact_across_tasks_and_keeps_ties_together(spark, tiny_limits,
 
 def test_odd_rows_and_clashing_columns(spark):
     texts = [*((i, prose(i, 80)) for i in range(40)), *((i, shouting(i)) for i in range(40, 55))]
-    odd = [(60, None), (61, ""), (None, prose(61, 80)), (62, prose(62, 200_000)), texts[0], texts[54]]
+    odd = [
+        (60, None), (61, ""), (None, prose(61, 80)), (62, prose(62, 200_000)), texts[0], texts[54]
+    ]
     labels = [*((i, i < 40) for i in range(0, 55, 2)), (1, None), (None, True), (40, True)]
     docs = frame(spark, texts + odd).withColumns({"selected": F.lit("own"), "id": F.lit(0)})
     kept = drop_low_quality(docs, frame(spark, labels, LABELS)).collect()

@@ -59,7 +59,9 @@ def test_budgets_are_met_by_whole_epochs_whatever_the_partitioning(spark, tiny_l
         budget, lengths = round(weight * sizes.sum()), [use.n_tokens for use in own]
         assert own[0].weight == pytest.approx(weight)
         assert sum(lengths[:-1]) < budget <= sum(lengths)
-        assert [use.position * budget for use in own] == pytest.approx(np.cumsum([0, *lengths[:-1]]))
+        assert [use.position * budget for use in own] == pytest.approx(
+            np.cumsum([0, *lengths[:-1]])
+        )
         times = Counter(use.doc_id for use in own)
         assert np.ptp([times[i] for i, source, _ in docs if source == name]) <= 1
         assert max(times.values()) <= mixture.max_epochs

@@ -24,10 +24,14 @@ def test_probing_retrieves_exactly_the_codes_within_a_radius():
     codes = np.packbits(bits, axis=1).view(np.uint16)
     index, distances = MultiIndex(codes), (bits != bits[0]).sum(axis=1)
     for radius in (0, 3, 4, 7, 8, 19, 64):
-        assert index.within(codes[0], radius).tolist() == np.flatnonzero(distances <= radius).tolist()
+        assert (
+            index.within(codes[0], radius).tolist() == np.flatnonzero(distances <= radius).tolist()
+        )
     for n_rows in (1, 50, 5000):
         radius = np.sort(distances)[min(n_rows, 3000) - 1]
-        assert index.nearest(codes[0], n_rows).tolist() == np.flatnonzero(distances <= radius).tolist()
+        assert (
+            index.nearest(codes[0], n_rows).tolist() == np.flatnonzero(distances <= radius).tolist()
+        )
 
 
 @pytest.mark.parametrize("n_dimensions", [4, 48])
@@ -49,7 +53,9 @@ def test_odd_rows_ties_and_clashing_columns(spark):
     index, queries = build_index(vectors, shard_rows=8), vectors.filter("vec_id <= 10")
     expected = sorted(brute_force(usable, {-5, 0, 10}))
     for search in (nearest_neighbours, exact_neighbours):
-        assert np.array(sorted(search(index, queries).collect())) == pytest.approx(np.array(expected))
+        assert np.array(sorted(search(index, queries).collect())) == pytest.approx(
+            np.array(expected)
+        )
     assert {row.query_id for row in nearest_neighbours(index, queries, radius=0).collect()} == {10}
 
 
@@ -66,4 +72,6 @@ def test_the_query_has_exact_scores_and_high_recall(spark, data_root):
     assert len(found) == len(expected)
     assert len({(row.query_id, row.vec_id) for row in found} & expected) >= 0.9 * len(expected)
     for row in found:
-        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12)
+        assert row.score == pytest.approx(
+            math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12
+        )

@@ -139,4 +139,6 @@ def test_the_query_holds_the_pattern_spans_and_leaves_clean_documents_alone(spar
         spans = plain_spans(text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
-        assert found[doc_id] == (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        assert found[doc_id] == (
+            doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+        )

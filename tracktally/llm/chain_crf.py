@@ -47,7 +47,9 @@ class ChainCrf:
             scores = _scores(symbols, len(described), owners, owned, emissions)
             marginals, moves = forward_backward(scores, transitions, symbols == BORDER)
             errors = marginals - truth
-            by_symbol = (sum_by(np.roll(symbols, -at), errors, len(described)) for at in _NEIGHBOURS)
+            by_symbol = (
+                sum_by(np.roll(symbols, -at), errors, len(described)) for at in _NEIGHBOURS
+            )
             by_feature = [sum_by(owned, part[owners], len(features)) for part in by_symbol]
             return [np.stack(by_feature), moves - true_moves]
 
@@ -84,7 +86,9 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     tags = np.full(len(scores), OUTSIDE)
     best = []
     for at in steps:
-        arrival = (best[-1][: len(at), :, None] + transitions).max(1) if best else transitions[OUTSIDE]
+        arrival = transitions[OUTSIDE]
+        if best:
+            arrival = (best[-1][: len(at), :, None] + transitions).max(axis=1)
         best.append(arrival + scores[at])
     for at, totals in zip(reversed(steps), reversed(best)):
         tags[at] = (totals + transitions.T[tags[at + 1]]).argmax(axis=1)
@@ -101,7 +105,8 @@ def _may_be_inside(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     staying = transitions[OUTSIDE, OUTSIDE]
     gain = (scores + transitions.max(axis=0))[:, 1:].max(axis=1) - scores[:, OUTSIDE] - staying
     running = np.cumsum(gain)
-    best_stretch = np.maximum.accumulate(running[::-1])[::-1] - np.minimum.accumulate(running - gain)
+    highest_later = np.maximum.accumulate(running[::-1])[::-1]
+    best_stretch = highest_later - np.minimum.accumulate(running - gain)
     possible = best_stretch + transitions[1:, OUTSIDE].max() - staying > -1e-3
     return possible & (scores[:, 1] != _IMPOSSIBLE)
 

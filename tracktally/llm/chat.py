@@ -12,8 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracktally.llm.frames import column
-from tracktally.llm.texts import text_of
+from tracktally.llm.frames import column, text_of
 
 PART_TURNS = 1024
 

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracktally.llm.frames import column, with_fields
-from tracktally.llm.texts import map_texts, text_of
+from tracktally.llm.frames import column, text_of, with_fields
+from tracktally.llm.texts import map_texts
 from tracktally.storage.scratch import materialize
 
 WINDOW_WORDS = 10

@@ -33,7 +33,9 @@ def feature_pairs(
     named: Iterable[Iterable[str]], numbers: Mapping[str, int]
 ) -> tuple[np.ndarray, np.ndarray]:
     """A sparse 0/1 matrix as (item, feature) positions. Unknown features are left out."""
-    pairs = [(i, numbers[name]) for i, names in enumerate(named) for name in names if name in numbers]
+    pairs = [
+        (i, numbers[name]) for i, names in enumerate(named) for name in names if name in numbers
+    ]
     items, features = np.array(pairs, np.int64).reshape(-1, 2).T
     return items, features
 

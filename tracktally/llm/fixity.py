@@ -70,7 +70,9 @@ def audit(trees: MerkleTrees) -> DataFrame:
     expected = roots.select("archive").distinct().select("archive", each_replica)
 
     copy = ["archive", "replica"]
-    copies = expected.join(roots.select(*copy, F.lower(F.hex("digest")).alias("root")), copy, "left")
+    copies = expected.join(
+        roots.select(*copy, F.lower(F.hex("digest")).alias("root")), copy, "left"
+    )
     whole = F.when(F.col("root").isNull(), "absent").otherwise("intact")
     report = copies.join(_faults(suspect_records(trees)), copy, "left")
     return report.withColumn("status", F.coalesce("status", whole))
@@ -138,7 +140,9 @@ def _faults(records: DataFrame) -> DataFrame:
     )
     source = F.when(best.sound & ~is_rare & ~is_tied, best.replica)
 
-    def fault(status: str, piece: Column, name: Column, repair_from: Column | None = None) -> Column:
+    def fault(
+        status: str, piece: Column, name: Column, repair_from: Column | None = None
+    ) -> Column:
         return F.struct(
             F.lit(status).alias("status"),
             "offset",
@@ -158,4 +162,6 @@ def _faults(records: DataFrame) -> DataFrame:
     )
     lacks_it = source.isNotNull() & best.scarce & (own.isNull() | ~own.scarce)
     faults = F.array(in_what_it_holds, F.when(lacks_it, fault("missing", best, best, source)))
-    return slots.select("archive", F.col("holder").alias("replica"), F.inline(F.array_compact(faults)))
+    return slots.select(
+        "archive", F.col("holder").alias("replica"), F.inline(F.array_compact(faults))
+    )

@@ -18,16 +18,8 @@ from pyspark.sql import functions as F
 
 from tracktally.distributed.joins import lookup
 from tracktally.distributed.ordering import with_running_totals
-from tracktally.llm.frames import column, stable_sample, with_fields
-from tracktally.llm.texts import (
-    chunks,
-    combine,
-    hash_words,
-    map_texts,
-    split_words,
-    text_of,
-    word_shapes,
-)
+from tracktally.llm.frames import column, stable_sample, text_of, with_fields
+from tracktally.llm.texts import chunks, combine, hash_words, map_texts, split_words, word_shapes
 from tracktally.settings import SEED
 from tracktally.storage.scratch import materialize
 

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracktally.llm.dom import TEXT, Node, parse
-from tracktally.llm.frames import stable_sample, with_fields
+from tracktally.llm.frames import stable_sample, text_of, with_fields
 from tracktally.llm.page_features import profiles
-from tracktally.llm.texts import map_texts, text_of
+from tracktally.llm.texts import map_texts
 from tracktally.llm.tree_crf import TreeCrf
 
 BOILERPLATE, CONTENT, MIXED = STATES = range(3)
@@ -77,7 +77,7 @@ def _forest(trees: Sequence[Sequence[Node]]) -> tuple[np.ndarray, np.ndarray, li
 
 
 def _states(nodes: Sequence[Node], main_text: str) -> list[int]:
-    """Label the tree from its main text. A line that occurs too often goes to the likeliest block."""
+    """Label the tree from its main text. Of equal blocks, the likeliest get the lines."""
     wanted = Counter(" ".join(line.split()) for line in main_text.split("\n"))
     seen = profiles(nodes)
     blocks = [number for number, node in enumerate(nodes) if node.tag == TEXT]

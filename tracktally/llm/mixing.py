@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tracktally.distributed.joins import lookup
 from tracktally.distributed.ordering import with_running_totals
-from tracktally.llm.frames import column
-from tracktally.llm.texts import text_of
+from tracktally.llm.frames import column, text_of
 from tracktally.settings import SEED
 from tracktally.storage.scratch import materialize
 
@@ -45,7 +44,9 @@ def choose_exponent(sizes: np.ndarray, n_sources: np.ndarray, mixture: Mixture)
     total = float(sizes @ n_sources)
     budget = total if mixture.budget is None else mixture.budget
     if budget > mixture.max_epochs * total:
-        raise ValueError(f"{budget} tokens need more than {mixture.max_epochs} epochs of the corpus")
+        raise ValueError(
+            f"{budget} tokens need more than {mixture.max_epochs} epochs of the corpus"
+        )
 
     def weights(exponent: float) -> np.ndarray:
         return sizes**exponent / (sizes**exponent @ n_sources)
@@ -105,7 +106,9 @@ def mix_sources(
     n_blocks = F.ceil(F.col("source_tokens") / mixture.block_tokens)
     dealt = lookup(rows, sources, ["source"], "inner").withColumn("block", F.pmod("lot", n_blocks))
     in_block = Window.partitionBy("source", "block").orderBy("lot")
-    so_far = F.sum("tokens").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    so_far = F.sum("tokens").over(
+        in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     uses = (
         dealt.withColumn("into_block", so_far - F.col("tokens"))
         .join(_schedule(dealt, mixture.seed), ["source", "block"])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tracktally.distributed.joins import lookup
 from tracktally.llm.components import connected_components
-from tracktally.llm.frames import column, keep_only_result, with_fields
+from tracktally.llm.frames import column, keep_only_result, text_of, with_fields
 from tracktally.llm.shingles import (
     FINGERPRINT,
     Similarity,
@@ -29,7 +29,7 @@ from tracktally.llm.shingles import (
     shingle_set,
     sketch_distance,
 )
-from tracktally.llm.texts import map_texts, text_of
+from tracktally.llm.texts import map_texts
 from tracktally.storage.scratch import materialize
 
 TILE_ROWS = 2048

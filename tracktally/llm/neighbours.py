@@ -113,7 +113,9 @@ def recall(found: DataFrame, exact: DataFrame) -> float | None:
 
 
 def _usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
-    rows = vectors.select(column(vec_id).cast("long").alias("id"), column(embedding).alias("vector"))
+    rows = vectors.select(
+        column(vec_id).cast("long").alias("id"), column(embedding).alias("vector")
+    )
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     return rows.dropna().filter(is_finite & F.exists("vector", lambda value: value != 0))
 
@@ -143,7 +145,9 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, retrieve: Retriever)
 
     queries = materialize(_encoded(queries.distinct(), index.quantiser))
     n_blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
-    blocks = queries.select("*", _in_every("shard", index.n_shards), _dealt(n_blocks).alias("block"))
+    blocks = queries.select(
+        "*", _in_every("shard", index.n_shards), _dealt(n_blocks).alias("block")
+    )
     shards = index.rows.select("*", _in_every("block", n_blocks))
     meetings = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
     found = meetings.applyInArrow(search_shard, "query_id long, vec_id long, score double")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tracktally.llm.dom import TEXT, parse
-from tracktally.llm.frames import stable_sample, with_fields
+from tracktally.llm.frames import stable_sample, text_of, with_fields
 from tracktally.llm.main_text import MAX_PAGE_CHARS
 from tracktally.llm.page_features import profiles
-from tracktally.llm.texts import map_texts, text_of
+from tracktally.llm.texts import map_texts
 from tracktally.settings import SEED
 from tracktally.sources.tables import from_records
 from tracktally.storage.scratch import materialize
@@ -50,8 +50,12 @@ def _marked_article(html: str) -> str | None:
     articles = [seen.place for node, seen in described if node.tag == "article" and not seen.fenced]
     if articles != ["lead"]:
         return None
-    inside = ((node, seen) for node, seen in described if node.tag == TEXT and seen.place == "inside")
-    return "\n".join(node.text for node, seen in inside if not seen.fenced or seen.tag.endswith("h1"))
+    inside = (
+        (node, seen) for node, seen in described if node.tag == TEXT and seen.place == "inside"
+    )
+    return "\n".join(
+        node.text for node, seen in inside if not seen.fenced or seen.tag.endswith("h1")
+    )
 
 
 class _MadeUpPage:
@@ -86,7 +90,9 @@ class _MadeUpPage:
     def _part(self, tag: str, names: str, inner: str) -> str:
         if self.style == "tags" and tag != "div":
             return f"<{tag}>{inner}</{tag}>"
-        name = f"c{self.rng.randint(1, 99)}" if self.style == "bare" else self.rng.choice(names.split())
+        name = f"c{self.rng.randint(1, 99)}" if self.style == "bare" else self.rng.choice(
+            names.split()
+        )
         return f'<div class="{name}">{inner}</div>'
 
     def _wrapped(self, inner: str) -> str:
@@ -153,7 +159,8 @@ class _MadeUpPage:
 
     def _passage(self, paragraph: str) -> str:
         def row() -> str:
-            return f"<tr>{self._several(lambda: self._block(self.rng.choice(['td', 'th']), 5), 4)}</tr>"
+            cell = self.rng.choice(["td", "th"])
+            return f"<tr>{self._several(lambda: self._block(cell, 5), 4)}</tr>"
 
         unusual = [
             lambda: self._block(self.rng.choice(["h2", "h3", "h4"]), 8),
@@ -180,7 +187,9 @@ class _MadeUpPage:
         paragraph = "div" if self._maybe(0.15) else "p"
 
         def passages(most: int) -> str:
-            return self._block(paragraph, 150) + self._several(lambda: self._passage(paragraph), most)
+            return self._block(paragraph, 150) + self._several(
+                lambda: self._passage(paragraph), most
+            )
 
         if self._maybe(0.15):
             body = self._several(lambda: f"<section>{passages(6)}</section>", 5)

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracktally.llm.chain_crf import BORDER, OUTSIDE, ChainCrf
-from tracktally.llm.frames import column, stable_sample, with_fields
+from tracktally.llm.frames import column, stable_sample, text_of, with_fields
 from tracktally.llm.pii_patterns import PATTERN_KINDS, Span, fails_its_check, pattern_spans
-from tracktally.llm.texts import map_texts, split_words, text_of, word_shapes
+from tracktally.llm.texts import map_texts, split_words, word_shapes
 
 # Kind number n has the tag 2n + 1 on its first word and 2n + 2 on the others.
 KINDS = (*PATTERN_KINDS, "national_id", "iban", "name")

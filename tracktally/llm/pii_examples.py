@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tracktally.llm.frames import stable_sample
-from tracktally.llm.texts import text_of
+from tracktally.llm.frames import stable_sample, text_of
 from tracktally.settings import SEED
 from tracktally.sources.tables import from_records
 
@@ -53,9 +52,9 @@ DECOYS = (
     *("^~ #.#", "version #", "v#.##.#", "#.#.#", "^^ ^^-^^ #.#", "$#,###.##", "-##.######"),
     *("+##", "+#.#", "(####)", "(###)", "###-###", "## ## ##", "^^^^ ###-#-##-######-#", "@~"),
     *("https://~.~.com/~/####", "www.~.org", "~.~", "~_##.~", "^~ ^~", "^~. ^~ ^~", "^^-#####"),
-    *("~ @ ~", "%" * 32, '~ = "' + "%" * 40 + '"', "~=" + "%" * 18, "^^^^^#^^#^^^^#^^^^#^", "^" * 20),
+    *("~ @ ~", "%" * 32, '~ = "' + "%" * 40 + '"', "~=" + "%" * 18, "^^^^^#^^#^^^^#^^^^#^"),
     *("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "call ~", "card ~", "phone ^~", "email ~", "Dr ~"),
-    *("^. ^~", "^~ ^. ^~", "^~. ^~. ^. ^~"),
+    *("^. ^~", "^~ ^. ^~", "^~. ^~. ^. ^~", "^" * 20),
 )
 
 _ALPHABETS = {"#": string.digits, "%": "0123456789abcdef", "^": string.ascii_uppercase}
@@ -74,7 +73,9 @@ def planted_examples(
     rng = random.Random(seed)
     middle = F.substring(text_of(text), (F.length(text_of(text)) / 2).cast("int"), _SNIPPET_CHARS)
     sample = stable_sample(docs.select(middle.alias("snippet")), n_examples, seed).collect()
-    snippets = ([word for word in row[0].split() if not re.search("[0-9@]", word)] for row in sample)
+    snippets = (
+        [word for word in row[0].split() if not re.search("[0-9@]", word)] for row in sample
+    )
     surroundings = [words for words in snippets if words]
     surroundings += [fill("^~ ~ ~, ~ ~. ^~ ~ ~", rng).split() for _ in range(50)]
 

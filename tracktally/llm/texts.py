@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tracktally.llm.frames import column
-
 # Working arrays are many times the size of their text, so a batch is taken this much at a time.
 CHUNK_BYTES = 1 << 20
 
@@ -25,11 +23,6 @@ _SHAPES = bytes.maketrans(
 )
 
 
-def text_of(name: str) -> Column:
-    """A text column as all operators see it: null is empty, and broken UTF-8 becomes U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
-
-
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices of about `CHUNK_BYTES`. A text is never cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)

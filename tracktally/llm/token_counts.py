@@ -17,8 +17,7 @@ import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracktally.llm.frames import column
-from tracktally.llm.texts import text_of
+from tracktally.llm.frames import column, text_of
 from tracktally.settings import max_broadcast_rows
 from tracktally.storage.folders import Folder
 from tracktally.storage.scratch import materialize
@@ -31,7 +30,7 @@ _CACHE_ENTRY = "digest binary, n_tokens long"
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """A tokenizer's definition. It is sent to the tasks, so only the submitting machine needs it."""
+    """A tokenizer's definition. It travels with the job, so executors need no copy."""
 
     library: str
     content: bytes

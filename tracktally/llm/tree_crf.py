@@ -31,7 +31,7 @@ class TreeCrf:
         n_steps: int = 80,
         l2: float = 0.3,
     ) -> "TreeCrf":
-        """Maximise the likelihood of `states`; node `i` has the features `described[symbols[i]]`."""
+        """Maximise the likelihood of `states`; `described[symbols[i]]` describes node `i`."""
         features = number_features(described)
         owners, owned = feature_pairs(described, features)
         levels = tree_levels(parents)

@@ -50,7 +50,7 @@ class Record(NamedTuple):
 
 
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The WARC files below each replica's folder: `replica`, `archive` (its path there), `content`."""
+    """The WARC files below each `replica`'s folder: `archive`, its path there, and `content`."""
 
     def read(replica: str, folder: str) -> DataFrame:
         reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
