@@ -1,8 +1,9 @@
 """Find benchmark questions and answers in a corpus with one Aho-Corasick automaton.
 
 Texts are normalised to their words: runs of ASCII letters, digits and non-ASCII characters, with
-A-Z lower-cased. The automaton holds every window of consecutive words of every benchmark item.
-Each document is scanned once, without a shuffle, and its hits are mapped back to the original.
+A-Z lower-cased. The automaton's symbols are these words, and it holds every window of consecutive
+words of every benchmark item. Each document is scanned once, without a shuffle, and its hits are
+mapped back to the original.
 """
 
 import math
@@ -10,10 +11,12 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +25,10 @@ from tracktally.llm.texts import map_texts
 from tracktally.storage.scratch import materialize
 
 WINDOW_WORDS = 10
-# Benchmark text per automaton. A Python worker needs about 500 times as much memory for it.
-AUTOMATON_BYTES = 1 << 20
+# Benchmark text per automaton. A Python worker needs about 100 times as much memory for it.
+AUTOMATON_BYTES = 1 << 22
 
+_UNKNOWN_WORD = 0
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _NORMAL_FORM = bytes.maketrans(
@@ -113,40 +117,39 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_NORMAL_FORM).split()
 
 
-def _spaced(words: Sequence[bytes]) -> str:
-    # The outer spaces make a pattern match whole words only. One character stands for one byte.
-    return (b" " + b" ".join(words) + b" ").decode("latin-1")
-
-
-def _automaton(items: Iterable[tuple[str | None, str]], window: int) -> ahocorasick.Automaton:
-    owners = defaultdict(set)
+def _automaton(
+    items: Iterable[tuple[str | None, str]], window: int
+) -> tuple[dict[bytes, int], ahocorasick.Automaton]:
+    """The symbol of each benchmark word, and the automaton of windows with their items."""
+    symbols, owners = {}, defaultdict(set)
     for item_id, text in items:
-        words = _words(text.encode())
+        words = tuple(symbols.setdefault(word, len(symbols) + 1) for word in _words(text.encode()))
         length = min(window, len(words))
         for first in range(len(words) - length + 1 if words else 0):
-            owners[_spaced(words[first : first + length]), length].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for (pattern, length), item_ids in owners.items():
-        automaton.add_word(pattern, (length, frozenset(item_ids - {None})))
+            owners[words[first : first + length]].add(item_id)
+
+    automaton, shared = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE), {}
+    for pattern, item_ids in owners.items():
+        match = len(pattern), frozenset(item_ids - {None})
+        automaton.add_word(pattern, shared.setdefault(match, match))
     automaton.make_automaton()
-    return automaton
+    return symbols, automaton
 
 
-def _hits(automaton) -> Column:
+def _hits(automaton: Broadcast) -> Column:
     def scan(texts: pa.Array) -> list[tuple]:
-        return [_search(automaton.value, text) for text in texts.cast(pa.binary()).to_pylist()]
+        return [_search(*automaton.value, text) for text in texts.cast(pa.binary()).to_pylist()]
 
     return map_texts(scan, text_of("text"), _HITS)
 
 
-def _search(automaton: ahocorasick.Automaton, text: bytes) -> tuple:
-    words = _words(text)
-    matches = list(automaton.iter(_spaced(words))) if len(automaton) else []
+def _search(symbols: dict[bytes, int], automaton: ahocorasick.Automaton, text: bytes) -> tuple:
+    words = tuple(map(symbols.get, _words(text), repeat(_UNKNOWN_WORD)))
+    matches = list(automaton.iter(words)) if symbols else []
     if not matches:
         return len(words), [], []
 
-    space_after_word = np.cumsum([len(word) + 1 for word in words])
-    ends = np.searchsorted(space_after_word, [position for position, _ in matches]) + 1
+    ends = np.array([last + 1 for last, _ in matches])
     firsts = ends - [length for _, (length, _) in matches]
     slots = len(words) + 1
     depth = np.cumsum(np.bincount(firsts, minlength=slots) - np.bincount(ends, minlength=slots))
