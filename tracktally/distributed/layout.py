@@ -24,6 +24,7 @@ from tracktally.storage.scratch import materialize
 
 Aggregates = Mapping[str, Column]
 Step = Callable[[DataFrame], DataFrame]
+Job = Callable[[DataFrame, "Layout"], DataFrame]
 
 
 class Layout(ABC):
@@ -50,7 +51,7 @@ class Layout(ABC):
 
     @abstractmethod
     def with_track_aggregates(
-        self, rows: DataFrame, aggregates: Aggregates, then: Step
+        self, rows: DataFrame, aggregates: Aggregates, then: Job
     ) -> DataFrame:
         """Add aggregates over its track to every row, and what `then` derives from them.
 
@@ -80,7 +81,7 @@ class WholeRecordings(Layout):
         return _over(rows, RECORDING, aggregates)
 
     def with_track_aggregates(self, rows, aggregates, then):
-        return then(_over(rows, TRACK, aggregates))
+        return then(_over(rows, TRACK, aggregates), self)
 
     def quartiles(self, rows, columns):
         return quantiles.quantiles_in_task(rows, RECORDING, columns)
@@ -104,11 +105,16 @@ class SplitRecordings(Layout):
         return materialize(ordering.with_previous(rows, by, order, columns, ties))
 
     def with_recording_aggregates(self, rows, aggregates):
-        return self._attach(rows, aggregate(rows, RECORDING, aggregates))
+        return self._attach(rows, materialize(aggregate(rows, RECORDING, aggregates)))
 
     def with_track_aggregates(self, rows, aggregates, then):
         tracks = materialize(aggregate(rows, TRACK, aggregates))
-        return lookup(rows, then(tracks), TRACK, at_most=tracks.count())
+        n_tracks = tracks.count()
+        if n_tracks <= max_group_rows(rows.sparkSession):
+            derived = then(tracks.repartition(*RECORDING), WholeRecordings())
+        else:
+            derived = then(tracks, self)
+        return lookup(rows, derived, TRACK, at_most=n_tracks)
 
     def quartiles(self, rows, columns):
         return self._quartiles(materialize(rows.select(*RECORDING, *columns)), columns)
@@ -122,12 +128,10 @@ class SplitRecordings(Layout):
         return quantiles.exact_quantiles(rows, RECORDING, columns, max_groups=self._n_recordings)
 
     def _attach(self, rows: DataFrame, per_recording: DataFrame) -> DataFrame:
-        return lookup(rows, materialize(per_recording), RECORDING, at_most=self._n_recordings)
+        return lookup(rows, per_recording, RECORDING, at_most=self._n_recordings)
 
 
-def by_recording(
-    rows: DataFrame, job: Callable[[DataFrame, Layout], DataFrame], position: str = "row_seq"
-) -> DataFrame:
+def by_recording(rows: DataFrame, job: Job, position: str = "row_seq") -> DataFrame:
     """Run `job` on the short and on the long recordings, each in its layout, and combine them.
 
     `rows` is read more than once, so pass a scan. `position` is a whole number that is unique

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tracktally.settings import SEED, max_group_rows
 from tracktally.storage.scratch import materialize
 
-# Fixed, because the numbering of `with_shuffled_index` must not depend on the cluster.
-_INDEX_BUCKETS = 16384
+# Constants and not settings, because `with_shuffled_index` must number alike on every cluster.
+_LEAST_INDEX_BUCKETS = 16384
+_ROWS_PER_INDEX_BUCKET = 500_000
 
 
 def with_previous_in_task(
@@ -88,14 +89,15 @@ def with_running_totals(
 
 
 def with_shuffled_index(
-    rows: DataFrame, key: Sequence[str], by: Sequence[str] = (), seed: int = SEED
+    rows: DataFrame, key: Sequence[str], by: Sequence[str] = (), seed: int = SEED, n_rows: int = 0
 ) -> DataFrame:
     """Add `index`, numbering each group's rows from 0 in a pseudo-random order of their `key`.
 
     The numbers depend only on the keys and the seed, not on how the rows are ordered or split.
-    `rows` is read twice.
+    `rows` is read twice. Pass `n_rows` if they can be billions, to keep the pieces small.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(_INDEX_BUCKETS))
+    n_buckets = max(_LEAST_INDEX_BUCKETS, n_rows // _ROWS_PER_INDEX_BUCKET)
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(n_buckets))
     pieces = rows.withColumns({"piece": bucket, "one": F.lit(1)})
     counted = _sum_across_pieces(pieces, by, key, ["one"])
     return counted.select(*rows.columns, (F.col("one_so_far") - 1).alias("index"))

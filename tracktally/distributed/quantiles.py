@@ -5,6 +5,7 @@ and `<column>_quantiles`, an array that is null without values. An exact quantil
 values lies at position p * (n - 1) and is interpolated linearly.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,7 @@ def exact_quantiles(
     columns: Sequence[str],
     shares: Sequence[float] = QUARTILES,
     max_groups: int | None = None,
+    sketches_per_task: int = 256,
 ) -> DataFrame:
     """Exact quantiles of groups of any size, in two scans of `rows` and without shuffling them.
 
@@ -54,10 +56,7 @@ def exact_quantiles(
     distinct value inside the brackets, and each stretch between them as a whole. A running
     total over these counts, about 1% of the values, then finds the wanted ranks.
     """
-    edges = [min(1.0, max(0.0, p + side)) for p in sorted(shares) for side in (-_BRACKET, _BRACKET)]
-    # One sketch per core and group: what a task must merge then does not grow with the rows.
-    per_core = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    brackets = materialize(estimated_quantiles(per_core, by, columns, edges))
+    brackets = materialize(_brackets(rows, by, columns, shares, sketches_per_task))
     entries = ", ".join(
         f"{number}, {name}, {name}_count, {name}_quantiles" for number, name in enumerate(columns)
     )
@@ -85,6 +84,38 @@ def exact_quantiles(
     )
 
 
+def _brackets(
+    rows: DataFrame,
+    by: Sequence[str],
+    columns: Sequence[str],
+    shares: Sequence[float],
+    sketches_per_task: int,
+) -> DataFrame:
+    """The lower and upper edge for each share, merged in two stages.
+
+    The scan's partitions are dealt in turn to slices, so that no task merges too many sketches.
+    A quantile of the whole lies between the lowest and the highest of the slices' quantiles.
+    """
+    edges = [min(1.0, max(0.0, p + side)) for p in sorted(shares) for side in (-_BRACKET, _BRACKET)]
+    n_slices = math.ceil(rows.rdd.getNumPartitions() / sketches_per_task)
+    if n_slices <= 1:
+        return estimated_quantiles(rows, by, columns, edges)
+
+    def widest(name: str) -> Column:
+        sides = zip(range(len(edges)), [F.min, F.max] * len(shares))
+        return F.array(*(outermost(F.col(name)[at]) for at, outermost in sides)).alias(name)
+
+    sliced = rows.withColumn("slice", F.spark_partition_id() % n_slices)
+    return (
+        estimated_quantiles(sliced, [*by, "slice"], columns, edges)
+        .groupBy(*by)
+        .agg(
+            *(F.sum(f"{name}_count").alias(f"{name}_count") for name in columns),
+            *(widest(f"{name}_quantiles") for name in columns),
+        )
+    )
+
+
 def _per_group(
     rows: DataFrame, by: Sequence[str], columns: Sequence[str], quantiles: Callable[[str], Column]
 ) -> DataFrame:

@@ -81,9 +81,9 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
 
 
 def _measure(detections: DataFrame, layout: Layout) -> DataFrame:
-    def compare_counted(stats: DataFrame) -> DataFrame:
-        with_gaps = tracks.with_appearance_gap(stats.filter("has_counted_row"), layout)
-        return tracks.speed_adjusted_span(with_gaps, layout)
+    def compare_counted(stats: DataFrame, of_tracks: Layout) -> DataFrame:
+        with_gaps = tracks.with_appearance_gap(stats.filter("has_counted_row"), of_tracks)
+        return tracks.speed_adjusted_span(with_gaps, of_tracks)
 
     labelled = detections.withColumn("ground_truth", normalize_label())
     steps = tracks.normalize_direction(tracks.with_velocity(keep_finite(labelled), layout), layout)

@@ -6,7 +6,7 @@ The steps take a `Layout`; run them with `by_recording`, which picks one for eac
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracktally.distributed.layout import Aggregates, Layout, Step, aggregate
+from tracktally.distributed.layout import Aggregates, Job, Layout, aggregate
 from tracktally.functions.labels import is_counted
 from tracktally.functions.motion import velocity_between
 from tracktally.functions.numbers import finite
@@ -57,11 +57,11 @@ def track_stats(steps: DataFrame) -> DataFrame:
 
 
 def with_track_stats(
-    steps: DataFrame, layout: Layout, then: Step = lambda tracks: tracks
+    steps: DataFrame, layout: Layout, then: Job = lambda tracks, _: tracks
 ) -> DataFrame:
     """Add the columns of `track_stats` to every row, and what `then` derives from them."""
     return layout.with_track_aggregates(
-        steps, _statistics(), lambda tracks: then(area_jitter(_with_span(tracks)))
+        steps, _statistics(), lambda tracks, inner: then(area_jitter(_with_span(tracks)), inner)
     )
 
 
