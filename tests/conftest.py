@@ -7,6 +7,9 @@ from tests import orchard
 from tests.support import session_settings, write_tables
 from tracktally.settings import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING, RECORDING_ROWS_SETTING
 
+# The tests run thousands of tiny jobs, whose code is not worth the JVM's optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,6 +17,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("tracktally-tests")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import orchard
-from tests.support import keyed
+from tests.support import keyed, session_settings
 from tracktally.schemas import BIGINT, STRING, schema_of
 from tracktally.sources.tables import from_records
 from tracktally.storage.registry import ModelRegistry, NoModelError
@@ -54,6 +54,27 @@ def test_merges_with_too_many_keys_to_broadcast(spark, tmp_path, rows, tiny_limi
     assert words(table.read()) == "a2 b2 c2 e1 f1 x2 y2"
 
 
+def test_outside_readers_get_one_folder_with_the_current_rows(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), SCHEMA, ["file"])
+    table.replace(rows("a1 b1"))
+    table.merge(rows("a2"))
+    path = open_table(spark, str(tmp_path)).current_path()
+    assert words(spark.read.parquet(path)) == "a2 b1" and table.current_path() == path
+
+
+@pytest.mark.parametrize("n_keys", [20, 3000])
+def test_matching_a_few_keys_reads_a_small_part_of_a_large_table(spark, tmp_path, n_keys):
+    many = spark.range(200_000).selectExpr("format_string('f%06d', id) AS file", "id AS value")
+    table = Table(spark, str(tmp_path), SCHEMA, ["file"], clustered=True)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        table.replace(many.repartition(8))
+        table.compact(max_writes=0)
+        found = table.read_matching(many.filter(F.col("value") < n_keys).select("file"))
+        assert len(found.collect()) == n_keys
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 200_000 / 6
+
+
 def test_a_named_batch_is_written_once(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), SCHEMA, ["file"])
     table.merge(rows("a1 b1"), batch="2024-06-01T02:00/a b")

@@ -10,6 +10,8 @@ writer at a time.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -25,6 +27,7 @@ from tracktally.storage.folders import Folder
 from tracktally.storage.scratch import materialize
 
 _REPLACE, _MERGE = "replace", "merge"
+_MAX_KEY_RANGES = 64
 
 
 class _Commit(NamedTuple):
@@ -37,7 +40,8 @@ class Table:
     """Rows that are replaced as a whole, or in groups that share a `key`.
 
     `initial` is what the table holds before its first write; it is read in place, not copied.
-    A write that names a `batch` happens once, however often it is retried.
+    A write that names a `batch` happens once, however often it is retried. A `clustered` table is
+    written in the order of its key, so that `read_matching` skips most of it.
     """
 
     def __init__(
@@ -47,8 +51,10 @@ class Table:
         schema: StructType,
         key: Sequence[str] = (),
         initial: DataFrame | None = None,
+        clustered: bool = False,
     ):
         self._spark = spark
+        self._clustered = clustered and bool(key)
         self._folder = Folder(spark, path)
         self._commit_folder = self._folder / "commits"
         self._schema = schema
@@ -63,12 +69,12 @@ class Table:
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that match `keys`: distinct values of some of the key's columns.
 
-        A few values of the first column become a filter, with which the scan skips the files of
-        most other batches.
+        The values of the first column become a list or a set of ranges, with which the scan skips
+        the files and pages that hold none of them.
         """
-        first = keys.columns[0]
-        values = [row[0] for row in keys.select(first).distinct().take(MAX_LISTED_VALUES + 1)]
-        near = F.col(first).isin(values) if len(values) <= MAX_LISTED_VALUES else F.lit(True)
+        if self._initial is None and not self.is_written():
+            return self.read().limit(0)
+        near = _covering(keys.select(keys.columns[0]).distinct())
         return lookup(self._read_where(near), keys, keys.columns, "semi")
 
     def replace(self, rows: DataFrame, batch: str = "") -> None:
@@ -91,7 +97,17 @@ class Table:
     def compact(self, max_writes: int = 100) -> None:
         """Rewrite the table in one piece if a read would combine more than `max_writes`."""
         if len(self._live_commits()) > max_writes:
+            rows = self.read()
+            if self._clustered:
+                # The hash lets the rows of a very common key fall into several ranges.
+                rows = rows.repartitionByRange(self._key[0], F.xxhash64(*rows.columns))
+            self.replace(rows)
+
+    def current_path(self) -> str:
+        """A plain Parquet folder of exactly the current rows, for readers outside this library."""
+        if [commit.kind for commit in self._live_commits()] != [_REPLACE]:
             self.replace(self.read())
+        return self._path("rows", self.version())
 
     def version(self) -> int:
         """The number of the latest complete write, 0 before the first."""
@@ -143,7 +159,9 @@ class Table:
 
     def _write_rows(self, rows: DataFrame) -> int:
         number = max(self._numbers("rows"), default=0) + 1
-        conform(rows, self._schema, self._folder.path).write.parquet(self._path("rows", number))
+        rows = conform(rows, self._schema, self._folder.path)
+        rows = rows.sortWithinPartitions(self._key[0]) if self._clustered else rows
+        rows.write.parquet(self._path("rows", number))
         return number
 
     def _commit(self, number: int, kind: str, batch: str) -> None:
@@ -197,6 +215,16 @@ def open_table(spark: SparkSession, path: str, initial: DataFrame | None = None)
     return Table(spark, path, schema, key, initial)
 
 
+def _covering(values: DataFrame) -> Column:
+    """A filter that Parquet statistics can answer, and that passes at least the given values."""
+    name = values.columns[0]
+    if len(listed := values.take(MAX_LISTED_VALUES + 1)) <= MAX_LISTED_VALUES:
+        return F.col(name).isin([row[0] for row in listed])
+    ranges = values.repartitionByRange(_MAX_KEY_RANGES, name).groupBy(F.spark_partition_id())
+    bounds = ranges.agg(F.min(name), F.max(name)).collect()
+    return reduce(or_, (F.col(name).between(low, high) for _, low, high in bounds))
+
+
 def _read_commits(folder: Folder) -> list[_Commit]:
     parts = (name.split("-", 2) for name in folder.names() if name[0].isdigit())
     return sorted(_Commit(int(number), kind, unquote(batch)) for number, kind, batch in parts)
