@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tests.support import session_settings
 from tracktally.distributed.joins import lookup
 from tracktally.distributed.layout import by_recording
+from tracktally.distributed.quantiles import exact_quantiles
 from tracktally.operators.features import prepare_features
 from tracktally.operators.tracks import with_velocity
 from tracktally.queries import files, runs, scoring, tracks
 from tracktally.schemas import MEASUREMENTS
 from tracktally.settings import GROUP_ROWS_SETTING
+from tracktally.sources.csv_files import _upload_lines
 from tracktally.sources.tables import read_table
 
 # HotSpot interprets, and never compiles, methods with more bytecode than this.
@@ -67,6 +69,24 @@ def test_the_training_corpus_is_filtered_in_place(spark, odd_dir):
     assert "hashpartitioning" not in plan_of(files.build_training_corpus(spark, odd_dir))
 
 
+def test_only_the_text_of_long_uploads_is_shuffled(spark, odd_dir):
+    uploads = read_table(spark, odd_dir, "csv_uploads")
+    long = uploads.withColumn("content", F.repeat("content", 30)).filter("upload_id < 6")
+    lines = _upload_lines(long, spread_all=False)
+    shuffled, in_place = plan_of(lines).split("Exchange")[1].split("FileScan")[:2]
+    assert "octet_length" in shuffled and ">= 1048576" in shuffled and "< 1048576" in in_place
+    assert lines.exceptAll(_upload_lines(long, spread_all=True)).isEmpty()
+    assert lines.select("upload_id").distinct().count() == 6
+
+
+def test_quantiles_keep_the_scans_partitions_and_stay_exact_when_merged_in_stages(spark):
+    rows = spark.range(0, 40_001, numPartitions=24).selectExpr(
+        "0 AS key", "double(id * id) AS value"
+    )
+    found = exact_quantiles(rows, ["key"], ["value"], sketches_per_task=5).first()
+    assert (found.value_count, found.value_quantiles) == (40_001, [1e8, 4e8, 9e8])
+
+
 def test_worst_recordings_are_cut_before_the_shuffle(spark, odd_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(runs.worst_recordings(spark, odd_dir)))
 

@@ -1,56 +1,109 @@
-"""Writing detections back as CSV, in the tracker's own format."""
+"""Writing detections back as a folder of CSV files in the tracker's own format."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from tracktally.schemas import ROW, TRACKER_LINE
+from tracktally.distributed.joins import lookup
+from tracktally.functions.files import is_tracker_file
+from tracktally.schemas import BIGINT, DETECTIONS, DOUBLE, STRING, TRACKER_LINE, schema_of
+from tracktally.settings import max_recording_rows
+from tracktally.sources.csv_files import list_folder, load_folder
+from tracktally.sources.task_files import write_lines
 from tracktally.storage.folders import Folder
+from tracktally.storage.scratch import materialize
+from tracktally.storage.table import Table
 
-# File systems allow 255 bytes per name; longer encoded names are cut and end in a hash.
-_MAX_FOLDER_NAME = 200
+MANIFEST = schema_of(file_name=STRING, source_file=STRING, n_rows=BIGINT, n_rows_before=BIGINT)
 
-_CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
+_MAX_NAME_BYTES = 255
+# At four bytes a character, this leaves room for a hash and a part number.
+_STEM_CHARS = 45
 
 
-def export_recordings(detections: DataFrame, path: str) -> str:
-    """Write a new export under `path`, which supersedes earlier ones, and return its folder.
+def export_recordings(detections: DataFrame, path: str) -> None:
+    """Write each recording to the folder `path` under its own name, in file order.
 
-    Each recording gets a folder `recording=<URL-encoded file name>`. A long one is written by
-    several tasks; its part files, each with the header, follow file order when sorted by name.
+    A name that no file can have is shortened and gets a hash. A recording too long for one task is
+    written in numbered parts, each with the header. `read_manifest` maps both back.
+
+    A later export replaces this one file by file. Nothing is deleted: a file that it no longer has
+    keeps only its header. A folder with CSV files that no export wrote is refused.
     """
-    number = max(_export_numbers(Folder(detections.sparkSession, path)), default=0) + 1
-    target = f"{path}/export={number}"
-    encoded = "url_encode(source_file)"
-    shortened = f"concat(left({encoded}, {_MAX_FOLDER_NAME // 4}), '-', md5(source_file))"
-    escaped_length = f"length(replace(replace({encoded}, '%', '%25'), '*', '%2A'))"
-    folder = F.expr(f"if({escaped_length} <= {_MAX_FOLDER_NAME}, {encoded}, {shortened})")
-    (
-        detections.repartitionByRange(*ROW)
-        .withColumn("recording", folder)
-        .sortWithinPartitions("recording", "row_seq")
-        .select("recording", *TRACKER_LINE.names)
-        .write.partitionBy("recording")
-        .options(**_CSV_OPTIONS)
-        .csv(target)
+    spark = detections.sparkSession
+    folder, manifest = Folder(spark, path), _manifest(spark, path)
+    if folder.exists() and not manifest.is_written() and not list_folder(spark, path).isEmpty():
+        raise FileExistsError(f"{path} holds CSV files that an export could overwrite")
+
+    limit = max_recording_rows(spark)
+    rows = detections.withColumn(
+        "stretch", F.expr(f"(row_seq - pmod(row_seq, {limit})) div {limit}")
+    )
+    plan = materialize(_plan(rows, limit))
+    files = plan.groupBy("file_name", "source_file").agg(
+        F.sum("n_rows").alias("n_rows"), F.min("n_rows_before").alias("n_rows_before")
+    )
+    stale = manifest.read().join(plan, "file_name", "anti").withColumn("n_rows", F.lit(0))
+    # Listed before they are written, so that a rerun knows every file that a stopped run left.
+    manifest.replace(files.unionByName(stale))
+
+    line = F.concat_ws(",", *map(_as_text, TRACKER_LINE)).alias("line")
+    named = lookup(
+        rows, plan.select("source_file", "stretch", "file_name"), ["source_file", "stretch"]
     )
-    return target
+    lines = named.select("file_name", F.col("row_seq").alias("line_no"), line)
+    lines = lines.unionByName(stale.select("file_name"), allowMissingColumns=True)
+    write_lines(lines, folder.uri(), ",".join(TRACKER_LINE.names))
+
 
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Each exported file with its recording, its rows, and the rows in earlier parts."""
+    return _manifest(spark, path).read().filter("n_rows > 0")
 
-def current_export(spark: SparkSession, path: str) -> str:
-    """The folder of the newest export that was written completely."""
-    root = Folder(spark, path)
-    for number in sorted(_export_numbers(root), reverse=True):
-        if (root / f"export={number}/_SUCCESS").exists():
-            return f"{root.path}/export={number}"
-    raise FileNotFoundError(f"No complete export at {path}")
+
+def load_export(spark: SparkSession, path: str) -> DataFrame:
+    """The exported detections under their full names, with the parts of long recordings joined."""
+    files = read_manifest(spark, path).withColumnsRenamed({"source_file": "recording"})
+    rows = load_folder(spark, path).detections.withColumnRenamed("source_file", "file_name")
+    restored = {"source_file": F.col("recording"), "row_seq": F.expr("n_rows_before + row_seq")}
+    return lookup(rows, files, ["file_name"], "inner").withColumns(restored).select(
+        *DETECTIONS.names
+    )
 
 
-def _export_numbers(root: Folder) -> list[int]:
-    names = [name for name in root.names() if name.startswith("export=")]
-    return [int(name.removeprefix("export=")) for name in names]
+def _manifest(spark: SparkSession, path: str) -> Table:
+    return Table(spark, f"{path}/_manifest", MANIFEST)
+
+
+def _plan(rows: DataFrame, limit: int) -> DataFrame:
+    """The file for every stretch of at most `limit` rows of a recording."""
+    recording = Window.partitionBy("source_file")
+    in_order = recording.orderBy("stretch")
+    is_whole = F.sum("n_rows").over(recording) <= limit
+    can_keep_name = (
+        is_tracker_file("source_file")
+        & (F.octet_length("source_file") <= _MAX_NAME_BYTES)
+        & ~F.col("source_file").contains("\0")
+    )
+    stem = F.regexp_replace(F.substring("source_file", 1, _STEM_CHARS), r"[/\x00]", "_")
+    part = F.when(~is_whole, F.format_string("part-%08d", F.row_number().over(in_order)))
+    new_name = F.concat_ws(".", stem, F.md5("source_file"), part, F.lit("csv"))
+    return (
+        rows.groupBy("source_file", "stretch")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("n_rows_before", F.sum("n_rows").over(in_order) - F.col("n_rows"))
+        .withColumn(
+            "file_name", F.when(is_whole & can_keep_name, rows.source_file).otherwise(new_name)
+        )
+    )
+
+
+def _as_text(field: StructField) -> Column:
+    text = F.coalesce(F.col(field.name).cast(STRING), F.lit(""))
+    if field.dataType == DOUBLE:
+        # The format has no word for infinity, but this number overflows to it.
+        return F.replace(text, F.lit("Infinity"), F.lit("1e999"))
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return (
+        F.when(text.rlike('[",\r\n]'), quoted).otherwise(text) if field.dataType == STRING else text
+    )

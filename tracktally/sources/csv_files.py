@@ -5,6 +5,7 @@ bad line rejects the whole file, since a recording with holes would give wrong v
 counts. Lines are numbered and parsed across tasks, so a file may be of any size.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,6 +17,7 @@ from tracktally.functions.files import is_tracker_file, recording_name
 from tracktally.schemas import BIGINT, STRING, TIMESTAMP, TRACKER_LINE, schema_of
 from tracktally.sources.csv_lines import parse_lines
 from tracktally.sources.tables import from_records
+from tracktally.sources.task_files import read_lines
 from tracktally.storage.folders import Folder
 from tracktally.storage.scratch import materialize
 
@@ -24,7 +26,11 @@ VERDICT = schema_of(
 )
 
 _LINES_PER_CHUNK = 1024
+_LONG_UPLOAD_BYTES = 1 << 20
 _FOLDER_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "lineSep": "\n"}
+# Names that Spark's readers skip or fail on, as a glob and as a regular expression.
+_AWKWARD_GLOB, _AWKWARD_NAME = "{_*,.*,*:*}", "^[_.]|:"
+_ENTRY = schema_of(file_name=STRING, millis=BIGINT, size_bytes=BIGINT)
 
 
 @dataclass(frozen=True)
@@ -40,6 +46,18 @@ class CsvLoad:
         return self.files.filter("first_bad_line IS NOT NULL")
 
 
+@dataclass(frozen=True)
+class FolderView:
+    """The CSV files that a folder holds now, and a way to load some of them.
+
+    `files` has each one's `modified_at`, `size_bytes` and, if known without loading, `checksum`.
+    The files of a load always have their checksum.
+    """
+
+    files: DataFrame
+    load: Callable[[DataFrame], CsvLoad]
+
+
 def newest_uploads(uploads: DataFrame) -> DataFrame:
     """The id and time of the newest upload of each tracker file."""
     return (
@@ -53,63 +71,98 @@ def newest_uploads(uploads: DataFrame) -> DataFrame:
 def load_uploads(uploads: DataFrame, chosen: DataFrame | None = None) -> CsvLoad:
     """Load the newest upload of each file, or just the `chosen` rows of `newest_uploads`."""
     chosen = newest_uploads(uploads) if chosen is None else chosen
-    lines = materialize(parse_lines(_upload_lines(uploads.join(chosen, "upload_id", "semi"))))
+    spark, tracker_files = chosen.sparkSession, uploads.filter(is_tracker_file())
+    # Few uploads are passed over, so their ids can be sent to where the texts lie.
+    passed_over = materialize(tracker_files.select("upload_id").join(chosen, "upload_id", "anti"))
+    wanted = lookup(tracker_files, passed_over, ["upload_id"], "anti")
+    lines = materialize(parse_lines(_upload_lines(wanted, _is_in_few_pieces(uploads))), spark)
     return _load(chosen, lines, "upload_id")
 
 
 def validate_uploads(uploads: DataFrame) -> DataFrame:
-    """The verdict on every upload, including those that are ignored or superseded."""
-    newest = newest_uploads(uploads).selectExpr("upload_id", "true AS is_newest")
-    status = (
-        F.when(~is_tracker_file(), "ignored")
-        .when(F.col("is_newest").isNull(), "superseded")
-        .otherwise(F.col("status"))
+    """The verdict on every upload. Those that are ignored or superseded are only counted."""
+    ids = uploads.select("upload_id")
+    passed_over = materialize(ids.join(newest_uploads(uploads), "upload_id", "anti"))
+    n_passed_over = passed_over.count()
+    newest, others = (
+        lookup(uploads, passed_over, ["upload_id"], how, n_passed_over) for how in ("anti", "semi")
     )
-    return (
-        _verdicts(uploads.drop("content"), parse_lines(_upload_lines(uploads)), "upload_id")
-        .join(newest, "upload_id", "left")
-        .withColumn("status", status)
-        .withColumn("first_bad_line", F.expr("if(is_newest, first_bad_line, null)"))
-        .select("upload_id", "file_name", "status", "n_lines", "first_bad_line")
+    lines = parse_lines(_upload_lines(newest, _is_in_few_pieces(uploads)))
+    counted = others.select(
+        "upload_id",
+        "file_name",
+        F.when(is_tracker_file(), "superseded").otherwise("ignored").alias("status"),
+        F.greatest(F.array_size(_lines_of_content()) - 1, F.lit(0)).alias("n_lines"),
     )
+    judged = _verdicts(newest.select("upload_id", "file_name"), lines, "upload_id")
+    return judged.unionByName(counted, allowMissingColumns=True)
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files at the top of a folder, with `modified_at` and `size_bytes`.
+def view_of_uploads(uploads: DataFrame) -> FolderView:
+    """A folder that holds the newest of the uploads of each file."""
+    content = F.coalesce("content", F.lit(""))
+    facts = F.octet_length(content).cast(BIGINT).alias("size_bytes"), F.xxhash64(content).alias(
+        "checksum"
+    )
+    files = newest_uploads(uploads).join(uploads.select("upload_id", *facts), "upload_id")
+    return FolderView(files, lambda chosen: load_uploads(uploads, chosen))
 
-    As everywhere in Spark, names that start with a dot or an underscore are invisible. Empty
-    files are listed, but without a time.
-    """
+
+def view_of_folder(spark: SparkSession, folder: str) -> FolderView:
+    """The top of a real folder. A load reads no file that is older than all of those wanted."""
+
+    def load(files: DataFrame) -> CsvLoad:
+        since = files.agg(F.min("modified_at")).first()[0] or datetime.max
+        return load_lines(folder_lines(spark, folder, since=since), files.drop("checksum"))
+
+    return FolderView(
+        list_folder(spark, folder).withColumn("checksum", F.lit(None).cast(BIGINT)), load
+    )
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files at the top of a folder, with `size_bytes` and, unless empty, `modified_at`."""
     scan = spark.read.options(**_FOLDER_OPTIONS).format("binaryFile").load(folder)
     # A scan has no row for an empty file, so the names come from the listing that planned it.
-    uris = from_records(spark, ({"uri": uri} for uri in scan.inputFiles()), schema_of(uri=STRING))
-    names = uris.select(_path_within(spark, folder, "uri")).filter(is_tracker_file())
+    names = _planned_files(scan).select(_path_within(spark, folder, "value")).filter(_is_plain())
     filled = scan.select(
         _path_within(spark, folder, "_metadata.file_path"),
         _modified_at().alias("modified_at"),
         F.col("length").alias("size_bytes"),
     )
-    return names.join(filled, "file_name", "left").fillna(0, ["size_bytes"])
+    plain = names.join(filled, "file_name", "left").fillna(0, ["size_bytes"])
+    awkward = _awkward_files(spark, folder)
+    return plain if awkward is None else plain.unionByName(awkward)
 
 
 def folder_lines(
     spark: SparkSession, folder: str, stream: bool = False, since: datetime | None = None
 ) -> DataFrame:
-    """The raw lines of a folder's CSV files, skipping files last changed before `since`."""
+    """The raw lines of a folder's CSV files, skipping files last changed before `since`.
+
+    A stream cannot see names that start with a dot or an underscore or hold a colon, so it refuses
+    a folder that has any. `plans.following` follows such folders too.
+    """
     reader = spark.readStream if stream else spark.read
     text = reader.options(**_FOLDER_OPTIONS).format("text").load(folder)
-    if since is not None:
-        text = text.filter(_modified_at() >= F.lit(since.isoformat()).cast(TIMESTAMP))
-    return text.select(
+    lines = text.select(
         _path_within(spark, folder, "_metadata.file_path"),
         _modified_at().alias("modified_at"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
-    ).filter(is_tracker_file())
+    )
+    is_recent = F.col("modified_at") >= F.lit((since or datetime.min).isoformat()).cast(TIMESTAMP)
+    lines = lines.filter(_is_plain() & is_recent)
+    if (awkward := _awkward_files(spark, folder)) is None:
+        return lines
+    if stream:
+        raise ValueError(f"A stream cannot read {folder}/{awkward.first().file_name}")
+    others = read_lines(awkward.filter(is_recent).drop("size_bytes"), Folder(spark, folder).uri())
+    return lines.unionByName(others.withColumn("block", F.lit(0)))
 
 
 def load_folder(spark: SparkSession, folder: str) -> CsvLoad:
-    """Load all CSV files at the top of a folder."""
+    """Load all CSV files at the top of a folder, whatever their names."""
     return load_lines(folder_lines(spark, folder), list_folder(spark, folder))
 
 
@@ -119,8 +172,8 @@ def load_lines(raw_lines: DataFrame, files: DataFrame | None = None) -> CsvLoad:
     lines = materialize(
         parse_lines(
             raw_lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-            .filter("line <> ''")
-            .withColumn("read_no", F.monotonically_increasing_id())
+            .filter("line IS DISTINCT FROM ''")
+            .withColumns({"read_no": F.monotonically_increasing_id(), "hash": F.xxhash64("line")})
         )
     )
     if files is None:
@@ -137,43 +190,65 @@ def load_lines(raw_lines: DataFrame, files: DataFrame | None = None) -> CsvLoad:
     return _load(files, numbered.withColumn("line_no", F.expr("read_no + shift")), "file_name")
 
 
-def _upload_lines(uploads: DataFrame) -> DataFrame:
-    """The non-empty lines of each upload, numbered from 0 and spread over tasks in chunks."""
+def _lines_of_content() -> Column:
     content = F.col("content")
     unmarked = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
-    text = F.replace(unmarked, F.lit("\r\n"), F.lit("\n"))
+    return F.array_remove(F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+
+
+def _is_in_few_pieces(uploads: DataFrame) -> bool:
+    return uploads.rdd.getNumPartitions() < uploads.sparkSession.sparkContext.defaultParallelism
+
+
+def _upload_lines(uploads: DataFrame, spread_all: bool) -> DataFrame:
+    """The non-empty lines of each upload, numbered from 0.
+
+    Uploads are parsed where they lie. Only long ones are dealt to other tasks in chunks, or all
+    of them if the input would otherwise leave cores idle.
+    """
     size = _LINES_PER_CHUNK
     chunks = f"transform(sequence(1, size(lines) + 1, {size}), at -> slice(lines, at, {size}))"
+
+    def chunks_where(condition: Column) -> DataFrame:
+        split = uploads.filter(condition).withColumn("lines", _lines_of_content())
+        return split.selectExpr(
+            "upload_id", "file_name", f"posexplode({chunks}) AS (chunk_no, chunk)"
+        )
+
+    is_dealt = F.octet_length("content") >= (0 if spread_all else _LONG_UPLOAD_BYTES)
+    rows = chunks_where(is_dealt).repartition("upload_id", "chunk_no")
     return (
-        uploads.withColumn("lines", F.array_remove(F.split(text, "\n"), ""))
-        .filter("content IS NOT NULL")
-        .selectExpr("upload_id", "file_name", f"posexplode({chunks}) AS (chunk_no, chunk)")
-        .repartition("upload_id", "chunk_no")
+        (rows if spread_all else rows.union(chunks_where(~is_dealt)))
         .selectExpr("upload_id", "file_name", "chunk_no", "posexplode(chunk) AS (offset, line)")
         .selectExpr("upload_id", "file_name", f"chunk_no * {size}L + offset AS line_no", "line")
     )
 
 
 def _verdicts(files: DataFrame, lines: DataFrame, key: str) -> DataFrame:
+    checksum = {"checksum": "bit_xor(xxhash64(line_no, hash))"} if "hash" in lines.columns else {}
     found = lines.groupBy(key).agg(
         F.expr("max(line_no) AS n_lines"),
+        F.expr("min(if(fault = 'unreadable', line_no, null)) AS unread"),
         F.expr("min(if(fault = 'wrong_columns', line_no, null)) AS malformed"),
         F.expr("min(if(fault = 'bad_number' AND line_no > 0, line_no, null)) AS mistyped"),
+        *(F.expr(f"{value} AS {name}") for name, value in checksum.items()),
     )
     status = """
-        CASE WHEN n_lines = 0 THEN 'empty'
+        CASE WHEN unread IS NOT NULL THEN 'unreadable'
+             WHEN n_lines = 0 THEN 'empty'
              WHEN malformed IS NOT NULL THEN 'wrong_columns'
              WHEN mistyped IS NOT NULL THEN 'bad_number'
              ELSE 'ok' END
     """
     return (
         files.join(found, key, "left")
-        .fillna(0, ["n_lines"])
+        .fillna(0, ["n_lines", *checksum])
         .selectExpr(
             *files.columns,
             f"{status} AS status",
             "n_lines",
-            "if(n_lines = 0, null, coalesce(malformed, mistyped)) AS first_bad_line",
+            "nvl(unread, if(n_lines = 0, null, coalesce(malformed, mistyped))) AS first_bad_line",
+            *checksum,
         )
     )
 
@@ -199,6 +274,26 @@ def _path_within(spark: SparkSession, folder: str, uri: str) -> Column:
     return F.substr(path, F.lit(start)).alias("file_name")
 
 
-def _modified_at() -> Column:
-    micros = "unix_micros(_metadata.file_modification_time)"
+def _modified_at(micros: str = "unix_micros(_metadata.file_modification_time)") -> Column:
     return F.expr(f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+
+
+def _is_plain() -> Column:
+    return is_tracker_file() & ~F.col("file_name").rlike(_AWKWARD_NAME)
+
+
+def _planned_files(scan: DataFrame) -> DataFrame:
+    """The URIs that Spark listed for a scan, as the column `value`; they stay inside the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark)
+
+
+def _awkward_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    found = Folder(spark, folder).files_like(_AWKWARD_GLOB)
+    entries = [dict(zip(_ENTRY.names, entry)) for entry in found if entry[0].endswith(".csv")]
+    if not entries:
+        return None
+    modified_at = _modified_at("millis * 1000").alias("modified_at")
+    return from_records(spark, entries, _ENTRY).select("file_name", modified_at, "size_bytes")

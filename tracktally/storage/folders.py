@@ -1,5 +1,7 @@
 """Folder operations on whichever file system Spark is configured to reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,16 @@ class Folder:
         """The path from the file system's root, without scheme and host."""
         return self._file_system.makeQualified(self._location).toUri().getPath()
 
+    def uri(self) -> str:
+        return self._file_system.makeQualified(self._location).toUri().toASCIIString()
+
+    def files_like(self, pattern: str) -> Iterator[tuple[str, int, int]]:
+        """The name, time in milliseconds and size of each file that matches a glob pattern."""
+        matcher = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        for entry in self._file_system.listStatus(self._location, matcher):
+            if entry.isFile():
+                yield entry.getPath().getName(), entry.getModificationTime(), entry.getLen()
+
     def names(self) -> list[str]:
         """The names of the entries, none if the folder does not exist. For small folders."""
         return [entry.getPath().getName() for entry in self._entries()]
