@@ -5,11 +5,14 @@ from collections import Counter
 from statistics import fmean
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from tests import brute_force, orchard
 from tests.support import assert_same, keyed, records, run_sql, write_tables
 from tracktally.operators.features import prepare_features
+from tracktally.operators.training import train_forest
 from tracktally.plans import validation
+from tracktally.plans.training import balance
 from tracktally.queries import features_sql, training
 from tracktally.settings import ForestSettings
 from tracktally.sources.tables import read_tables
@@ -68,6 +71,20 @@ def test_train_classifier(spark, data_dir, tmp_path):
     assert_same(open_table(spark, f"{tmp_path}/summary").read(), [summary])
 
 
+def test_the_fit_receives_every_balanced_row_unweighted(spark, monkeypatch):
+    seen, fit = [], RandomForestClassifier.fit
+
+    def note_and_fit(classifier, points):
+        seen.extend(points.groupBy("label", "weight").count().collect())
+        return fit(classifier, points)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", note_and_fit)
+    rows = balance(prepare_features(orchard.detections(spark, HISTORY)))
+    train_forest(rows, TINY)
+    n_true = rows.filter("ground_truth").count()
+    assert sorted(seen) == [(0.0, 1.0, n_true), (1.0, 1.0, n_true)]
+
+
 def test_retraining_registers_one_version_and_leaves_the_alias(spark, data_dir, tmp_path):
     verdicts = records(training.retrain_and_register(spark, data_dir, str(tmp_path)))
     assert_same(training.retrain_and_register(spark, data_dir, str(tmp_path)), verdicts)

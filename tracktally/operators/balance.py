@@ -5,11 +5,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracktally.distributed.joins import lookup
 from tracktally.distributed.ordering import with_shuffled_index
 from tracktally.schemas import OBJECT, ROW
 from tracktally.settings import SEED, max_group_rows
+from tracktally.storage.scratch import materialize
 
 _DRAWS_PER_TASK = 5_000_000
+_COPIES_IN_PLACE = 100
 
 
 class MissingClassError(ValueError):
@@ -45,18 +48,19 @@ def with_copies(rows: DataFrame, label: str = "ground_truth", seed: int = SEED)
 
     There are exactly as many draws, with replacement, as true rows. The false rows are numbered
     and each draw hashes its own number onto one of them, so the result does not depend on how
-    the rows are ordered or split. `rows` is read several times; true rows are not shuffled.
+    the rows are ordered or split. Only the keys of the false rows are numbered and stored, and
+    the true rows are never shuffled. `rows` is read several times, so pass a scan.
     """
     spark = rows.sparkSession
     n_true, n_false = class_sizes(rows, label)
     n_tasks = max(spark.sparkContext.defaultParallelism, n_true // _DRAWS_PER_TASK)
     drawn = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(n_false)).alias("index")
     draws = spark.range(n_true, numPartitions=n_tasks).groupBy(drawn).count()
-    false_rows = (
-        with_shuffled_index(rows.filter(~F.col(label)), ROW, by=[label], seed=seed)
-        .join(draws, "index", "left")
-        .select(*rows.columns, F.coalesce("count", F.lit(0)).alias("copies"))
-    )
+
+    false_rows = rows.filter(~F.col(label))
+    numbered = with_shuffled_index(false_rows.select(*ROW, label), ROW, [label], seed, n_false)
+    copies = materialize(numbered.join(draws, "index").selectExpr(*ROW, "count AS copies"))
+    false_rows = lookup(false_rows, copies, ROW, at_most=min(n_true, n_false)).fillna(0, ["copies"])
     true_rows = rows.filter(F.col(label)).withColumn("copies", F.lit(1).cast("long"))
     return true_rows.unionByName(false_rows)
 
@@ -64,19 +68,20 @@ def with_copies(rows: DataFrame, label: str = "ground_truth", seed: int = SEED)
 def repeat_rows(rows: DataFrame) -> DataFrame:
     """Replace `copies` by that many rows, told apart by `copy_no`.
 
-    A rare false row can be drawn very often, so its copies are made in batches across tasks.
+    Most rows are repeated where they lie. A rare false row can be drawn very often, so its copies
+    are made in batches across tasks.
     """
     batch = max_group_rows(rows.sparkSession)
     copies, first = F.col("copies"), F.col("first_copy")
-    single = rows.filter(copies == 1).withColumn("copy_no", copies)
-    repeated = (
-        rows.filter(copies > 1)
-        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(batch))))
-        .repartition(*ROW, first)
+    few = rows.filter(copies.between(1, min(batch, _COPIES_IN_PLACE)))
+    many = rows.filter(copies > min(batch, _COPIES_IN_PLACE))
+    many = many.withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(batch))))
+    return (
+        few.withColumn("first_copy", F.lit(1))
+        .unionByName(many.repartition(*ROW, first))
         .withColumn("copy_no", F.explode(F.sequence(first, F.least(first + batch - 1, copies))))
-        .drop("first_copy")
+        .drop("first_copy", "copies")
     )
-    return single.unionByName(repeated).drop("copies")
 
 
 def with_class_weight(
