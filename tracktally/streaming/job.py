@@ -15,7 +15,7 @@ class StreamJob(ABC):
     """A stream that updates tables under `path`, and resumes there after a stop.
 
     Spark repeats a batch that did not finish, so `apply` must give the same tables when it runs
-    twice. All jobs here replace rows by key and never add to a stored number.
+    twice: it either replaces rows by key, or names its write after the batch.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -55,7 +55,9 @@ class StreamJob(ABC):
     def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
         """One of the job's stored tables."""
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.path}/{name}", schema, key)
+            self._tables[name] = Table(
+                self.spark, f"{self.path}/{name}", schema, key, clustered=True
+            )
         return self._tables[name]
 
     def snapshot(self, batch: DataFrame) -> DataFrame:

@@ -2,35 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracktally.operators.votes import count_error, count_objects, vote_objects
-from tracktally.schemas import BIGINT, DOUBLE, INT, OBJECT, RUN_MODEL, STRING, schema_of
+from tracktally.operators.votes import TALLIES, count_error, count_objects, pool, tally, vote
+from tracktally.schemas import BIGINT, DOUBLE, INT, RUN_MODEL, STRING, schema_of
 from tracktally.streaming.job import StreamJob
 
 _NAME = schema_of(run_id=BIGINT, model_version=BIGINT, name=STRING)
-_VOTES = schema_of(_NAME, object_id=BIGINT, n_rows=BIGINT, y=DOUBLE, share_pred=DOUBLE, y_pred=INT)
+_TALLY = schema_of(_NAME, object_id=BIGINT, **dict.fromkeys(TALLIES, BIGINT))
+_VOTES = schema_of(_TALLY, y=DOUBLE, share_pred=DOUBLE, y_pred=INT)
 _REPORT = schema_of(_NAME, n_objects=BIGINT, y=DOUBLE, y_pred=DOUBLE, error=DOUBLE)
+# The name leads, because a few runs hold most rows and would select nearly the whole table.
+_BY_NAME = ("name", *RUN_MODEL)
 
 
 class RunErrors(StreamJob):
     """Reads logged predictions; keeps one row per run, model and name.
 
-    The state is three counters per object. Later rows can overturn a verdict, so the names that
-    a batch touches are counted again from their objects.
+    Three counters per object are kept in a stored table, and nothing in executor memory. Later
+    rows can overturn a verdict, so the names that a batch touches are read and counted again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.votes = self.table("votes", _VOTES, [*RUN_MODEL, *OBJECT])
-        self._report = self.table("report", _REPORT, _NAME.names)
-
-    def changes(self, stream: DataFrame) -> DataFrame:
-        return vote_objects(stream, RUN_MODEL)
+        self.votes = self.table("votes", _VOTES, _BY_NAME)
+        self._report = self.table("report", _REPORT, _BY_NAME)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.snapshot(batch)
-        self.votes.merge(changed)
-        votes = self.votes.read_matching(changed.select(*_NAME.names).distinct())
+        if self.votes.has_batch(str(batch_id)):
+            return
+        arrived = self.snapshot(tally(batch, RUN_MODEL))
+        earlier = self.votes.read_matching(arrived.select(*_BY_NAME).distinct())
+        tallies = arrived.unionByName(earlier.select(*_TALLY.names))
+        votes = self.snapshot(vote(pool(tallies, RUN_MODEL)))
         self._report.merge(count_error(count_objects(votes, RUN_MODEL)))
+        # Written last and once, so that a repeated batch is never added to its own counts.
+        self.votes.merge(votes, batch=str(batch_id))
 
     def result(self) -> DataFrame:
         return self._report.read()

@@ -1,18 +1,20 @@
 """Keeps per-track statistics current while detections arrive in pieces and out of order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tracktally.distributed.joins import lookup
 from tracktally.distributed.ordering import with_previous
 from tracktally.functions.labels import is_counted
 from tracktally.functions.motion import velocity_between
 from tracktally.functions.numbers import finite, snapped
-from tracktally.schemas import BIGINT, DOUBLE, STRING, TRACK, schema_of
+from tracktally.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TRACK, schema_of
 from tracktally.storage.scratch import materialize
 from tracktally.streaming.job import StreamJob
 
 _POINT = schema_of(row_seq=BIGINT, centroids_x=DOUBLE, frames=BIGINT)
+_DETECTION = schema_of(_POINT, area=DOUBLE, is_counted=BOOLEAN)
 _COUNTS = schema_of(
     source_file=STRING, object_id=BIGINT, n_rows=BIGINT, n_counted=BIGINT, first_frame=BIGINT
 )
@@ -28,60 +30,80 @@ _SEGMENTS = schema_of(
     last_point=_POINT,
     n_steps=BIGINT,
     velocity_sum=DOUBLE,
+    points=ArrayType(_DETECTION),
 )
+_SEGMENT = (*TRACK, "segment")
 
 
 class TrackStats(StreamJob):
     """Reads detections; keeps one row per track.
 
     A late row changes the velocities on both sides of it, so positions have to be remembered.
-    They are kept per segment of `segment_rows` lines of a file, which bounds every state entry
-    however long the track. A batch summarises the segments it touches, and their tracks are put
-    together again from the summaries. `segment_rows` cannot change once the job has run.
+    They are kept in a stored table, not in executor memory, per segment of `segment_rows` lines
+    of a file. A batch reads and summarises only the segments that it touches, and their tracks are
+    put together again from the summaries. `segment_rows` cannot change once the job has run.
     """
 
     def __init__(self, spark: SparkSession, path: str, segment_rows: int = 4096):
         super().__init__(spark, path)
         self._segment_rows = segment_rows
-        self._segments = self.table("segments", _SEGMENTS, [*TRACK, "segment"])
+        self.segments = self.table("segments", _SEGMENTS, _SEGMENT)
         self._tracks = self.table("tracks", _TRACKS, TRACK)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        step = velocity_between("get(points, i - 1)", "point")
-        return (
-            stream.filter("object_id IS NOT NULL")
-            .withColumn("area", finite("area"))
-            .groupBy(*TRACK, F.expr(f"row_seq div {self._segment_rows} AS segment"))
-            .agg(
-                F.expr("count(*) AS n_rows"),
-                F.count_if(is_counted()).alias("n_counted"),
-                F.expr("min(frames) AS first_frame"),
-                F.expr("max(frames) AS last_frame"),
-                F.expr("count(area) AS n_areas"),
-                F.expr("avg(area) AS mean_area"),
-                F.expr("var_pop(area) AS area_variance"),
-                F.sort_array(F.collect_list(F.struct(*_POINT.names))).alias("points"),
-            )
-            .withColumn("steps", F.expr(f"array_compact(transform(points, (point, i) -> {step}))"))
-            .selectExpr(
-                "* EXCEPT (points, steps)",
-                "element_at(points, 1) AS first_point",
-                "element_at(points, -1) AS last_point",
-                "size(steps) AS n_steps",
-                "aggregate(steps, 0D, (total, step) -> total + step) AS velocity_sum",
-            )
+        return stream.filter("object_id IS NOT NULL").select(
+            *TRACK,
+            F.expr(f"row_seq div {self._segment_rows} AS segment"),
+            *_POINT.names,
+            finite("area").alias("area"),
+            is_counted().alias("is_counted"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.snapshot(batch)
-        self._segments.merge(changed)
-        segments = self._segments.read_matching(changed.select(*TRACK).distinct())
-        self._tracks.merge(_join_segments(materialize(segments)))
+        arrived = self.snapshot(batch)
+        if not self.segments.has_batch(str(batch_id)):
+            touched = self.segments.read_matching(arrived.select(*_SEGMENT).distinct())
+            earlier = touched.select(*_SEGMENT, F.inline("points"))
+            self.segments.merge(_summarise(arrived.unionByName(earlier)), batch=str(batch_id))
+        segments = self.segments.read_matching(arrived.select(*TRACK).distinct())
+        self._tracks.merge(_join_segments(materialize(segments.drop("points"))))
 
     def result(self) -> DataFrame:
         return self._tracks.read()
 
 
+def _summarise(detections: DataFrame) -> DataFrame:
+    def end_point(position: int) -> Column:
+        return F.element_at("points", position).dropFields("area", "is_counted")
+
+    step = velocity_between("get(points, i - 1)", "point")
+    points = F.sort_array(F.collect_list(F.struct(*_DETECTION.names)))
+    return (
+        # Gathering points before the shuffle would not make it any smaller.
+        detections.repartition(*_SEGMENT)
+        .groupBy(*_SEGMENT)
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count_if(is_counted) AS n_counted"),
+            F.expr("min(frames) AS first_frame"),
+            F.expr("max(frames) AS last_frame"),
+            F.expr("count(area) AS n_areas"),
+            F.expr("avg(area) AS mean_area"),
+            F.expr("var_pop(area) AS area_variance"),
+            points.cast(ArrayType(_DETECTION)).alias("points"),
+        )
+        .withColumn("steps", F.expr(f"array_compact(transform(points, (point, i) -> {step}))"))
+        .withColumns(
+            {
+                "first_point": end_point(1),
+                "last_point": end_point(-1),
+                "n_steps": F.size("steps"),
+                "velocity_sum": F.expr("aggregate(steps, 0D, (total, step) -> total + step)"),
+            }
+        )
+    )
+
+
 def _join_segments(segments: DataFrame) -> DataFrame:
     # Measuring the spread from the track's own mean avoids subtracting two large sums.
     track_mean = F.expr("try_divide(sum(n_areas * mean_area), sum(n_areas)) AS track_mean")

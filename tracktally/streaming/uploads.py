@@ -2,7 +2,8 @@
 
 Both jobs read either a stream of uploads (`stream_table`) or of a drop folder's lines
 (`folder_lines`). Spark reads a path in a folder only once, so corrections that keep their file
-name must come as uploads, and a file without any line goes unnoticed there.
+name must come as uploads, and a file without any line goes unnoticed there. For a folder that
+people edit, use `plans.following`.
 """
 
 from abc import abstractmethod
@@ -10,7 +11,7 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracktally.operators.features import prepare_features
+from tracktally.operators.features import prepare_features, with_name
 from tracktally.operators.forest import score
 from tracktally.operators.votes import (
     TALLIES,
@@ -33,8 +34,8 @@ from tracktally.schemas import (
 )
 from tracktally.settings import Policy
 from tracktally.sources.csv_files import VERDICT, CsvLoad, load_lines, load_uploads, newest_uploads
+from tracktally.storage.ledger import Ledger
 from tracktally.storage.registry import ModelRegistry
-from tracktally.storage.scratch import materialize
 from tracktally.streaming.job import StreamJob
 
 _FILES = schema_of(VERDICT, upload_id=BIGINT)
@@ -44,10 +45,9 @@ _DETECTIONS = schema_of(
 _TALLIES = schema_of(
     source_file=STRING, name=STRING, object_id=BIGINT, **dict.fromkeys(TALLIES, BIGINT)
 )
-_STATE = schema_of(
-    name=STRING, n_rows=BIGINT, n_files=BIGINT, y=DOUBLE, y_pred=DOUBLE, error=DOUBLE, status=STRING
-)
-_REPORTS = schema_of(_STATE, batch_id=BIGINT, model_version=BIGINT)
+_COUNTS = schema_of(name=STRING, n_rows=BIGINT, y=DOUBLE, y_pred=DOUBLE, diff=DOUBLE, error=DOUBLE)
+_CHECK = schema_of(batch_id=BIGINT, n_files=BIGINT, model_version=BIGINT, status=STRING)
+_REPORTS = schema_of(_COUNTS, _CHECK)
 
 
 class _FileStream(StreamJob):
@@ -74,8 +74,7 @@ class _FileStream(StreamJob):
             load = load_lines(batch)
             delivery = {"upload_id": F.lit(batch_id)}
             return CsvLoad(load.files.withColumns(delivery), load.detections.withColumns(delivery))
-        uploads = self.snapshot(batch)
-        newest = newest_uploads(uploads)
+        newest = self.snapshot(newest_uploads(batch))
         stored = self.files.read_matching(newest.select("file_name"))
         known = stored.selectExpr("file_name", "struct(modified_at, upload_id) AS known")
         # Equal counts as newer, so that a repeated batch picks the same uploads again.
@@ -84,7 +83,7 @@ class _FileStream(StreamJob):
             .filter("known IS NULL OR struct(modified_at, upload_id) >= known")
             .drop("known")
         )
-        return load_uploads(uploads, newer)
+        return load_uploads(batch, newer)
 
 
 class UploadIngest(_FileStream):
@@ -104,8 +103,8 @@ class UploadIngest(_FileStream):
 class UploadMonitor(_FileStream):
     """Prepares each arrival once and, when enough files have come, reports on all of them.
 
-    Vote tallies are stored per model, so a batch scores only its own files. Everything is scored
-    again only when another model has come into production.
+    Vote tallies are stored per model, so a batch scores only its own files and counts only their
+    names again. Everything is scored again only when another model has come into production.
     """
 
     def __init__(
@@ -116,44 +115,51 @@ class UploadMonitor(_FileStream):
         self._policy = policy
         self.features = self.table("features", FEATURE_ROWS, RECORDING)
         self.reports = self.table("reports", _REPORTS, ["batch_id"])
-        self._state = self.table("state", _STATE)
+        self._counts = self.table("counts", _COUNTS, ["name"])
+        self._check = Ledger(spark, f"{path}/check", _CHECK)
 
     def replace_files(self, detections: DataFrame, files: DataFrame, batch_id: int) -> None:
-        arrived = materialize(prepare_features(detections))
-        self.features.merge(arrived, also_remove=files, batch=str(batch_id))
+        self.features.merge(prepare_features(detections), also_remove=files, batch=str(batch_id))
 
         n_files = self.files.read().count()
         version = self._registry.production_version()
+        check = {"batch_id": batch_id, "n_files": n_files, "model_version": version}
         if n_files < self._policy.min_files or version is None:
-            status = "waiting" if n_files < self._policy.min_files else "no_model"
-            sizes = self.features.read().groupBy("name").agg(F.count("*").alias("n_rows"))
-            unknown = dict.fromkeys(("y", "y_pred", "error"), F.lit(None).cast(DOUBLE))
-            self._store_state(sizes.withColumns(unknown), n_files, status)
-            return
-
-        report = materialize(_report(self._tallies(version, arrived, files, batch_id)))
-        summary = flag_degraded(error_summary(report), self._policy.max_error).first()
-        self._store_state(report, n_files, "degraded" if summary.degraded else "healthy")
-        tags = {"batch_id": F.lit(batch_id), "model_version": F.lit(version)}
-        self.reports.merge(self.result().withColumns(tags))
+            check["status"] = "waiting" if n_files < self._policy.min_files else "no_model"
+        else:
+            self._recount(version, files, batch_id)
+            counts = self._counts.read()
+            summary = flag_degraded(error_summary(counts), self._policy.max_error).first()
+            check["status"] = "degraded" if summary.degraded else "healthy"
+            tags = {name: F.lit(value) for name, value in check.items()}
+            self.reports.merge(counts.withColumns(tags))
+        self._check.write([check])
 
     def result(self) -> DataFrame:
-        return self._state.read()
+        check = next(iter(self._check.records()), {})
+        if check.get("status") in ("healthy", "degraded"):
+            counts = self._counts.read()
+        else:
+            unknown = dict.fromkeys(("y", "y_pred", "error"), F.lit(None).cast(DOUBLE))
+            sizes = self.features.read().groupBy("name").agg(F.count("*").alias("n_rows"))
+            counts = sizes.withColumns(unknown)
+        n_files, status = (
+            F.lit(check.get(name)).cast(_CHECK[name].dataType).alias(name)
+            for name in ("n_files", "status")
+        )
+        return counts.select("name", "n_rows", n_files, "y", "y_pred", "error", status)
 
-    def _tallies(
-        self, version: int, arrived: DataFrame, files: DataFrame, batch_id: int
-    ) -> DataFrame:
+    def _recount(self, version: int, files: DataFrame, batch_id: int) -> None:
         forest = self._registry.load(version)
-        tallies = self.table(f"tallies/{version}", _TALLIES, RECORDING)
+        tallies = self.table(f"tallies/{version}", _TALLIES, ["name", *RECORDING])
         if tallies.has_batch(str(batch_id - 1)):
+            arrived, files = self.features.read_matching(files), with_name(files)
             tallies.merge(tally(score(arrived, forest), RECORDING), files, str(batch_id))
+            names = files.select("name").distinct()
+            self._counts.merge(_report(tallies.read_matching(names)), also_remove=names)
         else:
             tallies.replace(tally(score(self.features.read(), forest), RECORDING), str(batch_id))
-        return tallies.read()
-
-    def _store_state(self, report: DataFrame, n_files: int, status: str) -> None:
-        overall = {"n_files": F.lit(n_files), "status": F.lit(status)}
-        self._state.replace(report.withColumns(overall))
+            self._counts.replace(_report(tallies.read()))
 
 
 def _report(tallies: DataFrame) -> DataFrame:
