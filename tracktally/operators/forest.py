@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tracktally.schemas import DOUBLE, FEATURES, TREE_NODES, require_columns, schema_of
 from tracktally.settings import ForestSettings
@@ -64,6 +65,32 @@ class Forest:
 
         return walk_trees(*(F.lit(0.0) if name == zeroed else name for name in self.features))
 
+    @property
+    def base_value(self) -> float:
+        """The score before any feature is tested: the mean share of real objects in the roots."""
+        return float(self._arrays["p_true"][self._arrays["roots"]].mean())
+
+    def credits(self) -> Column:
+        """Per feature, how far the splits on it move a row's score away from `base_value`."""
+        shared = self._broadcast
+
+        @F.arrow_udf(ArrayType(DOUBLE))
+        def credit_splits(*columns: pa.Array) -> pa.Array:
+            forest = shared.value
+            values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+            bounds = np.arange(0, values.size + 1, len(columns))
+            credits = np.zeros(values.size)
+            for root, depth in zip(forest["roots"], forest["depths"]):
+                node = np.full(len(values), root)
+                for _ in range(depth):
+                    tested = bounds[:-1] + forest["feature"].take(node)
+                    goes_left = values.take(tested) <= forest["threshold"].take(node)
+                    parent, node = node, forest["child"].take(2 * node + goes_left)
+                    credits[tested] += forest["p_true"].take(node) - forest["p_true"].take(parent)
+            return pa.ListArray.from_arrays(bounds, credits / len(forest["roots"]))
+
+        return credit_splits(*self.features)
+
     def check_input(self, rows: DataFrame) -> None:
         """Raise `SchemaError` unless `rows` has every feature that the forest needs."""
         require_columns(rows, schema_of(**dict.fromkeys(self.features, DOUBLE)), "model input")

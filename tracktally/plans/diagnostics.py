@@ -10,7 +10,7 @@ from tracktally.distributed.joins import lookup
 from tracktally.functions.errors import RANKING_DECIMALS, percent_error
 from tracktally.functions.numbers import power_of_two_floor, snapped
 from tracktally.operators.arrivals import waiting_files
-from tracktally.operators.forest import Forest, is_real, score_each
+from tracktally.operators.forest import Forest, is_real, score, score_each
 from tracktally.operators.votes import (
     count_error,
     count_objects,
@@ -24,7 +24,7 @@ from tracktally.operators.votes import (
     with_outcome,
 )
 from tracktally.plans.evaluation import with_draws
-from tracktally.schemas import BIGINT, DOUBLE, INT, OBJECT, RECORDING, STRING, schema_of
+from tracktally.schemas import BIGINT, DOUBLE, FEATURES, INT, OBJECT, RECORDING, STRING, schema_of
 from tracktally.settings import SEED
 from tracktally.sources.tables import from_records
 from tracktally.storage.registry import PRODUCTION, ModelRegistry
@@ -115,6 +115,30 @@ def close_votes(predictions: DataFrame, max_majority_pct: int = 75) -> DataFrame
     )
 
 
+def explain_votes(features: DataFrame, forest: Forest | None) -> DataFrame:
+    """Per object and feature, its `contribution`; these and `base_value` sum to `mean_p_true`."""
+    if forest is None:
+        names, base_value, credits = FEATURES, 0.0, F.array(F.lit(0.0))
+    else:
+        names, base_value, credits = forest.features, forest.base_value, forest.credits()
+    means = [
+        F.avg("p_true").alias("mean_p_true"),
+        F.array(
+            *(F.avg(F.get("credits", number)) for number in range(len(names)))
+        ).alias("credits"),
+    ]
+    votes = vote(tally(score(features.withColumn("credits", credits), forest), also=means))
+    return votes.select(
+        *OBJECT,
+        F.explode(F.map_from_arrays(F.lit(list(names)), "credits")).alias(
+            "feature", "contribution"
+        ),
+        F.lit(base_value).alias("base_value"),
+        "mean_p_true",
+        "y_pred",
+    ).withColumns(snapped("contribution", "base_value", "mean_p_true"))
+
+
 def error_by_arrival_day(predictions: DataFrame, listing: DataFrame) -> DataFrame:
     """The error summary of the files that each daily check saw for the first time."""
     by = ["check_date"]

@@ -114,6 +114,12 @@ def uncertain_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.close_votes(_pending_predictions(spark, data_dir))
 
 
+def explain_object_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each feature moves the production model's score of each pending object."""
+    features = inputs.pending_features(spark, data_dir)
+    return diagnostics.explain_votes(features, inputs.production_model(spark, data_dir))
+
+
 def error_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the production model on each day's new files alone, to date the start of a drift."""
     listing = read_table(spark, data_dir, "folder_listing")
