@@ -67,6 +67,7 @@ def test_ingest_prepare_and_train(spark, tmp_path, run):
     rows = drop(tmp_path / "csv", ["a.csv", "b.csv"])
     run("ingest @csv --output @loaded")
     assert_same(open_table(spark, f"{tmp_path}/loaded/detections").read(), rows)
+    assert "detections/rows/write=1" in run("locate @loaded/detections")
     assert "adjusted_frames" in run("features @loaded/detections --output @prepared")
     assert "mean_error" in run(f"train @csv --output @trained {QUICK}")
     assert load_model(spark, f"{tmp_path}/trained/model").n_trees == 8

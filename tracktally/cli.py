@@ -9,21 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracktally.operators.balance import MissingClassError
 from tracktally.operators.features import prepare_features
-from tracktally.plans import counting, cycle, evaluation, ingestion, monitoring
+from tracktally.plans import counting, cycle, evaluation, following, ingestion, monitoring
 from tracktally.plans.training import train_from_path
 from tracktally.queries import features, files, lifecycle, runs, scoring, streams, tracks, training
-from tracktally.schemas import SchemaError
+from tracktally.schemas import STRING, SchemaError, schema_of
 from tracktally.settings import ForestSettings, Policy
-from tracktally.sources.csv_files import folder_lines, load_folder
-from tracktally.storage.registry import (
-    ModelRegistry,
-    NoModelError,
-    load_model,
-    saved_model_id,
-    utc_now,
-)
-from tracktally.storage.table import save
-from tracktally.streaming.uploads import UploadMonitor
+from tracktally.sources.csv_files import load_folder
+from tracktally.sources.tables import from_records
+from tracktally.storage.registry import ModelRegistry, NoModelError, load_model, saved_model_id
+from tracktally.storage.store import Store
+from tracktally.storage.table import open_table, save
 
 Arguments = argparse.Namespace
 
@@ -33,18 +28,19 @@ _OPTIONS = {
     "folder": {"help": "a folder of CSV files"},
     "model": {"help": "the folder of a saved model"},
     "version": {"type": int},
+    "table": {"help": "the folder of a stored table"},
     "--output": {"required": True, "help": "the folder to write to"},
     "--models": {"required": True, "help": "a model registry, such as STORE/registry"},
     "--store": {"required": True, "help": "the folder that keeps the cycle's state"},
     "--tables": {"help": "a folder of Parquet input tables that the store starts from"},
     "--history": {"help": "a folder of archived CSV files"},
     "--pending": {"help": "a folder of new CSV files"},
-    "--cycle-id": {"help": "the same id continues a stopped cycle (default: today's date)"},
+    "--cycle-id": {"help": "a cycle runs once per id (default: per day and state of the store)"},
     "--min-files": {"type": int, "default": Policy.min_files, "help": "files needed for a check"},
     "--max-error": {"type": float, "default": Policy.max_error, "help": "tolerated percent error"},
     "--trees": {"type": int, "default": ForestSettings.n_trees},
     "--depth": {"type": int, "default": ForestSettings.max_depth},
-    "--every": {"help": "keep running and look for files this often, such as '10 minutes'"},
+    "--every": {"type": float, "help": "keep running, with this many seconds between checks"},
 }
 
 
@@ -114,25 +110,33 @@ def _count(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _cycle(spark: SparkSession, args: Arguments) -> DataFrame:
     """Monitor the production model; retrain, promote and archive if it has degraded."""
-    cycle_id = args.cycle_id or utc_now().date().isoformat()
     policy = replace(_policy(args), forest=_forest(args))
     return cycle.run_scheduled_cycle(
-        spark, args.store, cycle_id, args.tables, args.history, args.pending, policy
+        spark, args.store, args.cycle_id, args.tables, args.history, args.pending, policy
     )
 
 
 def _catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the daily cycles that were missed while files kept arriving."""
     store = cycle.open_store(spark, args.store, args.tables)
-    cycle.take_in(store, args.history, args.pending)
-    return cycle.catch_up(store, replace(_policy(args), forest=_forest(args)))
+    policy = replace(_policy(args), forest=_forest(args))
+    cycle.take_in(store, args.history, args.pending, policy)
+    return cycle.catch_up(store, policy)
 
 
 def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Monitor the production model on a folder as a stream, reading each file once."""
-    job = UploadMonitor(spark, args.output, ModelRegistry.open(spark, args.models), _policy(args))
-    job.start(folder_lines(spark, args.folder, stream=True), args.every).awaitTermination()
-    return job.result()
+    """Follow a folder's new, corrected and deleted files, and monitor the production model."""
+    store = Store(spark, args.output, registry=ModelRegistry.open(spark, args.models))
+    checks = following.watch_pending(store, args.folder, args.every or 0, _policy(args))
+    while args.every is not None:
+        next(checks).as_row(spark).show(truncate=False)
+    return next(checks).as_row(spark)
+
+
+def _locate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Name a plain Parquet folder that holds exactly the current rows of a stored table."""
+    path = open_table(spark, args.table).current_path()
+    return from_records(spark, [{"path": path}], schema_of(path=STRING))
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -175,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     add("cycle", _cycle, *store, "--history", "--pending", "--cycle-id", *policy, *forest)
     add("catch-up", _catch_up, *store, "--history", "--pending", *policy, *forest)
     add("watch", _watch, "folder", "--models", "--output", "--every", *policy)
+    add("locate", _locate, "table")
     query = add("query", _query, "--output")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     query.add_argument("tables", help="a folder of Parquet input tables")

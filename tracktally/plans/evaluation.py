@@ -1,12 +1,13 @@
 """Measuring a model's count error, and comparing two models on the same rows."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracktally.functions.errors import beats
+from tracktally.functions.errors import beats, percent_error
 from tracktally.functions.numbers import TOLERANCE
 from tracktally.operators.balance import MissingClassError, with_copies
 from tracktally.operators.features import prepare_features
@@ -16,9 +17,12 @@ from tracktally.operators.votes import (
     count_objects,
     count_report,
     error_summary,
+    majority,
+    tally,
+    vote,
     vote_objects,
 )
-from tracktally.schemas import BIGINT, DOUBLE
+from tracktally.schemas import BIGINT
 from tracktally.settings import SEED
 from tracktally.sources.csv_files import CsvLoad, load_folder
 from tracktally.storage.registry import ModelRegistry
@@ -28,9 +32,13 @@ from tracktally.storage.table import save
 
 @dataclass(frozen=True)
 class Evaluation:
-    """A count report per name, with `error` on all rows and `balanced_error` on balanced ones."""
+    """A count report per name, with `error` on all rows and `balanced_error` on balanced ones.
+
+    `predictions` are the scored rows behind it, with their `copies` among the balanced rows.
+    """
 
     report: DataFrame
+    predictions: DataFrame
 
     @property
     def summary(self) -> DataFrame:
@@ -43,10 +51,15 @@ class Evaluation:
 
     def save(self, output: str) -> "Evaluation":
         """Write `report` and `summary` under `output`."""
-        saved = Evaluation(save(self.report, f"{output}/report"))
+        saved = replace(self, report=save(self.report, f"{output}/report"))
         save(saved.summary, f"{output}/summary")
         return saved
 
+    def of_model(self, version: int) -> "Evaluation":
+        """Mark the report and the predictions with a `model_version`."""
+        tag = {"model_version": F.lit(version).cast(BIGINT)}
+        return Evaluation(self.report.withColumns(tag), self.predictions.withColumns(tag))
+
 
 class Comparison(NamedTuple):
     champion_error: float | None
@@ -54,22 +67,28 @@ class Comparison(NamedTuple):
     promote: bool
 
 
-def evaluate(features: DataFrame, forest: Forest) -> Evaluation:
+def evaluate(features: DataFrame, forest: Forest, balance: bool | None = None) -> Evaluation:
     """Score each feature row once, and report on them both as they are and balanced.
 
-    Rows that have `copies` keep those draws. If a class is missing, nothing can be balanced and
-    the balanced errors are null.
+    Rows that have `copies` keep those draws. By default the balanced errors are null if a class
+    is missing; with `balance` that raises `MissingClassError`, and without it they always are.
     """
     predictions = materialize(score(features, forest).drop("p_true"))
-    report = count_report(predictions)
-    try:
-        drawn = predictions if "copies" in predictions.columns else with_copies(predictions, "y")
-    except MissingClassError:
-        report = report.withColumn("balanced_error", F.lit(None).cast(DOUBLE))
-    else:
-        balanced = count_report(drawn, weight="copies")
-        report = report.join(balanced.selectExpr("name", "error AS balanced_error"), "name", "left")
-    return Evaluation(materialize(report))
+    if "copies" not in predictions.columns:
+        undrawn = predictions.withColumn("copies", F.lit(None).cast(BIGINT))
+        try:
+            predictions = undrawn if balance is False else with_copies(predictions, "y")
+        except MissingClassError:
+            if balance:
+                raise
+            predictions = undrawn
+    return _evaluation(predictions)
+
+
+def evaluate_each(rows: DataFrame, forests: Mapping[int, Forest]) -> Evaluation:
+    """`evaluate` several models, by `model_version`, in one pass over rows that have `copies`."""
+    p_true = {version: forest.p_true() for version, forest in forests.items()}
+    return _evaluation(materialize(score_each(rows, "model_version", p_true)), ["model_version"])
 
 
 def with_draws(predictions: DataFrame, seed: int = SEED) -> DataFrame:
@@ -121,11 +140,27 @@ def evaluate_files(load: CsvLoad, registry: ModelRegistry, output: str) -> Evalu
     """Evaluate the newest model on loaded CSV files; writes `report`, `summary`, `quarantine`."""
     version = registry.newest_version()
     save(load.rejected, f"{output}/quarantine")
-    report = evaluate(prepare_features(load.detections), registry.load(version)).report
-    return Evaluation(report.withColumn("model_version", F.lit(version).cast(BIGINT))).save(output)
+    evaluation = evaluate(prepare_features(load.detections), registry.load(version))
+    return evaluation.of_model(version).save(output)
 
 
 def evaluate_folder(spark: SparkSession, folder: str, model_store: str, output: str) -> Evaluation:
     """`evaluate_files` for a folder of CSV files and the folder of a model registry."""
     registry = ModelRegistry.open(spark, model_store)
     return evaluate_files(load_folder(spark, folder), registry, output)
+
+
+def _evaluation(predictions: DataFrame, by: Sequence[str] = ()) -> Evaluation:
+    """Both errors from one tally. An object that is never drawn has no part in the balanced one."""
+    drawn = [
+        F.expr("sum(copies) AS n_drawn"),
+        F.expr("sum(if(y, copies, 0)) AS n_drawn_true"),
+        F.expr("sum(if(y_pred, copies, 0)) AS n_drawn_pred"),
+    ]
+    balanced = [
+        F.expr("sum(try_divide(n_drawn_true, n_drawn)) AS drawn_y"),
+        F.sum(majority("n_drawn_pred", "n_drawn")).alias("drawn_y_pred"),
+    ]
+    report = count_error(count_objects(vote(tally(predictions, by, also=drawn)), by, balanced))
+    report = report.withColumn("balanced_error", percent_error("drawn_y", "drawn_y_pred"))
+    return Evaluation(materialize(report.drop("drawn_y", "drawn_y_pred")), predictions)

@@ -15,10 +15,12 @@ from tracktally.operators.votes import (
     count_report,
     error_summary,
     flag_degraded,
+    tally,
+    vote,
     vote_objects,
     with_outcome,
 )
-from tracktally.schemas import OBJECT, RUN_MODEL
+from tracktally.schemas import OBJECT, RUN_MODEL, TRACKING_RUNS
 from tracktally.settings import Policy
 from tracktally.storage.table import Table
 
@@ -110,11 +112,13 @@ def error_trend(
     predictions: DataFrame, runs: DataFrame, max_error: float = Policy.max_error
 ) -> DataFrame:
     """The error of each finished monitoring run, its change, and the degraded runs in a row."""
-    checks = runs.filter("run_kind = 'monitoring' AND run_status = 'finished'").withColumn(
-        "model_version", F.col("production_version")
+    checks = runs.filter("run_kind = 'monitoring' AND run_status = 'finished'").select(
+        *TRACKING_RUNS.names, F.col("production_version").alias("model_version")
     )
     logged = lookup(predictions, checks.select(*RUN_MODEL), RUN_MODEL, "semi")
-    errors = error_summary(count_report(logged, ["run_id"]), ["run_id"])
+    by, sizes = ["run_id"], [F.sum(name).alias(name) for name in ("n_rows", "n_hits")]
+    votes = vote(tally(logged, by, also=[F.expr("count_if(y AND y_pred) AS n_hits")]))
+    errors = error_summary(count_error(count_objects(votes, by, sizes)), by, sizes)
     # From here on there is one row per run, however many predictions it logged.
     in_time = Window.partitionBy("run_kind").orderBy("started_at", "run_id")
     steps = flag_degraded(checks.join(errors, "run_id", "left"), max_error).withColumns(
@@ -134,6 +138,7 @@ def error_trend(
     return steps.select(
         "run_id",
         "production_version",
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_rows", "n_hits")),
         "mean_error",
         "degraded",
         finite("mean_error - error_before").alias("error_change"),

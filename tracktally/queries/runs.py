@@ -1,4 +1,7 @@
-"""What the logged predictions of earlier runs show."""
+"""What the logged predictions of earlier runs show.
+
+`data_dir` is a folder of input tables, or a store, whose own log is then read.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,6 +10,7 @@ from tracktally.plans import run_history
 from tracktally.schemas import OBJECT, RUN_MODEL
 from tracktally.sources.tables import read_table
 from tracktally.storage.scratch import new_output
+from tracktally.storage.store import Store
 
 
 def vote_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +57,8 @@ def approx_run_object_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitoring_error_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the production model's error from one monitoring run to the next."""
-    return run_history.error_trend(_predictions(spark, data_dir), _runs(spark, data_dir))
+    trend = run_history.error_trend(_predictions(spark, data_dir), _runs(spark, data_dir))
+    return trend.drop("n_rows", "n_hits")
 
 
 def compare_logged_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +77,10 @@ def promotion_confidence_interval(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "run_predictions")
+    log = Store(spark, data_dir).run_log
+    return log.predictions() if log.exists() else read_table(spark, data_dir, "run_predictions")
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tracking_runs")
+    log = Store(spark, data_dir).run_log
+    return log.runs() if log.exists() else read_table(spark, data_dir, "tracking_runs")

@@ -8,6 +8,7 @@ from tracktally.operators.votes import count_report, error_summary, vote_objects
 from tracktally.plans import training, validation
 from tracktally.queries import inputs
 from tracktally.schemas import BIGINT, OBJECT, ROW
+from tracktally.settings import ForestSettings
 from tracktally.sources.tables import read_tables
 from tracktally.storage.registry import ModelRegistry, save_model
 from tracktally.storage.scratch import new_output
@@ -29,20 +30,25 @@ def retrain_and_register(
     seed = read_tables(spark, data_dir, "model_versions")
     store = Store(spark, output or new_output(spark, "retraining"), seed)
     rows = training.balance(inputs.corpus_features(spark, data_dir))
-    version = training.register_challenger(store, rows, job_id).challenger_version
+    run = training.start_retraining(store, job_id)
+    run, evaluation = training.register_challenger(store, run, rows)
+    store.run_log.finish(run)
     return (
-        vote_objects(score(rows, store.registry.load(version)))
-        .withColumn("model_version", F.lit(version).cast(BIGINT))
+        vote_objects(evaluation.predictions)
+        .withColumn("model_version", F.lit(run.challenger_version).cast(BIGINT))
         .select(*OBJECT, "model_version", "n_rows", "y", "share_pred", "y_pred")
     )
 
 
 def train_weighted_classifier(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: ForestSettings = validation.TRIAL_FOREST,
 ) -> DataFrame:
     """Train and save a forest with class weights in place of resampling, and score its rows."""
     features = inputs.history_features(spark, data_dir)
-    forest, rows = training.train_with_class_weights(features, validation.TRIAL_FOREST)
+    forest, rows = training.train_with_class_weights(features, settings)
     save_model(forest, output or new_output(spark, "weighted-model"))
     return score(rows, forest).select(*ROW, "y", "weight", "p_true", "y_pred")
 
@@ -74,8 +80,14 @@ def cross_validate_by_recording(
     return report.select("name", "fold", "n_objects", "y", "y_pred", "error")
 
 
-def tune_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tune_forest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: ForestSettings = validation.TRIAL_FOREST,
+) -> DataFrame:
     """Choose the forest's depth by its error on the pending recordings, and save that model."""
-    forest, report = validation.tune_depth(*inputs.history_and_pending(spark, data_dir))
+    history, pending = inputs.history_and_pending(spark, data_dir)
+    forest, report = validation.tune_depth(history, pending, settings=settings)
     save_model(forest, output or new_output(spark, "tuned-model"))
     return report.select("max_depth", "name", "y", "y_pred", "error", "mean_error", "chosen")

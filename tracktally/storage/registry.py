@@ -3,13 +3,14 @@
 import json
 from dataclasses import asdict
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tracktally.operators.forest import Forest
-from tracktally.schemas import DOUBLE, MODEL_VERSIONS, STRING, TREE_NODES, schema_of
+from tracktally.schemas import DOUBLE, FOREST_NODES, MODEL_VERSIONS, STRING, TREE_NODES, schema_of
 from tracktally.settings import ForestSettings
 from tracktally.sources.tables import from_records, read_table
 from tracktally.storage.folders import Folder
@@ -19,7 +20,7 @@ from tracktally.storage.table import Table, is_table
 PRODUCTION = "production"
 
 _CARD = schema_of(features=ArrayType(STRING), example=ArrayType(DOUBLE), settings=STRING)
-_VERSIONS = schema_of(MODEL_VERSIONS, registered_by=STRING)
+_VERSIONS = schema_of(MODEL_VERSIONS, registered_by=STRING, node_files=ArrayType(STRING))
 
 
 class NoModelError(LookupError):
@@ -65,6 +66,7 @@ class ModelRegistry:
     """Numbered model versions at `path`, of which at most one has the production alias.
 
     It may start from existing `versions` and `nodes` tables, which it reads but never changes.
+    Once written, it remembers where those nodes lie, and can be opened without them.
     """
 
     def __init__(
@@ -112,11 +114,11 @@ class ModelRegistry:
 
     def load(self, version: int) -> Forest:
         if version not in self._loaded:
-            path = self._model_path(version)
-            if self._nodes is None or is_table(self._spark, f"{path}/card"):
+            path, nodes = self._model_path(version), self._earlier_nodes(version)
+            if nodes is None or is_table(self._spark, f"{path}/card"):
                 forest = load_model(self._spark, path)
             else:
-                forest = Forest(self._nodes.filter(F.col("model_version") == version))
+                forest = Forest(nodes.filter(F.col("model_version") == version))
             self._loaded[version] = forest
         return self._loaded[version]
 
@@ -135,7 +137,7 @@ class ModelRegistry:
         version = max(self.version_numbers(), default=0) + 1
         save_model(forest, self._model_path(version))
         entry = {"model_version": version, "created_at": utc_now(), "registered_by": job_id}
-        self._versions.write([*self._versions.records(), entry])
+        self._write([*self._versions.records(), entry])
         return version
 
     def promote(self, version: int) -> None:
@@ -150,8 +152,28 @@ class ModelRegistry:
                 entry["model_alias"] = PRODUCTION
             elif entry["model_alias"] == PRODUCTION:
                 entry["model_alias"] = None
+        self._write(entries)
+
+    def save(self) -> None:
+        """Write the registry even if nothing in it has changed."""
+        if not self._versions.is_written():
+            self._write(self._versions.records())
+
+    def _write(self, entries: list[dict]) -> None:
+        if self._nodes is not None:
+            where = {"node_files": self._nodes.inputFiles()}
+            entries = [entry if entry["registered_by"] else entry | where for entry in entries]
         self._versions.write(entries)
 
+    def _earlier_nodes(self, version: int) -> DataFrame | None:
+        if self._nodes is not None:
+            return self._nodes
+        for entry in self._versions.records():
+            if entry["model_version"] == version and entry["node_files"]:
+                paths = map(unquote, entry["node_files"])
+                return self._spark.read.schema(FOREST_NODES).parquet(*paths)
+        return None
+
     def _version_with(self, column: str, value: str) -> int | None:
         matching = (entry for entry in self._versions.records() if entry[column] == value)
         return max((entry["model_version"] for entry in matching), default=None)

@@ -1,12 +1,21 @@
-"""The log of baseline, monitoring and retraining runs, with their per-recording reports."""
+"""The log of baseline, monitoring and retraining runs, with their reports and predictions."""
 
-from dataclasses import asdict, dataclass
-from datetime import date, datetime
+from dataclasses import asdict, dataclass, replace
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracktally.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, TRACKING_RUNS, schema_of
+from tracktally.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    RUN_PREDICTIONS,
+    STRING,
+    TRACKING_RUNS,
+    schema_of,
+)
 from tracktally.sources.tables import from_records
 from tracktally.storage.ledger import Ledger
 from tracktally.storage.registry import utc_now
@@ -43,7 +52,7 @@ class Run:
     run_id: int
     run_kind: str
     started_at: datetime
-    run_status: str = "finished"
+    run_status: str = "running"
     production_version: int | None = None
     challenger_version: int | None = None
     job_id: str | None = None
@@ -64,6 +73,10 @@ class RunLog:
         self._spark = spark
         self._runs = Ledger(spark, f"{path}/runs", _RUNS, initial=earlier)
         self._reports = Table(spark, f"{path}/reports", _REPORTS, key=["run_id"])
+        self._predictions = Table(spark, f"{path}/predictions", RUN_PREDICTIONS, key=["run_id"])
+
+    def exists(self) -> bool:
+        return self._runs.is_written()
 
     def runs(self) -> DataFrame:
         return self._runs.read()
@@ -71,24 +84,51 @@ class RunLog:
     def reports(self) -> DataFrame:
         return self._reports.read()
 
-    def latest(self) -> Run | None:
-        return max(self._all(), key=lambda run: (run.started_at, run.run_id), default=None)
+    def predictions(self) -> DataFrame:
+        return self._predictions.read()
+
+    def import_predictions(self, earlier: DataFrame) -> None:
+        """Copy in what the earlier runs logged, once and before any new run."""
+        self._predictions.merge(earlier, batch="earlier runs")
+        if not self.exists():
+            self._runs.write(self._runs.records())
+
+    def latest(self, run_kind: str | None = None) -> Run | None:
+        runs = (run for run in self._all() if run_kind in (None, run.run_kind))
+        return max(runs, key=lambda run: (run.started_at, run.run_id), default=None)
 
     def find(self, job_id: str, run_kind: str) -> Run | None:
         wanted = (run for run in self._all() if (run.job_id, run.run_kind) == (job_id, run_kind))
         return next(wanted, None)
 
-    def add(self, run_kind: str, report: DataFrame, model_version: int, **details) -> Run:
-        """Log a new run and the report of its model.
-
-        The report goes first: if the run is never logged, the next run takes over its id and
-        replaces the report.
-        """
-        run_id = max((run.run_id for run in self._all()), default=0) + 1
-        tags = {"run_id": F.lit(run_id), "model_version": F.lit(model_version)}
-        this_run = from_records(self._spark, [{"run_id": run_id}], _RUNS)
-        self._reports.merge(report.withColumns(tags), also_remove=this_run)
-        return self.update(Run(run_id, run_kind, utc_now(), **details))
+    def start(self, job_id: str, run_kind: str, **details) -> Run:
+        """The job's run of this kind; if it has none, a new one that is 'running'."""
+        if (run := self.find(job_id, run_kind)) is not None:
+            return run
+        runs = self._all()
+        taken = [0, *(run.run_id for run in runs)]
+        if self._predictions.is_written() and not any(run.job_id for run in runs):
+            # Imported predictions may belong to runs that were never listed.
+            taken.append(self.predictions().agg(F.max("run_id")).first()[0] or 0)
+        now = max([utc_now(), *(run.started_at + timedelta(microseconds=1) for run in runs)])
+        return self.update(Run(max(taken) + 1, run_kind, now, job_id=job_id, **details))
+
+    def store_results(
+        self, run: Run, report: DataFrame, predictions: DataFrame | None = None
+    ) -> None:
+        """Store what a run found, by `model_version`, in place of what it stored before."""
+        this_run = from_records(self._spark, [{"run_id": run.run_id}], _RUNS)
+        self._reports.merge(report.withColumn("run_id", F.lit(run.run_id)), this_run)
+        if predictions is not None:
+            self._predictions.merge(predictions.withColumn("run_id", F.lit(run.run_id)), this_run)
+
+    def finish(self, run: Run, **details) -> Run:
+        """Mark a run whose results are all stored as finished."""
+        return self.update(replace(run, run_status="finished", **details))
+
+    def compact(self, max_writes: int) -> None:
+        self._reports.compact(max_writes)
+        self._predictions.compact(max_writes)
 
     def update(self, run: Run) -> Run:
         """Store `run` in place of the logged run with the same id."""

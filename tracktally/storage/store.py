@@ -18,12 +18,16 @@ from tracktally.schemas import (
     STRING,
     schema_of,
 )
+from tracktally.sources.csv_files import VERDICT
 from tracktally.storage.registry import ModelRegistry
 from tracktally.storage.run_log import RunLog
 from tracktally.storage.table import Table
 
 _ENTRY = ("file_name", "folder")
-_ARCHIVED = schema_of(batch_id=STRING, source_file=STRING, n_rows=BIGINT, n_rows_before=BIGINT)
+_RECEIVED = schema_of(FOLDER_LISTING, checksum=BIGINT)
+_CHANGES = schema_of(batch_id=STRING, folder=STRING, file_name=STRING, action=STRING)
+_QUARANTINE = schema_of(VERDICT, folder=STRING, size_bytes=BIGINT)
+_BATCHES = schema_of(batch_id=STRING, source_file=STRING, n_rows=BIGINT, n_rows_before=BIGINT)
 
 
 class Recordings:
@@ -67,15 +71,25 @@ class Recordings:
         if self._features.is_written():
             self._features.replace(part(self.features(), "anti"))
 
+    def compact(self, max_writes: int) -> None:
+        self._detections.compact(max_writes)
+        self._features.compact(max_writes)
+
 
 class Store:
     """Archived and pending recordings, the model registry and the run log, under one folder.
 
     `seed` maps names of input tables to rows that the store starts from. They are read in
-    place, so a store must always be opened with the same seed.
+    place, so a store must always be opened with the same seed. `registry` stands in for its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, seed: Mapping[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        seed: Mapping[str, DataFrame] | None = None,
+        registry: ModelRegistry | None = None,
+    ):
         given = dict(seed or {}).get
         self.spark = spark
         self.path = path
@@ -84,13 +98,25 @@ class Store:
         self.listing = Table(
             spark, f"{path}/listing", FOLDER_LISTING, _ENTRY, given("folder_listing")
         )
-        self.received = Table(spark, f"{path}/received", FOLDER_LISTING, _ENTRY)
-        self.archived = Table(spark, f"{path}/archived", _ARCHIVED, ["batch_id"])
-        self.registry = ModelRegistry(
+        self.received = Table(spark, f"{path}/received", _RECEIVED, _ENTRY)
+        self.changes = Table(spark, f"{path}/changes", _CHANGES, ["batch_id"])
+        self.quarantine = Table(spark, f"{path}/quarantine", _QUARANTINE, _ENTRY)
+        self.batches = Table(spark, f"{path}/batches", _BATCHES, ["batch_id"])
+        self.registry = registry or ModelRegistry(
             spark, f"{path}/registry", given("model_versions"), given("forest_nodes")
         )
         self.run_log = RunLog(spark, f"{path}/log", given("tracking_runs"))
 
+    def state_id(self) -> str:
+        """A name that changes whenever files come, change or go, or another model is deployed."""
+        return f"files {self.listing.version()}, model {self.registry.production_version()}"
+
+    def compact(self, max_writes: int = 100) -> None:
+        """Rewrite each table whose readers would have to combine more than `max_writes`."""
+        lists = (self.listing, self.received, self.changes, self.quarantine, self.batches)
+        for part in (self.history, self.pending, self.run_log, *lists):
+            part.compact(max_writes)
+
     def waiting_files(self, until: date | None = None) -> DataFrame:
         """The pending files that the check of `until` sees; by default all of them."""
         files = waiting_files(self.listing.read())
@@ -102,10 +128,11 @@ class Store:
     def pending_features(self, until: date | None = None) -> DataFrame:
         return self._seen(self.pending.features(), until)
 
-    def training_features(self, until: date | None = None) -> DataFrame:
-        """The features of history plus pending, a pending file replacing its archived copy."""
-        kept = without_files(self.history.features(), files_of(self.pending_detections(until)))
-        return kept.unionByName(self.pending_features(until))
+    def training_features(self, files: DataFrame) -> DataFrame:
+        """The features of the history and of the pending `files`, which replace archived copies."""
+        with_rows = files_of(self.pending.detections()).join(files, list(RECORDING), "semi")
+        kept = without_files(self.history.features(), with_rows)
+        return kept.unionByName(lookup(self.pending.features(), files, RECORDING, "semi"))
 
     def file_sizes(self) -> DataFrame:
         """One row per `folder` and file that has detections there, with their number."""
