@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import frame, prose, sample_rows
+from tracktally.llm import near_duplicates
 from tracktally.llm.components import connected_components
 from tracktally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tracktally.llm.queries import near_duplicate_components
@@ -77,6 +78,20 @@ def test_borderline_families_and_boilerplate_lose_no_link_in_small_tiles(spark,
     assert sorted(found.collect()) == brute_force(docs, 5)
 
 
+def test_a_common_passage_costs_no_comparisons_among_those_who_share_it(spark, monkeypatch):
+    compared, screen = [], near_duplicates._pairs_still_apart
+
+    def note_and_screen(members, divided, *settings):
+        compared.extend(group.n * group.n_apart for group in divided.collect())
+        return screen(members, divided, *settings)
+
+    monkeypatch.setattr(near_duplicates, "_pairs_still_apart", note_and_screen)
+    docs = [(i, f"{prose(0, 100)} {prose(i, 40)}") for i in range(1, 3000)]
+    found = near_duplicate_groups(frame(spark, [*docs, (0, docs[0][1] + " ba")]), tile_rows=64)
+    assert found.filter("NOT kept").collect() == [(1, 136, 0, False)]
+    assert sum(compared) < len(docs)
+
+
 def test_one_row_of_each_group_stays_with_its_columns_whatever_their_names(spark):
     text = prose(1, 200)
     rows = [
@@ -103,7 +118,9 @@ def test_components_of_a_shuffled_chain_a_hub_and_loops(spark):
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 200)), (7, 7), (900, 900)]
     expected = smallest_reachable({node for edge in edges for node in edge}, edges)
     found = connected_components(frame(spark, edges * 2, "a long, b long")).collect()
-    assert sorted(found) == sorted((node, least) for node, least in expected.items() if node != least)
+    assert sorted(found) == sorted(
+        (node, least) for node, least in expected.items() if node != least
+    )
 
 
 def test_half_keys_collide_as_often_as_the_theory_says():

@@ -8,6 +8,7 @@ The number of edges never grows, and long chains shrink by half in each round.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracktally.distributed.joins import lookup
 from tracktally.storage.scratch import materialize
 
 
@@ -15,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For edges (`a`, `b`), give each node's `id` and `component`, the smallest id it can reach.
 
     A node that is the smallest of its component is not listed. Every round is stored in the
-    shared folder. That also lets adaptive execution split the join on a hub's key.
+    shared folder, and the edges of a hub never meet in one task.
     """
     edges = _downward(edges)
     while True:
@@ -32,8 +33,9 @@ def _downward(edges: DataFrame, *others: str) -> DataFrame:
 
 
 def _moved(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    joined = edges.join(parents.toDF("a", "above_a"), "a")
-    joined = joined.join(parents.toDF("b", "above_b"), "b", "left")
+    n_parents = parents.count()
+    joined = lookup(edges, parents.toDF("b", "above_b"), ["b"], at_most=n_parents)
+    joined = lookup(joined, parents.toDF("a", "above_a"), ["a"], at_most=n_parents)
     is_pointer = F.col("b") == F.col("above_a")
     moved = joined.select(
         F.when(is_pointer, F.col("a")).otherwise(F.col("above_a")).alias("a"),

@@ -5,7 +5,9 @@
    lead to a collision, so most documents never produce a key.
 3. Each member of a bucket is verified against the bucket's most central member. That joins a
    group of copies of any size with work in proportion to it.
-4. Members that are still apart are screened against each other in tiles of bounded size, with a
+4. A line or passage that many documents share crowds them into one bucket. There, a count of
+   shingles rules out those with too much text of their own to be linked with any other.
+5. Members that are still apart are screened against each other in tiles of bounded size, with a
    bound that never rejects a true link. Only the survivors become pairs, and are verified too.
 """
 
@@ -25,6 +27,7 @@ from tracktally.llm.shingles import (
     FINGERPRINT,
     Similarity,
     fingerprints,
+    hashed_sets,
     possible_links,
     shingle_set,
     sketch_distance,
@@ -104,13 +107,21 @@ def _groups(texts: DataFrame, similarity: Similarity, tile_rows: int) -> DataFra
     components = connected_components(central)
 
     placed = materialize(_with_component(candidates.drop("pivots"), components))
-    remaining = _verified(_pairs_still_apart(placed, similarity, tile_rows), texts, similarity)
-    links = remaining.union(components).union(exact_copies)
+    members = placed.withColumn("half", F.explode("lefts")).drop("lefts")
+    divided = _divided_groups(members)
+    # Up to one row of tiles, screening already takes time in proportion to a group's size.
+    crowded = divided.filter(F.col("n_apart") > tile_rows).select("half")
+    if not crowded.isEmpty():
+        members = _without_loners(members, crowded, texts, similarity)
+        divided = _divided_groups(members)
+    screened = _pairs_still_apart(members, divided, similarity, tile_rows)
+    links = _verified(screened, texts, similarity).union(components).union(exact_copies)
     return _with_component(prints.select("id", "size"), connected_components(links))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rows = rows.join(components, "id", "left")
+    return rows.withColumn("component", F.coalesce("component", "id"))
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
@@ -126,7 +137,8 @@ def _candidates(sets: DataFrame) -> DataFrame:
         .join(sets.select("id", "rights", "size", "sketch"), "id")
     )
 
-    entries = members.withColumn("half", F.explode("lefts")).withColumn("other", F.explode("rights"))
+    entries = members.withColumn("half", F.explode("lefts"))
+    entries = entries.withColumn("other", F.explode("rights"))
     entries = entries.select("id", "centrality", "half", F.xxhash64("half", "other").alias("key"))
     buckets = entries.groupBy("key").agg(
         F.max_by("id", "centrality").alias("pivot"), F.count("*").alias("n")
@@ -149,34 +161,73 @@ def _pairs_with_pivots(candidates: DataFrame, similarity: Similarity) -> DataFra
     total, gap = F.col("size") + F.col("pivot_size"), F.abs(F.col("size") - F.col("pivot_size"))
     pairs = members.filter("a != b").join(pivots, "b")
     pairs = with_fields(pairs, F.struct(distance("sketch", "pivot_sketch").alias("distance")))
-    return pairs.filter(similarity.allows(total, F.greatest(gap, "distance"))).select("a", "b")
+    return pairs.filter(similarity.margin(total, F.greatest(gap, "distance")) >= 0).select("a", "b")
 
 
-def _pairs_still_apart(placed: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
-    """Pairs from different components that share a left half and that could be linked.
-
-    The buckets of one left half are screened together. The members of the largest component need
-    no comparison among themselves, so they are only columns of tiles; the others are also rows.
-    """
-    members = placed.select("id", "component", "size", "sketch", F.explode("lefts").alias("half"))
+def _divided_groups(members: DataFrame) -> DataFrame:
+    """The left halves whose `n` members are not all in their largest component, `major`."""
     largest = F.max(F.struct("count", "component")).alias("largest")
     sizes = members.groupBy("half", "component").count()
     sizes = sizes.groupBy("half").agg(F.sum("count").alias("n"), largest)
-    grids = sizes.filter("n > largest.count").select(
-        "half",
-        F.col("largest.component").alias("major"),
-        F.ceil((F.col("n") - F.col("largest.count")) / tile_rows).alias("height"),
-        F.ceil(F.col("n") / tile_rows).alias("width"),
+    sizes = sizes.selectExpr(
+        "half", "n", "n - largest.count AS n_apart", "largest.component AS major"
+    )
+    return materialize(sizes.filter("n_apart > 0"))
+
+
+def _without_loners(
+    members: DataFrame, crowded: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Drop the members of crowded groups that their `own` shingles keep from any link there."""
+
+    def hashed(chunk: pa.Array) -> list[np.ndarray]:
+        return [hashes.view(np.int64) for hashes in hashed_sets(chunk, similarity.shingle_words)]
+
+    inside = materialize(lookup(members, crowded, ["half"], "semi"))
+    sizes = inside.select("id", "size", "sketch").distinct().groupBy("id")
+    sizes = materialize(sizes.agg(F.sum("size").alias("size_of_id")))
+    shingle = F.explode(map_texts(hashed, F.col("text"), "array<long>")).alias("shingle")
+    own = (
+        lookup(texts, sizes, ["id"], "semi")
+        .select("id", shingle)
+        .groupBy("shingle")
+        .agg(F.min("id").alias("id"), F.max("id").alias("last"))
+        .filter("id = last")
+        .groupBy("id")
+        .count()
     )
+    # Where an id has several texts, the others might hold some of the shingles counted for it.
+    own_shingles = F.expr("greatest(0, count - size_of_id + size)")
+    inside = inside.join(materialize(sizes.join(own, "id", "left")), "id")
+    inside = inside.filter(100 * own_shingles <= (100 - similarity.percent) * F.col("size"))
+    inside = materialize(
+        inside.withColumn("margin", similarity.margin(F.col("size"), own_shingles))
+    )
+
+    best = materialize(inside.groupBy("half").agg(F.max("margin").alias("best_margin")))
+    hopeful = (
+        lookup(inside, best, ["half"]).filter("margin + best_margin >= 0").select(members.columns)
+    )
+    return materialize(lookup(members, crowded, ["half"], "anti").unionByName(hopeful))
+
+
+def _pairs_still_apart(
+    members: DataFrame, divided: DataFrame, similarity: Similarity, tile_rows: int
+) -> DataFrame:
+    """Pairs from different components that share a left half and that could be linked.
 
-    height, width, tile = F.col("height"), F.col("width"), F.col("tile")
+    The buckets of one left half are screened together. The members of the largest component need
+    no comparison among themselves, so they are only columns of tiles; the others are also rows.
+    """
+    height, width = (F.ceil(F.col(name) / tile_rows) for name in ("n_apart", "n"))
+    tile = F.col("tile")
     down, across = F.pmod(F.xxhash64("id"), height), F.pmod(F.xxhash64("id"), width)
     is_major = F.col("component") == F.col("major")
     as_column = F.transform(F.sequence(F.lit(0), height - 1), lambda i: i * width + across)
     as_row = F.sequence(down * width, (down + 1) * width - 1)
     own_tiles = F.when(is_major, as_column).otherwise(F.array_union(as_column, as_row))
     tiles = (
-        members.join(materialize(grids), "half")
+        lookup(members, divided, ["half"], "inner")
         .withColumn("tile", F.explode(own_tiles))
         .select(
             *("half", "tile", "id", "component", "size", "sketch"),
@@ -218,7 +269,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
                 ours = shingle_set(first, similarity.shingle_words)
                 total = len(ours) + len(theirs)
                 different = total - 2 * len(ours & theirs)
-                verdicts.append(total > 0 and similarity.allows(total, different))
+                verdicts.append(total > 0 and similarity.margin(total, different) >= 0)
         return pa.array(verdicts, pa.bool_())
 
     raw = texts.select("id", F.col("text").cast("binary"))

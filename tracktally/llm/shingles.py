@@ -42,9 +42,9 @@ class Similarity:
         no_half = (1 - (self.percent / 100) ** self.half_rows) ** self.n_halves
         return 1 - (1 - no_half) ** 2
 
-    def allows(self, total, different):
-        """Whether sets of `total` summed size are linked if `different` shingles are in one only."""
-        return (100 + self.percent) * different <= (100 - self.percent) * total
+    def margin(self, total, different):
+        """Negative unless sets of `total` summed size, with `different` unshared shingles, link."""
+        return (100 - self.percent) * total - (100 + self.percent) * different
 
 
 def fingerprints(texts: pa.Array, similarity: Similarity) -> list[tuple]:
@@ -53,7 +53,7 @@ def fingerprints(texts: pa.Array, similarity: Similarity) -> list[tuple]:
     random = np.random.default_rng(similarity.seed)
     multipliers = random.integers(0, 2**64, (n_minhashes, 1), np.uint64) | np.uint64(1)
 
-    sets = list(_hashed_sets(texts, similarity.shingle_words))
+    sets = list(hashed_sets(texts, similarity.shingle_words))
     minima = np.full((len(sets), n_minhashes), np.iinfo(np.uint64).max)
     for least, shingles in zip(minima, sets):
         for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
@@ -70,6 +70,20 @@ def fingerprints(texts: pa.Array, similarity: Similarity) -> list[tuple]:
     ]
 
 
+def hashed_sets(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
+    """The sorted, distinct 64-bit hashes of each text's shingles."""
+    words, bounds = split_words(pc.ascii_lower(texts))
+    # Zeros after each text fill up the only shingle of a text that has too few words.
+    padded = np.insert(hash_words(words), np.repeat(bounds[1:], n_words - 1), 0)
+    n_starts = len(padded) - n_words + 1
+    shingles = reduce(combine, (padded[shift : shift + n_starts] for shift in range(n_words)))
+    for number, (first, end) in enumerate(pairwise(bounds.tolist())):
+        start = first + number * (n_words - 1)
+        count = max(end - first - n_words + 1, min(end - first, 1))
+        ordered = np.sort(shingles[start : start + count])
+        yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
 def shingle_set(text: bytes, n_words: int) -> set[tuple[bytes, ...]]:
     """The shingles themselves, unhashed."""
     words = text.lower().split()
@@ -100,23 +114,10 @@ def possible_links(
             bits = np.bitwise_count(first[part, :, None] ^ second).sum(axis=1, dtype=np.int32)
             sizes, others = row_sizes[down[part], None], column_sizes[across]
             different = np.maximum(bits, np.abs(sizes - others))
-            i, j = np.nonzero(similarity.allows(sizes + others, different))
+            i, j = np.nonzero(similarity.margin(sizes + others, different) >= 0)
             yield down[part][i], across[j]
 
 
-def _hashed_sets(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
-    words, bounds = split_words(pc.ascii_lower(texts))
-    # Zeros after each text fill up the only shingle of a text that has too few words.
-    padded = np.insert(hash_words(words), np.repeat(bounds[1:], n_words - 1), 0)
-    n_starts = len(padded) - n_words + 1
-    shingles = reduce(combine, (padded[shift : shift + n_starts] for shift in range(n_words)))
-    for number, (first, end) in enumerate(pairwise(bounds.tolist())):
-        start = first + number * (n_words - 1)
-        count = max(end - first - n_words + 1, min(end - first, 1))
-        ordered = np.sort(shingles[start : start + count])
-        yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
-
-
 def _sketch(shingles: np.ndarray) -> bytes:
     """A bitmap in which every shingle flips one bit, so shared shingles cancel in an XOR."""
     n_bits = max(_LEAST_SKETCH_BITS, 2 << len(shingles).bit_length())
