@@ -1,4 +1,4 @@
-"""All addresses, numbers and names in these tests are made up."""
+"""All addresses, numbers, names and credentials in these tests are made up."""
 
 import hashlib
 import re
@@ -39,6 +39,14 @@ PLAIN_RULES = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits_of(value)) <= 15),
 }
 
+# What the sample documents hold beside that: numbers that stand too close together for the
+# patterns to tell apart, and credentials.
+SAMPLE_VALUES = re.compile(
+    r'(?P<credential>password=[0-9a-f]+|AKIA[A-Z0-9]{16}|(?<=")[0-9a-f]{40})'
+    r"|(?P<card>[0-9]{16})|(?P<phone>\+1 \([0-9]{3}\) 555-[0-9]{4})",
+    re.IGNORECASE,
+)
+
 
 def plain_spans(text):
     return [
@@ -102,6 +110,8 @@ def test_the_field_adds_what_patterns_miss_and_redaction_replaces_both(spark, ta
         "or kim [at] example [dot] org today": "or <EMAIL> today",
         "ring (202) 555-0143. Or +1 (202) 555-0143!": "ring <PHONE>. Or <PHONE>!",
         "ask Dr. Ada Quill about 123-45-6789": "ask Dr. <NAME> about <NATIONAL_ID>",
+        'set key = "00ab12cd34ef56ab78cd90ef12ab34cd" now': 'set key = "<CREDENTIAL>" now',
+        "in commit 00ab12cd34ef56ab78cd90ef12ab34cd": "in commit 00ab12cd34ef56ab78cd90ef12ab34cd",
         "paid 4111 1111 1111 1111 from 10.0.0.7": "paid <CARD> from <IP>",
         "both 4111111111111111@example.com here": "both <EMAIL> here",
         "not 4111111111111112 nor 999.10.0.7 either": "not 4111111111111112 nor 999.10.0.7 either",
@@ -135,10 +145,19 @@ def test_the_query_holds_the_pattern_spans_and_leaves_clean_documents_alone(spar
     result = personal_data_spans(spark, f"{data_root}/sf0.01")
     assert plan_of(result).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(result)
     found = {row.doc_id: row for row in result.collect()}
+    n_credentials = n_found = 0
     for doc_id, text in sample_rows(data_root, "documents", "doc_id", "text"):
         spans = plain_spans(text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
-        assert found[doc_id] == (
-            doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+        assert found[doc_id][:-1] == (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest())
+        base, everything = (
+            set(joined.split(",")) - {""} for joined in (listed, found[doc_id].spans)
         )
+        present = {f"{m.lastgroup}:{m.start()}:{m.end()}" for m in SAMPLE_VALUES.finditer(text)}
+        assert base <= everything <= base | present
+
+        credentials = {span for span in present if span.startswith("credential")}
+        n_credentials += len(credentials)
+        n_found += len(credentials & everything)
+    assert n_found >= 0.85 * n_credentials > 0

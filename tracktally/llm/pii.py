@@ -2,7 +2,7 @@
 
 The patterns find the regular forms. The field reads the shapes of words and of their neighbours,
 and adds what they miss: disguised addresses, national phone formats, account numbers, titled
-names. Tagging is one pass over the texts, without a shuffle.
+names, passwords and keys. Tagging is one pass over the texts, without a shuffle.
 """
 
 import re
@@ -21,11 +21,11 @@ from tracktally.llm.pii_patterns import PATTERN_KINDS, Span, fails_its_check, pa
 from tracktally.llm.texts import map_texts, split_words, word_shapes
 
 # Kind number n has the tag 2n + 1 on its first word and 2n + 2 on the others.
-KINDS = (*PATTERN_KINDS, "national_id", "iban", "name")
+KINDS = (*PATTERN_KINDS, "national_id", "iban", "name", "credential")
 # Words that announce personal data. They keep their spelling; all others are seen as shapes.
 CUES = (
     *("email", "[at]", "(at)", "[dot]", "(dot)", "ip", "card", "phone", "tel", "call", "fax"),
-    *("ssn", "iban", "mr", "mrs", "ms", "dr", "prof"),
+    *("ssn", "iban", "mr", "mrs", "ms", "dr", "prof", "password", "token", "secret", "bearer"),
 )
 MAX_EXAMPLES = 5000
 MAX_EXAMPLE_CHARS = 1000
@@ -138,13 +138,16 @@ def _features(form: str) -> list[str]:
     if not (found := _CORE.search(form)):
         return ["any", "no letter or digit"]
     core = found[0]
-    marks = re.sub("[Aa9]", "", core)
+    marks, outline = re.sub("[Aa9]", "", core), _RUN.sub(r"\1", core)
+    classes = "".join(sorted(set(core)))
     return [
         "any",
         "shape=" + _LETTERS.sub(r"\1\1", core),
-        "outline=" + _RUN.sub(r"\1", core),
+        f"outline={outline}",
         f"marks={marks}",
-        "classes=" + "".join(sorted(set(core))),
+        f"classes={classes}",
+        f"classes={classes} length={len(core).bit_length()}",
+        f"classes={classes} runs={min(len(outline), 6)}",
         f"digits={min(core.count('9'), 21)}",
         f"ending={form[found.end() :][:1]}",
     ]

@@ -18,8 +18,8 @@ from tracktally.sources.tables import from_records
 
 LABELLED_TEXT = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
-# In these formats # is a digit, % a hex digit, ^ a capital and ~ a few small letters.
-# Angle brackets enclose the personal data.
+# In these formats # is a digit, % a hex digit, ^ a capital, * a capital or a digit, and ~ a few
+# small letters. Angle brackets enclose the personal data.
 FORMATS = {
     "email": (
         *("<~@~.com>", "<~.~@~.org>", "<~.##@~#.~.com>", "<^~_~#@~-~.de>", "email: <~@~.net>"),
@@ -44,6 +44,11 @@ FORMATS = {
         *("<^^####################>", "IBAN <^^##^^^^##############>"),
     ),
     "name": ("Mr. <^~>", "Mrs. <^~ ^~>", "Ms <^~ ^~>", "Dr. <^~ ^~>", "Prof. <^~ ^. ^~>"),
+    "credential": (
+        *(f"<~={'%' * 16}>", f"<~={'%' * 32}>", f"<~_~={'%' * 24}>", f'~ = "<{"%" * 40}>'),
+        *(f"<^^^^{'*' * 15}#>", f"<^^^^{'*' * 8}#{'*' * 7}>", f"Bearer <{'%' * 32}>"),
+        "password: <^~##~>",
+    ),
 }
 # Things that look a little like personal data and are none.
 DECOYS = (
@@ -52,13 +57,14 @@ DECOYS = (
     *("^~ #.#", "version #", "v#.##.#", "#.#.#", "^^ ^^-^^ #.#", "$#,###.##", "-##.######"),
     *("+##", "+#.#", "(####)", "(###)", "###-###", "## ## ##", "^^^^ ###-#-##-######-#", "@~"),
     *("https://~.~.com/~/####", "www.~.org", "~.~", "~_##.~", "^~ ^~", "^~. ^~ ^~", "^^-#####"),
-    *("~ @ ~", "%" * 32, '~ = "' + "%" * 40 + '"', "~=" + "%" * 18, "^^^^^#^^#^^^^#^^^^#^"),
+    *("~ @ ~", "%" * 32, "%" * 40, "~=##", "~=~", '~ = "~', "~ = ###", "^^#", "^#^", "^^^####"),
     *("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "call ~", "card ~", "phone ^~", "email ~", "Dr ~"),
-    *("^. ^~", "^~ ^. ^~", "^~. ^~. ^. ^~", "^" * 20),
+    *("^. ^~", "^~ ^. ^~", "^~. ^~. ^. ^~", "^" * 20, "token ~", "password ~", "secret ^~"),
 )
 
 _ALPHABETS = {"#": string.digits, "%": "0123456789abcdef", "^": string.ascii_uppercase}
-_ENDINGS = ("", "", "", "", ".", ",", ";", ")", "!!", "***")
+_ALPHABETS["*"] = string.ascii_uppercase + string.digits
+_ENDINGS = ("", "", "", "", ".", ",", ";", ")", '"', "!!", "***")
 _SNIPPET_CHARS = 200
 
 
