@@ -30,7 +30,8 @@ LAYOUTS = {
     "clutter inside": f'<article>{STORY}<div class="ad">{prose(4, 30)}</div><form><p>{prose(5, 9)}'
     f'</p></form><div class="comments">{COMMENTS}</div></article>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>{prose(5, 8)}</table>",
-    "in a form": f'<form><div class="has-sidebar"><nav>{LINKS}</nav><div>{STORY}</div></form>',
+    "in a form": f'<form><div class="sidebar-left"><nav>{LINKS}</nav><div>{STORY}</div></form>',
+    "modifiers": f'<h1>{TITLE}</h1><div class="has-comments tag-social">{STORY.split("</h1>")[1]}',
     "nothing else": STORY,
 }
 

@@ -51,6 +51,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# A class such as "has-comments" says what is near an element, not what it is.
+_MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -167,7 +169,7 @@ def _hint(tag: str, attributes: str) -> str:
     words = set()
     if values:
         names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
         if words & _BOILERPLATE_WORDS or "display:none" in values.get("style", "").replace(" ", ""):
             return BOILERPLATE_HINT
     return CONTENT_HINT if tag in _CONTENT_TAGS or words & _CONTENT_WORDS else ""

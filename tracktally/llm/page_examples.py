@@ -96,7 +96,7 @@ class _MadeUpPage:
         return f'<div class="{name}">{inner}</div>'
 
     def _wrapped(self, inner: str) -> str:
-        start = self.rng.choice(["", "", "", "div", "div", 'div class="with-sidebar"', "form"])
+        start = self.rng.choice(["", "", "", "div", "div", 'div class="sidebar-left"', "form"])
         if not start or (start != "div" and "<h1>" not in inner):
             return inner
         return f"<{start}>{inner}</{start.split()[0]}>"

@@ -67,7 +67,7 @@ def profiles(nodes: Sequence[Node]) -> list[Profile]:
 
 def _surroundings(nodes: Sequence[Node]) -> tuple[list[bool], list[int]]:
     """Whether each node is fenced off, and 1 if it is named as content or 2 if in an article."""
-    # A form around the whole page, or a layout called "with-sidebar", fences nothing off.
+    # A form around the whole page, or a layout called "sidebar-left", fences nothing off.
     is_frame = [False] * len(nodes)
     most_text = (nodes[0].n_chars - nodes[0].n_link_chars) / 2
     holds_headline = [node.tag in ("h1", "main") for node in nodes]
