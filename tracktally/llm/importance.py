@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from tracktally.distributed.joins import lookup
 from tracktally.distributed.ordering import with_running_totals
 from tracktally.llm.frames import column, stable_sample, text_of, with_fields
-from tracktally.llm.texts import chunks, combine, hash_words, map_texts, split_words, word_shapes
+from tracktally.llm.texts import (
+    chunks,
+    combine,
+    hash_words,
+    limit_batches,
+    map_texts,
+    split_words,
+    word_shapes,
+)
 from tracktally.settings import SEED
 from tracktally.storage.scratch import materialize
 
@@ -45,6 +53,7 @@ def count_ngrams(docs: DataFrame, text: str = "text", n_buckets: int = N_BUCKETS
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "n": counts[used]})
 
+    limit_batches(docs.sparkSession)
     partial = docs.select(text_of(text)).mapInArrow(count, "bucket long, n long")
     totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), n_buckets)

@@ -8,14 +8,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # Working arrays are many times the size of their text, so a batch is taken this much at a time.
 CHUNK_BYTES = 1 << 20
+# A batch is held outside the JVM's heap and again in Python. Spark's own limit is 64 MB.
+BATCH_BYTES = 1 << 22
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHAPES = bytes.maketrans(
     (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode()
     + bytes(range(128, 256)),
@@ -23,6 +26,12 @@ _SHAPES = bytes.maketrans(
 )
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python at most `BATCH_BYTES` at a time, unless the session sets a limit."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices of about `CHUNK_BYTES`. A text is never cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -34,6 +43,7 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
 
 def map_texts(function: Callable[[pa.Array], list], texts: Column, returns: str) -> Column:
     """Apply `function`, which gives one value of type `returns` per text, chunk by chunk."""
+    limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
