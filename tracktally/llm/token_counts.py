@@ -86,9 +86,7 @@ def count_tokens(
 
     folder = Folder(spark, cache) / f"tokenizer={tokenizer.version_digest()}"
     wanted = keys.select("digest").distinct()
-    misses = materialize(wanted.join(_entries(folder), "digest", "anti"))
-    if n_misses := misses.count():
-        new = _texts_of(misses, n_misses, texts.select("digest", "text"))
+    if (new := _misses(texts.select("digest", "text"), wanted, folder)) is not None:
         new = new.select("digest", _n_tokens(tokenizer)("text").alias("n_tokens"))
         new.write.mode("append").parquet(folder.path)
 
@@ -99,16 +97,19 @@ def count_tokens(
 
 
 def _entries(folder: Folder) -> DataFrame:
-    if not folder.exists():
-        return folder.spark.createDataFrame([], _CACHE_ENTRY).limit(0)
     return folder.spark.read.schema(_CACHE_ENTRY).parquet(folder.path)
 
 
-def _texts_of(misses: DataFrame, n_misses: int, texts: DataFrame) -> DataFrame:
-    """One text per missing digest. Copies are merged in each task before the only shuffle."""
-    if n_misses <= max_broadcast_rows(texts.sparkSession):
-        return texts.join(F.broadcast(misses), "digest", "semi").dropDuplicates(["digest"])
-    return texts.dropDuplicates(["digest"]).join(misses, "digest", "semi")
+def _misses(texts: DataFrame, wanted: DataFrame, folder: Folder) -> DataFrame | None:
+    """One text per digest that the cache lacks. Copies merge in each task before the shuffle."""
+    if not folder.exists():
+        return texts.dropDuplicates(["digest"])
+    missing = materialize(wanted.join(_entries(folder), "digest", "anti"))
+    n_missing = missing.count()
+    if n_missing > max_broadcast_rows(folder.spark):
+        return texts.dropDuplicates(["digest"]).join(missing, "digest", "semi")
+    few = texts.join(F.broadcast(missing), "digest", "semi")
+    return few.dropDuplicates(["digest"]) if n_missing else None
 
 
 def _n_tokens(tokenizer: TokenizerFile) -> Callable[[str], Column]:
