@@ -87,7 +87,7 @@ def test_a_common_passage_costs_no_comparisons_among_those_who_share_it(spark, m
 
     monkeypatch.setattr(near_duplicates, "_pairs_still_apart", note_and_screen)
     docs = [(i, f"{prose(0, 100)} {prose(i, 40)}") for i in range(1, 3000)]
-    found = near_duplicate_groups(frame(spark, [*docs, (0, docs[0][1] + " ba")]), tile_rows=64)
+    found = near_duplicate_groups(frame(spark, [*docs, (0, docs[0][1] + " ba")]), tile_rows=8)
     assert found.filter("NOT kept").collect() == [(1, 136, 0, False)]
     assert sum(compared) < len(docs)
 

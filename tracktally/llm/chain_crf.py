@@ -5,6 +5,7 @@ them. A border always has the tag `OUTSIDE`. A token's scores come from the feat
 symbol and of its two neighbours, so features are computed once per distinct symbol.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ OUTSIDE = 0
 
 _NEIGHBOURS = (-1, 0, 1)
 _IMPOSSIBLE = -1e4
+# Rarer features would let the model memorise its examples instead of learning their shapes.
+_MIN_USES = 3
 
 
 @dataclass(frozen=True)
@@ -34,11 +37,12 @@ class ChainCrf:
         described: Sequence[Sequence[str]],
         tags: np.ndarray,
         n_tags: int,
-        n_steps: int = 50,
+        n_steps: int = 100,
         l2: float = 0.05,
     ) -> "ChainCrf":
         """Maximise the likelihood of `tags`; `described[s]` names the features of symbol `s`."""
-        features = number_features(described)
+        uses = Counter(name for symbol in symbols.tolist() for name in described[symbol])
+        features = number_features([[name for name, n in uses.items() if n >= _MIN_USES]])
         owners, owned = feature_pairs(described, features)
         truth = np.eye(n_tags)[tags]
         true_moves = truth[:-1].T @ truth[1:]
@@ -54,7 +58,7 @@ class ChainCrf:
             return [np.stack(by_feature), moves - true_moves]
 
         shapes = [(len(_NEIGHBOURS), len(features), n_tags), (n_tags, n_tags)]
-        return cls(features, *adam(gradients, shapes, n_steps, rate=0.3, l2=l2))
+        return cls(features, *adam(gradients, shapes, n_steps, rate=0.15, l2=l2))
 
     def tag(self, symbols: np.ndarray, described: Sequence[Sequence[str]]) -> np.ndarray:
         """The most likely tags of all tokens."""

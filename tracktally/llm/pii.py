@@ -149,6 +149,8 @@ def _features(form: str) -> list[str]:
         f"classes={classes} length={len(core).bit_length()}",
         f"classes={classes} runs={min(len(outline), 6)}",
         f"digits={min(core.count('9'), 21)}",
+        f"opening={form[: found.start()][-1:]} length={len(core).bit_length()}",
+        f"head={core[:4]} length={min(len(core), 41)} classes={classes}",
         f"ending={form[found.end() :][:1]}",
     ]
 

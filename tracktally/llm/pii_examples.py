@@ -47,7 +47,7 @@ FORMATS = {
     "credential": (
         *(f"<~={'%' * 16}>", f"<~={'%' * 32}>", f"<~_~={'%' * 24}>", f'~ = "<{"%" * 40}>'),
         *(f"<^^^^{'*' * 15}#>", f"<^^^^{'*' * 8}#{'*' * 7}>", f"Bearer <{'%' * 32}>"),
-        "password: <^~##~>",
+        *("password: <^~##~>", f'"<{"%" * 40}>', f'~: "<{"%" * 32}>'),
     ),
 }
 # Things that look a little like personal data and are none.
@@ -60,6 +60,7 @@ DECOYS = (
     *("~ @ ~", "%" * 32, "%" * 40, "~=##", "~=~", '~ = "~', "~ = ###", "^^#", "^#^", "^^^####"),
     *("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "call ~", "card ~", "phone ^~", "email ~", "Dr ~"),
     *("^. ^~", "^~ ^. ^~", "^~. ^~. ^. ^~", "^" * 20, "token ~", "password ~", "secret ^~"),
+    *("^~ ^~ ^~", "^~ ^~ ^~ ^~ ^~ ^~", "^~ ^~ ^~ ^~ ^~ ^~ ^~ ^~ ^~ ^~", "^~.*** ^~", "^~, ^~, ^~"),
 )
 
 _ALPHABETS = {"#": string.digits, "%": "0123456789abcdef", "^": string.ascii_uppercase}
