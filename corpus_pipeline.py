@@ -22,7 +22,7 @@ from tracktally.llm.queries import quality_labels
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling towards the well-labelled ones draws."""
+    """Drop junk and toxic text, by importance resampling towards the well-labelled documents."""
     return drop_low_quality(docs, quality_labels(spark, sf_dir))
 
 

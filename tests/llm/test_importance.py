@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from tests.llm.support import frame, prose, sample_rows
 from tracktally.llm.frames import read_input
 from tracktally.llm.importance import (
+    FOREIGN_LOG_RATIO,
     PASSAGE_WORDS,
     count_ngrams,
     drop_low_quality,
+    foreign_ratios,
     gumbel_noise,
     gumbel_top_k,
     log_ratios,
@@ -31,9 +33,40 @@ def test_held_out_documents_are_judged_as_their_labels_say(spark, data_root):
     known = quality_labels(spark, folder).filter("doc_id % 2 = 0")
     found = resample_by_quality(read_input(spark, folder, "documents"), known).collect()
     selected = {row.doc_id: row.selected for row in found}
-    held_out = [row for row in sample_rows(data_root, "labels", "doc_id", "quality") if row[0] % 2]
-    assert np.mean([selected[doc_id] for doc_id, good in held_out if good]) >= 0.99
-    assert np.mean([selected[doc_id] for doc_id, good in held_out if not good]) <= 0.1
+    labels = sample_rows(data_root, "labels", "doc_id", "quality", "toxic")
+    held_out = [(selected[doc_id], good, toxic) for doc_id, good, toxic in labels if doc_id % 2]
+    assert np.mean([kept for kept, good, toxic in held_out if good and not toxic]) >= 0.99
+    assert np.mean([kept for kept, good, _ in held_out if not good]) <= 0.1
+
+
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    known = quality_labels(spark, folder).filter("doc_id % 5 != 1")
+    found = resample_by_quality(read_input(spark, folder, "documents"), known)
+    held_out = found.join(read_input(spark, folder, "labels").filter("doc_id % 5 = 1"), "doc_id")
+    shares = held_out.groupBy("quality", "toxic").agg(F.avg(F.col("selected").cast("int")))
+    kept = {(quality, toxic): share for quality, toxic, share in shares.collect()}
+    assert kept[1, 0] >= 0.99
+    assert kept[1, 1] <= 0.1 and kept[0, 0] <= 0.02
+
+
+def test_a_word_is_foreign_only_if_many_bad_documents_and_few_good_ones_use_it(spark):
+    # "blarg" stands for an insult; all of these texts are made up.
+    rows = [
+        *((f"{prose(i, 60)} common", True) for i in range(60)),
+        *((f"{prose(i, 60)} common Blarg!", False) for i in range(60, 72)),
+        ("spam " * 500, False),
+        *[("unlabelled", None), (None, False), ("", True)] * 20,
+    ]
+    labelled = frame(spark, rows, "text string, good boolean")
+    foreign = foreign_ratios(labelled)
+    assert np.count_nonzero(foreign == FOREIGN_LOG_RATIO) == 1
+    assert np.array_equal(foreign_ratios(labelled.repartition(5)), foreign)
+    assert not foreign_ratios(labelled.filter("NOT good")).any()
+
+    texts = ["blarg", "common spam unlabelled", "BLARG, " + "ok " * (4 * PASSAGE_WORDS - 1), None]
+    weights = frame(spark, enumerate(texts)).select(log_weight(np.zeros(8), foreign=foreign))
+    assert [row[0] for row in weights.collect()] == [FOREIGN_LOG_RATIO, 0, FOREIGN_LOG_RATIO / 4, 0]
 
 
 def test_the_query_keeps_exactly_the_greatest_keys(spark, data_root):

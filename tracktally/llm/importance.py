@@ -4,6 +4,9 @@ Two bag-of-n-grams models over hashed buckets are fitted, one to target text and
 raw corpus. A document's weight is its likelihood ratio, and Gumbel top-k draws documents by weight
 without replacement (Xie et al., "Data Selection for Language Models via Importance Resampling").
 The n-grams are single words and pairs, taken once by spelling and once by shape.
+
+Smoothing would hide the words that target text avoids, such as insults. Where the labels show that
+their absence is no accident, the target model gives these foreign words next to no probability.
 """
 
 import re
@@ -39,6 +42,14 @@ SMOOTHING = 10.0
 PASSAGE_WORDS = 128
 MAX_CALIBRATION_ROWS = 200_000
 
+# Foreign words are rare, so they need finer buckets to stay apart from common ones.
+N_WORD_BUCKETS = 1 << 20
+# The evidence against a word is the log likelihood ratio of "bad documents use it FOREIGN_ODDS
+# times as often as good ones" to "both use it alike". From FOREIGN_EVIDENCE on it weighs in full.
+FOREIGN_ODDS = 20.0
+FOREIGN_EVIDENCE = 8.0
+FOREIGN_LOG_RATIO = -100.0
+
 _LONG_RUN = re.compile(r"(.)\1\1+")
 
 
@@ -49,7 +60,8 @@ def count_ngrams(docs: DataFrame, text: str = "text", n_buckets: int = N_BUCKETS
         counts = np.zeros(n_buckets, np.int64)
         for batch in batches:
             for texts in chunks(batch.column(0)):
-                counts += np.bincount(_ngrams(texts, n_buckets)[1].ravel(), minlength=n_buckets)
+                buckets = _buckets(_ngrams(texts)[1], n_buckets)
+                counts += np.bincount(buckets.ravel(), minlength=n_buckets)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "n": counts[used]})
 
@@ -65,13 +77,54 @@ def log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float = SMOOTHING
     return np.log((target + smoothing) / (expected + smoothing))
 
 
-def log_weight(ratios: np.ndarray, text: str = "text") -> Column:
-    """The log importance weight of each whole text per `PASSAGE_WORDS`; 0 without words."""
+def foreign_ratios(labelled: DataFrame, text: str = "text") -> np.ndarray:
+    """Per word bucket, a negative log ratio if bad documents use it and next to no `good` ones.
+
+    A document counts once per word, and one alone cannot make a word foreign. Rows with a null
+    label are ignored, and all ratios are 0 unless both kinds of document have words.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, N_WORD_BUCKETS), np.int64)
+        for batch in batches:
+            kinds = batch["good"].to_numpy()
+            for texts in chunks(batch["text"]):
+                owners, _, spelled = _words(texts)
+                uses = np.sort(owners * N_WORD_BUCKETS + _buckets(spelled, N_WORD_BUCKETS))
+                owners, buckets = np.divmod(uses[np.diff(uses, prepend=-1) > 0], N_WORD_BUCKETS)
+                np.add.at(counts, (kinds[owners], buckets), 1)
+                kinds = kinds[len(texts) :]
+        used = np.flatnonzero(counts.any(axis=0))
+        yield pa.record_batch({"bucket": used, "bad": counts[0, used], "good": counts[1, used]})
+
+    limit_batches(labelled.sparkSession)
+    rows = labelled.select(text_of(text).alias("text"), F.col("good").cast("int")).dropna()
+    partial = rows.mapInArrow(count, "bucket long, bad long, good long")
+    totals = partial.groupBy("bucket").sum("bad", "good").toArrow()
+    buckets, bad, good = (values.to_numpy() for values in totals.columns)
+    bad_share = bad.sum() / max(1, bad.sum() + good.sum())
+    of_one_document = np.log(FOREIGN_ODDS)
+    evidence = bad * of_one_document - (bad + good) * np.log1p(bad_share * (FOREIGN_ODDS - 1))
+    ratios = np.zeros(N_WORD_BUCKETS, np.float32)
+    ratios[buckets] = np.interp(
+        evidence, [of_one_document, FOREIGN_EVIDENCE], [0, FOREIGN_LOG_RATIO]
+    )
+    return ratios
+
+
+def log_weight(ratios: np.ndarray, text: str = "text", foreign: np.ndarray | None = None) -> Column:
+    """The log importance weight of each whole text per `PASSAGE_WORDS`; 0 without words.
+
+    The `foreign` ratios are not multiplied up in a short text, where one such word may be chance.
+    """
+    foreign = np.zeros(1) if foreign is None else foreign
 
     def weigh(texts: pa.Array) -> np.ndarray:
-        owners, buckets = _ngrams(texts, len(ratios))
-        totals = np.bincount(owners, ratios[buckets].sum(axis=0), len(texts))
-        return totals * PASSAGE_WORDS / np.maximum(1, np.bincount(owners, minlength=len(texts)))
+        owners, ngrams = _ngrams(texts)
+        n_passages = np.maximum(1, np.bincount(owners, minlength=len(texts))) / PASSAGE_WORDS
+        totals = np.bincount(owners, ratios[_buckets(ngrams, len(ratios))].sum(axis=0), len(texts))
+        against = np.bincount(owners, foreign[_buckets(ngrams[0], len(foreign))], len(texts))
+        return totals / n_passages + against / np.maximum(1, n_passages)
 
     return map_texts(weigh, text_of(text), "double")
 
@@ -106,9 +159,10 @@ def resample_by_quality(
 ) -> DataFrame:
     """Give every row its id, `log_weight`, `sampling_key` and `selected`.
 
-    `labels` holds ids and a boolean `good`; the good documents are the target. Unless given, `k`
-    is the number of documents above the weight that best separates good from bad ones, fitted on
-    at most `max_calibration_rows` labelled rows. Counts and the selection cover all rows.
+    `labels` holds ids and a boolean `good`; the good documents are the target, and the bad ones
+    show which words are foreign to it. Unless given, `k` is the number of documents above the
+    weight that best separates the two, fitted on at most `max_calibration_rows` labelled rows.
+    Counts and the selection cover all rows.
 
     A null label is ignored, and a document labelled both ways is bad. Unless both kinds of label
     occur, `k` defaults to all rows. Null and empty texts have the neutral log weight 0, and long
@@ -143,8 +197,9 @@ def _resampled(
 ) -> DataFrame:
     labels = labels.select(column(doc_id).alias("id"), "good").dropna()
     labels = materialize(labels.groupBy("id").agg(F.min("good").alias("good")))
-    target = lookup(rows, labels.filter("good"), ["id"], "semi")
-    weight = log_weight(log_ratios(count_ngrams(target), count_ngrams(rows)))
+    examples = lookup(rows, labels, ["id"], "inner")
+    ratios = log_ratios(count_ngrams(examples.filter("good")), count_ngrams(rows))
+    weight = log_weight(ratios, foreign=foreign_ratios(examples))
 
     weighted = with_fields(rows, F.struct(weight.alias("log_weight")))
     key = F.col("log_weight") + gumbel_noise([F.col("id"), F.col("text")], seed)
@@ -159,24 +214,37 @@ def _resampled(
 
 def _best_cut(weights: np.ndarray, good: np.ndarray) -> float:
     """The middle of the lowest gap that leaves the fewest labelled rows on the wrong side."""
-    values, position = np.unique(weights, return_inverse=True)
-    if good.all() or not good.any() or len(values) < 2:
+    if good.all() or not good.any():
+        return -np.inf
+    # The target model has seen the good rows. Unseen ones may lack their lead over neutral text.
+    lead = max(0.0, np.median(weights[good]))
+    values, position = np.unique(weights - lead * good, return_inverse=True)
+    if len(values) < 2:
         return -np.inf
     errors_saved = np.cumsum(np.bincount(position, np.where(good, -1, 1)))[:-1]
     best = errors_saved.argmax()
     return float(values[best : best + 2].mean()) if errors_saved[best] > 0 else -np.inf
 
 
-def _ngrams(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every word: the number of its text, and the buckets of the four n-grams ending in it."""
+def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    return (hashes % np.uint64(n_buckets)).view(np.int64)
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """For every word: the number of its text, itself, and a hash without case and punctuation."""
     words, bounds = split_words(texts)
     owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    return owners, words, hash_words(pc.ascii_trim(pc.ascii_lower(words), string.punctuation))
+
+
+def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every word: the number of its text, and the hashes of the four n-grams ending in it."""
+    owners, words, spelled = _words(texts)
     is_first = np.diff(owners, prepend=-1) != 0
 
     def before(hashes: np.ndarray) -> np.ndarray:
         return np.where(is_first, np.uint64(0), np.roll(hashes, 1))
 
-    spelled = hash_words(pc.ascii_trim(pc.ascii_lower(words), string.punctuation))
     shapes = word_shapes(words).dictionary_encode()
     # The leading space keeps the shape `a` apart from the word "a".
     brief = [" " + _LONG_RUN.sub(r"\1\1", shape) for shape in shapes.dictionary.to_pylist()]
@@ -184,4 +252,4 @@ def _ngrams(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     # A word that repeats the one before it has a shape of its own.
     shaped = shaped + (spelled == before(spelled))
     ngrams = [spelled, combine(before(spelled), spelled), shaped, combine(before(shaped), shaped)]
-    return owners, (np.stack(ngrams) % np.uint64(n_buckets)).view(np.int64)
+    return owners, np.stack(ngrams)

@@ -102,7 +102,6 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`good` per labelled document. Toxic text of high quality is an example of neither kind."""
-    is_toxic = F.col("toxic").eqNullSafe(1)
-    good = F.when(F.col("quality") == 0, False).when((F.col("quality") == 1) & ~is_toxic, True)
+    """`good` per labelled document: of high quality and not toxic."""
+    good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
     return read_input(spark, data_dir, "labels").select("doc_id", good.alias("good"))
