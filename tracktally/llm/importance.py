@@ -9,6 +9,7 @@ Smoothing would hide the words that target text avoids, such as insults. Where t
 their absence is no accident, the target model gives these foreign words next to no probability.
 """
 
+import math
 import re
 import string
 from collections.abc import Iterator, Sequence
@@ -100,15 +101,17 @@ def foreign_ratios(labelled: DataFrame, text: str = "text") -> np.ndarray:
     limit_batches(labelled.sparkSession)
     rows = labelled.select(text_of(text).alias("text"), F.col("good").cast("int")).dropna()
     partial = rows.mapInArrow(count, "bucket long, bad long, good long")
-    totals = partial.groupBy("bucket").sum("bad", "good").toArrow()
-    buckets, bad, good = (values.to_numpy() for values in totals.columns)
-    bad_share = bad.sum() / max(1, bad.sum() + good.sum())
-    of_one_document = np.log(FOREIGN_ODDS)
-    evidence = bad * of_one_document - (bad + good) * np.log1p(bad_share * (FOREIGN_ODDS - 1))
+    totals = materialize(partial.groupBy("bucket").sum("bad", "good").toDF(*partial.columns))
+
+    bad, both = F.col("bad"), F.col("bad") + F.col("good")
+    bad_share = totals.agg(F.sum(bad) / F.sum(both)).first()[0] or 0.0
+    of_one_document = math.log(FOREIGN_ODDS)
+    evidence = bad * of_one_document - both * math.log1p(bad_share * (FOREIGN_ODDS - 1))
+    strength = (evidence - of_one_document) / (FOREIGN_EVIDENCE - of_one_document)
+    found = totals.select("bucket", strength.alias("strength")).filter("strength > 0").toArrow()
+    buckets, strengths = (values.to_numpy() for values in found.columns)
     ratios = np.zeros(N_WORD_BUCKETS, np.float32)
-    ratios[buckets] = np.interp(
-        evidence, [of_one_document, FOREIGN_EVIDENCE], [0, FOREIGN_LOG_RATIO]
-    )
+    ratios[buckets] = FOREIGN_LOG_RATIO * np.minimum(1, strengths)
     return ratios
 
 
