@@ -50,6 +50,26 @@ def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, data_root):
     assert kept[1, 1] <= 0.1 and kept[0, 0] <= 0.02
 
 
+@pytest.mark.parametrize("near", [False, True])
+def test_copies_of_one_bad_text_in_a_third_of_the_rows_let_no_toxic_text_in(spark, data_root, near):
+    folder = f"{data_root}/sf0.1"
+    docs = read_input(spark, folder, "documents").select("doc_id", "text")
+    known = quality_labels(spark, folder).filter("doc_id % 5 != 1")
+    bad = docs.join(known, "doc_id").filter("NOT good AND length(text) BETWEEN 800 AND 2000")
+    # Made-up copies; a near one ends in a word of its own.
+    text = F.concat_ws(" ", F.lit(bad.orderBy("doc_id").first().text), *(["id"] if near else []))
+    copies = spark.range(-5000, 0).select(F.col("id").alias("doc_id"), text.alias("text"))
+    known = known.union(copies.filter("doc_id >= -2000").select("doc_id", F.lit(False)))
+
+    found = resample_by_quality(docs.union(copies), known)
+    held_out = found.join(read_input(spark, folder, "labels").filter("doc_id % 5 = 1"), "doc_id")
+    shares = held_out.groupBy("quality", "toxic").agg(F.avg(F.col("selected").cast("int")))
+    kept = {(quality, toxic): share for quality, toxic, share in shares.collect()}
+    assert kept[1, 0] >= 0.99
+    assert kept[1, 1] <= 0.1 and kept[0, 0] <= 0.02
+    assert found.filter("doc_id < 0 AND NOT selected").count() == 5000
+
+
 def test_a_word_is_foreign_only_if_many_bad_documents_and_few_good_ones_use_it(spark):
     # "blarg" stands for an insult; all of these texts are made up.
     rows = [

@@ -7,6 +7,9 @@ The n-grams are single words and pairs, taken once by spelling and once by shape
 
 Smoothing would hide the words that target text avoids, such as insults. Where the labels show that
 their absence is no accident, the target model gives these foreign words next to no probability.
+
+Copies are no new evidence, so both models, the foreign words and the threshold are fitted to one
+text of each group of exact or near copies. Every row is then weighed by its own text.
 """
 
 import math
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from tracktally.distributed.joins import lookup
 from tracktally.distributed.ordering import with_running_totals
 from tracktally.llm.frames import column, stable_sample, text_of, with_fields
+from tracktally.llm.near_duplicates import near_duplicate_groups
 from tracktally.llm.texts import (
     chunks,
     combine,
@@ -81,8 +85,8 @@ def log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float = SMOOTHING
 def foreign_ratios(labelled: DataFrame, text: str = "text") -> np.ndarray:
     """Per word bucket, a negative log ratio if bad documents use it and next to no `good` ones.
 
-    A document counts once per word, and one alone cannot make a word foreign. Rows with a null
-    label are ignored, and all ratios are 0 unless both kinds of document have words.
+    A row counts once per word, and one alone cannot make a word foreign, so pass no copies. Rows
+    with a null label are ignored, and all ratios are 0 unless both kinds of document have words.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,12 +169,13 @@ def resample_by_quality(
     `labels` holds ids and a boolean `good`; the good documents are the target, and the bad ones
     show which words are foreign to it. Unless given, `k` is the number of documents above the
     weight that best separates the two, fitted on at most `max_calibration_rows` labelled rows.
-    Counts and the selection cover all rows.
+    Counts cover every group of exact or near copies once, and the selection covers all rows.
 
-    A null label is ignored, and a document labelled both ways is bad. Unless both kinds of label
-    occur, `k` defaults to all rows. Null and empty texts have the neutral log weight 0, and long
-    ones count whole. A row without an id is judged like any unlabelled one. Repeated rows share
-    their draw, so they stay or go together. Other columns are ignored; no rows give no rows.
+    A null label is ignored, and a document or group labelled both ways is a bad example. Unless
+    both kinds of example occur, `k` defaults to all rows. Null and empty texts have the neutral
+    log weight 0, and long ones count whole. A row without an id is judged like any unlabelled one.
+    Repeated rows share their draw, so they stay or go together. Other columns are ignored; no rows
+    give no rows.
     """
     rows = docs.select(column(doc_id).alias("id"), text_of(text).alias("text"))
     return _resampled(rows, labels, doc_id, k, max_calibration_rows, seed).toDF(
@@ -200,19 +205,40 @@ def _resampled(
 ) -> DataFrame:
     labels = labels.select(column(doc_id).alias("id"), "good").dropna()
     labels = materialize(labels.groupBy("id").agg(F.min("good").alias("good")))
-    examples = lookup(rows, labels, ["id"], "inner")
-    ratios = log_ratios(count_ngrams(examples.filter("good")), count_ngrams(rows))
+    rows = rows.withColumn("digest", F.xxhash64("text"))
+    originals, labels = _one_per_group(rows, labels)
+    examples = lookup(originals, labels, ["digest"], "inner")
+    ratios = log_ratios(count_ngrams(examples.filter("good")), count_ngrams(originals))
     weight = log_weight(ratios, foreign=foreign_ratios(examples))
 
     weighted = with_fields(rows, F.struct(weight.alias("log_weight")))
     key = F.col("log_weight") + gumbel_noise([F.col("id"), F.col("text")], seed)
     weighted = materialize(weighted.withColumn("sampling_key", key).drop("text"))
     if k is None:
-        labelled = lookup(weighted.select("id", "log_weight"), labels, ["id"], "inner")
-        sample = stable_sample(labelled, max_rows, seed).toArrow()
+        labelled = lookup(weighted.select("digest", "log_weight"), labels, ["digest"], "inner")
+        sample = stable_sample(labelled.dropDuplicates(["digest"]), max_rows, seed).toArrow()
         cut = _best_cut(sample["log_weight"].to_numpy(), sample["good"].to_numpy())
         k = weighted.filter(F.col("log_weight") > cut).count()
-    return gumbel_top_k(weighted, k)
+    return gumbel_top_k(weighted.drop("digest"), k)
+
+
+def _one_per_group(rows: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One text of each group of exact or near copies, and these texts' labels, both by `digest`.
+
+    A bad text stands for its group before a good one, and a good one before an unlabelled one.
+    """
+    uses = lookup(rows.select("id", "digest"), labels, ["id"]).groupBy("digest")
+    uses = materialize(uses.agg(F.count("*").alias("n"), F.min("good").alias("good")))
+    # Of all texts, only those that occur again are shuffled.
+    texts, repeated = rows.select("digest", "text"), uses.filter("n > 1").select("digest")
+    once = materialize(lookup(texts, repeated, ["digest"], "semi").distinct())
+    texts = lookup(texts, repeated, ["digest"], "anti").union(once)
+
+    members = near_duplicate_groups(texts, doc_id="digest").join(uses, "digest")
+    first = F.min(F.struct(F.isnull("good").alias("unlabelled"), "good", "digest")).alias("first")
+    chosen = materialize(members.groupBy("component_id").agg(first).select("first.*"))
+    spare = materialize(uses.select("digest").join(chosen, "digest", "anti"))
+    return lookup(texts, spare, ["digest"], "anti"), chosen.select("digest", "good").dropna()
 
 
 def _best_cut(weights: np.ndarray, good: np.ndarray) -> float:
