@@ -89,6 +89,17 @@ def test_a_word_is_foreign_only_if_many_bad_documents_and_few_good_ones_use_it(s
     assert [row[0] for row in weights.collect()] == [FOREIGN_LOG_RATIO, 0, FOREIGN_LOG_RATIO / 4, 0]
 
 
+def test_a_toxic_passage_is_not_thinned_out_by_the_text_around_it(spark):
+    # "blarg" stands for an insult; all of these texts are made up.
+    rows = [(prose(i, 60) + " blarg" * (i >= 60), i < 60) for i in range(72)]
+    foreign = foreign_ratios(frame(spark, rows, "text string, good boolean"))
+    passages = ["ok " * n + "blarg " * 5 + "ok " * (2000 - n) for n in (2000, 0, 126)]
+    scattered = ("blarg " + "ok " * (4 * PASSAGE_WORDS - 1)) * 5
+    docs = frame(spark, enumerate([*passages, scattered])).coalesce(1)
+    weights = [row[0] for row in docs.select(log_weight(np.zeros(8), foreign=foreign)).collect()]
+    assert weights == [4 * FOREIGN_LOG_RATIO] * 3 + [FOREIGN_LOG_RATIO / 4]
+
+
 def test_the_query_keeps_exactly_the_greatest_keys(spark, data_root):
     rows = quality_resampling(spark, f"{data_root}/sf0.01").collect()
     kept, dropped = (

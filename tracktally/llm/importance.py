@@ -123,6 +123,7 @@ def log_weight(ratios: np.ndarray, text: str = "text", foreign: np.ndarray | Non
     """The log importance weight of each whole text per `PASSAGE_WORDS`; 0 without words.
 
     The `foreign` ratios are not multiplied up in a short text, where one such word may be chance.
+    Nor does a long text thin them out: they weigh at least as in its worst passage, less one word.
     """
     foreign = np.zeros(1) if foreign is None else foreign
 
@@ -130,8 +131,10 @@ def log_weight(ratios: np.ndarray, text: str = "text", foreign: np.ndarray | Non
         owners, ngrams = _ngrams(texts)
         n_passages = np.maximum(1, np.bincount(owners, minlength=len(texts))) / PASSAGE_WORDS
         totals = np.bincount(owners, ratios[_buckets(ngrams, len(ratios))].sum(axis=0), len(texts))
-        against = np.bincount(owners, foreign[_buckets(ngrams[0], len(foreign))], len(texts))
-        return totals / n_passages + against / np.maximum(1, n_passages)
+        against = foreign[_buckets(ngrams[0], len(foreign))]
+        overall = np.bincount(owners, against, len(texts)) / np.maximum(1, n_passages)
+        worst = _worst_passages(owners, against, len(texts))
+        return totals / n_passages + np.minimum(overall, worst - FOREIGN_LOG_RATIO)
 
     return map_texts(weigh, text_of(text), "double")
 
@@ -255,6 +258,18 @@ def _best_cut(weights: np.ndarray, good: np.ndarray) -> float:
     return float(values[best : best + 2].mean()) if errors_saved[best] > 0 else -np.inf
 
 
+def _worst_passages(owners: np.ndarray, against: np.ndarray, n_texts: int) -> np.ndarray:
+    """Per text, the least sum of `against` over any `PASSAGE_WORDS` consecutive words."""
+    hits = np.flatnonzero(against)
+    # The gap between texts keeps a passage from reaching into the next one.
+    places = hits + owners[hits] * PASSAGE_WORDS
+    bounds = np.column_stack([np.arange(len(hits)), places.searchsorted(places + PASSAGE_WORDS)])
+    sums = np.add.reduceat(np.append(against[hits], 0), bounds.ravel(), dtype=float)[::2]
+    worst = np.zeros(n_texts)
+    np.minimum.at(worst, owners[hits], sums)
+    return worst
+
+
 def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return (hashes % np.uint64(n_buckets)).view(np.int64)
 
