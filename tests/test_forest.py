@@ -1,9 +1,7 @@
 """Scoring with stored forests and growing new ones."""
 
 import random
-from types import SimpleNamespace
 
-import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import SQLTransformer
@@ -19,9 +17,8 @@ from tracktally.operators.training import train_forest
 from tracktally.plans.training import balance
 from tracktally.schemas import FEATURE_ROWS, FEATURES, TREE_NODES, SchemaError
 from tracktally.settings import ForestSettings
-from tracktally.sources.estimators import from_sklearn
 from tracktally.sources.tables import from_records
-from tracktally.storage.registry import load_model, save_model
+from tracktally.storage.registry import load_model, read_forest, save_model
 
 SMALL = ForestSettings(n_trees=6, max_depth=5)
 GRID = [-1.0, -0.5, 0.0, 0.1 + 0.2, 0.3, 1.0]
@@ -103,22 +100,14 @@ def test_any_mllib_transformer_can_be_scored(spark, grid_rows):
     assert_same(scored, [{"row_seq": r["row_seq"], "y_pred": r["area"] > 0} for r in grid_rows])
 
 
-def test_a_scikit_learn_forest_keeps_its_own_feature_order(spark, tmp_path, grid_rows):
-    # Made up to look like a fitted estimator, so that the test needs no scikit-learn.
-    tree = SimpleNamespace(
-        node_count=3,
-        children_left=np.array([1, -1, -1]),
-        children_right=np.array([2, -1, -1]),
-        feature=np.array([1, -2, -2]),
-        threshold=np.array([0.0, -2.0, -2.0]),
-        value=np.array([[[4.0, 4.0]], [[3.0, 1.0]], [[1.0, 3.0]]]),
-    )
-    estimator = SimpleNamespace(
-        classes_=np.array([False, True]),
-        feature_names_in_=np.array(["scores", "area"]),
-        estimators_=[SimpleNamespace(tree_=tree)] * 2,
-    )
-    save_model(from_sklearn(spark, estimator), str(tmp_path))
+def test_an_outside_forest_keeps_its_own_feature_order(spark, tmp_path, grid_rows):
+    tree = [(0, 1, 0.0, 1, 2, 0.5), (1, -1, -2.0, -1, -1, 0.25), (2, -1, -2.0, -1, -1, 0.75)]
+    nodes = [dict(zip(TREE_NODES.names, (tree_no, *node))) for tree_no in (0, 1) for node in tree]
+    path = f"{tmp_path}/outside"
+    from_records(spark, nodes, TREE_NODES).write.parquet(path)
+    with pytest.raises(ValueError, match="colour"):
+        read_forest(spark, path, ["scores", "colour"])
+    save_model(read_forest(spark, path, ["scores", "area"]), str(tmp_path))
     scored = score(from_records(spark, grid_rows, FEATURE_ROWS), load_model(spark, str(tmp_path)))
     expected = [{"row_seq": r["row_seq"], "p_true": 0.25 + (r["area"] > 0) / 2} for r in grid_rows]
     assert_same(scored, expected)

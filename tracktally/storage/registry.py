@@ -1,6 +1,7 @@
 """Saved models, and the registry that numbers them and says which one is in production."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
 from urllib.parse import unquote
@@ -10,7 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tracktally.operators.forest import Forest
-from tracktally.schemas import DOUBLE, FOREST_NODES, MODEL_VERSIONS, STRING, TREE_NODES, schema_of
+from tracktally.schemas import (
+    DOUBLE,
+    FEATURES,
+    FOREST_NODES,
+    MODEL_VERSIONS,
+    STRING,
+    TREE_NODES,
+    conform,
+    schema_of,
+)
 from tracktally.settings import ForestSettings
 from tracktally.sources.tables import from_records, read_table
 from tracktally.storage.folders import Folder
@@ -57,6 +67,16 @@ def load_model(spark: SparkSession, path: str) -> Forest:
     )
 
 
+def read_forest(spark: SparkSession, path: str, features: Sequence[str] = FEATURES) -> Forest:
+    """Read one forest's nodes from a Parquet table whose `feature_no` counts in `features`."""
+    if unknown := set(features) - set(FEATURES):
+        raise ValueError(f"The forest needs features that we do not prepare: {sorted(unknown)}")
+    nodes = conform(spark.read.parquet(path), TREE_NODES, path)
+    if not nodes.groupBy("tree_no", "node_no").count().filter("count > 1").isEmpty():
+        raise ValueError(f"{path} lists a node twice; it must hold a single forest")
+    return Forest(nodes, tuple(features))
+
+
 def saved_model_id(spark: SparkSession, path: str) -> str:
     """A name for the model at `path` that changes when another one is saved there."""
     return f"{path}#{Table(spark, f'{path}/card', _CARD).version()}"
