@@ -16,8 +16,7 @@ from tracktally.distributed.joins import lookup
 from tracktally.functions.files import is_tracker_file, recording_name
 from tracktally.schemas import BIGINT, STRING, TIMESTAMP, TRACKER_LINE, schema_of
 from tracktally.sources.csv_lines import parse_lines
-from tracktally.sources.tables import from_records
-from tracktally.sources.task_files import read_lines
+from tracktally.sources.task_files import list_files, read_lines
 from tracktally.storage.folders import Folder
 from tracktally.storage.scratch import materialize
 
@@ -29,8 +28,7 @@ _LINES_PER_CHUNK = 1024
 _LONG_UPLOAD_BYTES = 1 << 20
 _FOLDER_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "lineSep": "\n"}
 # Names that Spark's readers skip or fail on, as a glob and as a regular expression.
-_AWKWARD_GLOB, _AWKWARD_NAME = "{_*,.*,*:*}", "^[_.]|:"
-_ENTRY = schema_of(file_name=STRING, millis=BIGINT, size_bytes=BIGINT)
+_AWKWARD_GLOB, _AWKWARD_NAME = "{_*.csv,.*.csv,.csv,*:*.csv}", "^[_.]|:"
 
 
 @dataclass(frozen=True)
@@ -110,18 +108,23 @@ def view_of_uploads(uploads: DataFrame) -> FolderView:
 
 def view_of_folder(spark: SparkSession, folder: str) -> FolderView:
     """The top of a real folder. A load reads no file that is older than all of those wanted."""
+    awkward = _awkward_files(spark, folder)
 
     def load(files: DataFrame) -> CsvLoad:
         since = files.agg(F.min("modified_at")).first()[0] or datetime.max
-        return load_lines(folder_lines(spark, folder, since=since), files.drop("checksum"))
+        return load_lines(_lines(spark, folder, awkward, since=since), files.drop("checksum"))
 
     return FolderView(
-        list_folder(spark, folder).withColumn("checksum", F.lit(None).cast(BIGINT)), load
+        _listing(spark, folder, awkward).withColumn("checksum", F.lit(None).cast(BIGINT)), load
     )
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files at the top of a folder, with `size_bytes` and, unless empty, `modified_at`."""
+    return _listing(spark, folder, _awkward_files(spark, folder))
+
+
+def _listing(spark: SparkSession, folder: str, awkward: DataFrame | None) -> DataFrame:
     scan = spark.read.options(**_FOLDER_OPTIONS).format("binaryFile").load(folder)
     # A scan has no row for an empty file, so the names come from the listing that planned it.
     names = _planned_files(scan).select(_path_within(spark, folder, "value")).filter(_is_plain())
@@ -131,7 +134,6 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("length").alias("size_bytes"),
     )
     plain = names.join(filled, "file_name", "left").fillna(0, ["size_bytes"])
-    awkward = _awkward_files(spark, folder)
     return plain if awkward is None else plain.unionByName(awkward)
 
 
@@ -143,6 +145,16 @@ def folder_lines(
     A stream cannot see names that start with a dot or an underscore or hold a colon, so it refuses
     a folder that has any. `plans.following` follows such folders too.
     """
+    return _lines(spark, folder, _awkward_files(spark, folder), stream, since)
+
+
+def _lines(
+    spark: SparkSession,
+    folder: str,
+    awkward: DataFrame | None,
+    stream: bool = False,
+    since: datetime | None = None,
+) -> DataFrame:
     reader = spark.readStream if stream else spark.read
     text = reader.options(**_FOLDER_OPTIONS).format("text").load(folder)
     lines = text.select(
@@ -153,17 +165,20 @@ def folder_lines(
     )
     is_recent = F.col("modified_at") >= F.lit((since or datetime.min).isoformat()).cast(TIMESTAMP)
     lines = lines.filter(_is_plain() & is_recent)
-    if (awkward := _awkward_files(spark, folder)) is None:
+    if awkward is None:
         return lines
     if stream:
         raise ValueError(f"A stream cannot read {folder}/{awkward.first().file_name}")
-    others = read_lines(awkward.filter(is_recent).drop("size_bytes"), Folder(spark, folder).uri())
+    wanted = awkward.filter(is_recent).drop("size_bytes")
+    wanted = wanted.repartition(spark.sparkContext.defaultParallelism, "file_name")
+    others = read_lines(wanted, Folder(spark, folder).uri())
     return lines.unionByName(others.withColumn("block", F.lit(0)))
 
 
 def load_folder(spark: SparkSession, folder: str) -> CsvLoad:
     """Load all CSV files at the top of a folder, whatever their names."""
-    return load_lines(folder_lines(spark, folder), list_folder(spark, folder))
+    awkward = _awkward_files(spark, folder)
+    return load_lines(_lines(spark, folder, awkward), _listing(spark, folder, awkward))
 
 
 def load_lines(raw_lines: DataFrame, files: DataFrame | None = None) -> CsvLoad:
@@ -291,9 +306,12 @@ def _planned_files(scan: DataFrame) -> DataFrame:
 
 
 def _awkward_files(spark: SparkSession, folder: str) -> DataFrame | None:
-    found = Folder(spark, folder).files_like(_AWKWARD_GLOB)
-    entries = [dict(zip(_ENTRY.names, entry)) for entry in found if entry[0].endswith(".csv")]
-    if not entries:
+    # A folder without such names needs no PyArrow, which reaches fewer file systems than Spark.
+    location = Folder(spark, folder)
+    if not location.has_entry_like(_AWKWARD_GLOB):
         return None
-    modified_at = _modified_at("millis * 1000").alias("modified_at")
-    return from_records(spark, entries, _ENTRY).select("file_name", modified_at, "size_bytes")
+    name, modified_at = F.col("file_name"), _modified_at("millis * 1000").alias("modified_at")
+    files = list_files(spark, location.uri())
+    files = files.filter(name.rlike(_AWKWARD_NAME) & name.endswith(".csv"))
+    files = materialize(files.select(name, modified_at, "size_bytes"))
+    return None if files.isEmpty() else files

@@ -1,7 +1,5 @@
 """Folder operations on whichever file system Spark is configured to reach."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 
@@ -27,12 +25,10 @@ class Folder:
     def uri(self) -> str:
         return self._file_system.makeQualified(self._location).toUri().toASCIIString()
 
-    def files_like(self, pattern: str) -> Iterator[tuple[str, int, int]]:
-        """The name, time in milliseconds and size of each file that matches a glob pattern."""
+    def has_entry_like(self, pattern: str) -> bool:
+        """Whether any name matches a glob pattern. The entries stay inside the JVM."""
         matcher = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-        for entry in self._file_system.listStatus(self._location, matcher):
-            if entry.isFile():
-                yield entry.getPath().getName(), entry.getModificationTime(), entry.getLen()
+        return len(self._file_system.listStatus(self._location, matcher)) > 0
 
     def names(self) -> list[str]:
         """The names of the entries, none if the folder does not exist. For small folders."""
