@@ -94,6 +94,19 @@ def test_an_endless_conversation_is_cut_into_parts_that_lose_nothing(spark):
     assert [turn for part in parts for turn in part.said] == [row[2:] for row in rows]
 
 
+def test_turns_with_null_or_equal_numbers_are_cut_into_parts_too(spark, tiny_limits):
+    texts = sorted([*map(str, range(10)), *["same"] * 15])
+    rows = [(key, key, "user", text) for key in (None, 7) for text in reversed(texts)]
+    parts = format_conversations(frame(spark, [*rows, (8, 99, "user", "")], TURNS), part_turns=10)
+    parts = parts.withColumn("said", read_turns(F.col("text"))).collect()
+    for key in (None, 7):
+        own = sorted((row for row in parts if row.conv_id == key), key=lambda row: row.part)
+        assert [len(row.said) for row in own] == [10, 10, 5]
+        assert [turn.text for row in own for turn in row.said] == texts
+        assert {(row.n_parts, row.rejected_at) for row in own} == {(3, 1)}
+    assert [row.part for row in parts if row.conv_id == 8] == [0]
+
+
 @pytest.mark.parametrize(
     "flaw",
     [

@@ -12,7 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracktally.distributed.ordering import with_running_totals
 from tracktally.llm.frames import column, text_of
+from tracktally.storage.scratch import materialize
 
 PART_TURNS = 1024
 
@@ -92,7 +94,7 @@ def format_conversations(
 ) -> DataFrame:
     """One row per conversation and `part`, with its `segments` of (text, loss) and whole `text`.
 
-    A part is a stretch of `part_turns` turn numbers, so an ordinary conversation is one row and
+    A part is `part_turns` turns, however numbered, so an ordinary conversation is one row and
     no task has to hold an endless one. Every part carries the conversation's verdict: `n_parts`,
     `valid` (all moves were allowed), `rejected_at` (the number of turns before the first that was
     not) and `complete` (it ended in a final state). Invalid conversations are formatted too.
@@ -104,16 +106,19 @@ def format_conversations(
     """
     rows = turns.select(
         F.struct(column(conv_id).alias("id")).alias("key"),
-        F.greatest(F.floor(column(turn) / part_turns), F.lit(0)).alias("part"),
         column(turn).alias("turn"),
         text_of(role).alias("role"),
         text_of(text).alias("text"),
     )
+    rows = _with_part(rows, part_turns)
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     segments = F.flatten(F.transform(in_order, lambda said: _segments(said, template)))
+    # As a key of its own, a constant `part` would be optimised away and the texts shuffled again.
+    place = F.struct("key", "part")
     # Collecting texts before the shuffle would make it no smaller, and only cost memory.
-    parts = rows.repartition("key", "part").groupBy("key", "part").agg(segments.alias("segments"))
-    return parts.join(_verdicts(rows, template), ["key", "part"]).select(
+    dealt = rows.withColumn("place", place).repartition("place")
+    parts = dealt.groupBy("place").agg(segments.alias("segments"))
+    return parts.join(_verdicts(rows, template).withColumn("place", place), "place").select(
         F.col("key.id").alias(conv_id),
         *("part", "n_parts", "valid", "complete", "rejected_at", "segments"),
         F.array_join(F.col("segments.text"), "").alias("text"),
@@ -142,6 +147,21 @@ def loss_text(segments: Column, template: ChatTemplate = ChatTemplate()) -> Colu
     return template.unescaped(F.array_join(masked.getField("text"), ""))
 
 
+def _with_part(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Add `part`. Only the turns of long conversations are numbered, and that across tasks."""
+    sizes = rows.groupBy("key").count()
+    long = materialize(sizes.filter(F.col("count") > part_turns).select("key"))
+    whole = rows.withColumn("part", F.lit(0).cast("long"))
+    if long.isEmpty():
+        return whole
+    # Repeated rows are interchangeable, so any order among them gives the same parts.
+    counters = {"tie": F.monotonically_increasing_id(), "n": F.lit(1)}
+    cut = rows.join(long, "key", "semi").withColumns(counters)
+    cut = with_running_totals(cut, ["key"], ["turn", "role", "text", "tie"], ["n"])
+    cut = cut.select(*rows.columns, F.expr(f"(n_so_far - 1) div {part_turns}").alias("part"))
+    return whole.join(long, "key", "anti").unionByName(cut)
+
+
 def _map(entries: Mapping) -> Column:
     return F.create_map(*(F.lit(value) for entry in entries.items() for value in entry))
 
