@@ -138,3 +138,25 @@ def test_the_sketch_never_overstates_a_difference():
     prints = fingerprints(pa.array(texts), Similarity())
     for (a, first), (b, second) in combinations(zip(texts, prints), 2):
         assert sketch_distance(first[4], second[4]) <= len(shingles_of(a, 5) ^ shingles_of(b, 5))
+
+
+def test_no_keys_sketches_or_texts_are_broadcast(spark, monkeypatch):
+    broadcast, store = set(), near_duplicates.materialize
+
+    def note_broadcasts(plan):
+        children = [plan.children().apply(i) for i in range(plan.children().size())]
+        if plan.nodeName() == "BroadcastHashJoin":
+            side = children[plan.buildSide().toString() == "BuildRight"]
+            broadcast.update(side.schema().fieldNames())
+        for child in children:
+            note_broadcasts(child)
+
+    def note_and_store(rows):
+        note_broadcasts(rows._jdf.queryExecution().sparkPlan())
+        return store(rows)
+
+    monkeypatch.setattr(near_duplicates, "materialize", note_and_store)
+    docs = [(seed, edited(prose(1, 200), seed, 1)) for seed in range(20)]
+    found = near_duplicate_groups(frame(spark, docs)).collect()
+    assert sorted(map(tuple, found)) == brute_force(docs, 5)
+    assert not broadcast & {"key", "rights", "sketch", "pivot_sketch", "first", "second"}

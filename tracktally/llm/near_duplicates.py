@@ -99,7 +99,7 @@ def _groups(texts: DataFrame, similarity: Similarity, tile_rows: int) -> DataFra
         linkable.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("n"), *same)
     )
     originals = sets.filter("n > 1").select("digest", F.col("id").alias("b"))
-    exact_copies = linkable.join(originals, "digest").select(F.col("id").alias("a"), "b")
+    exact_copies = linkable.join(_shuffled(originals), "digest").selectExpr("id AS a", "b")
 
     candidates = materialize(_candidates(sets))
     texts = materialize(lookup(texts, candidates.select("id"), ["id"], "semi"))
@@ -119,8 +119,17 @@ def _groups(texts: DataFrame, similarity: Similarity, tile_rows: int) -> DataFra
     return _with_component(prints.select("id", "size"), connected_components(links))
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting either side of a join with `rows`.
+
+    It goes by the size of compressed files and takes no account of exploded arrays. Keys, sketches
+    and texts of near copies can fill the driver with a hundred times what it expects.
+    """
+    return rows.hint("merge")
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    rows = rows.join(components, "id", "left")
+    rows = rows.join(_shuffled(components), "id", "left")
     return rows.withColumn("component", F.coalesce("component", "id"))
 
 
@@ -131,10 +140,10 @@ def _candidates(sets: DataFrame) -> DataFrame:
     # The text that others were copied from has the most popular halves. The hash breaks ties.
     centrality = F.sum("count") + F.hash("id") / 2**32
     members = materialize(
-        halves.join(shared, "half")
+        halves.join(_shuffled(shared), "half")
         .groupBy("id")
         .agg(F.collect_set("half").alias("lefts"), centrality.alias("centrality"))
-        .join(sets.select("id", "rights", "size", "sketch"), "id")
+        .join(_shuffled(sets.select("id", "rights", "size", "sketch")), "id")
     )
 
     entries = members.withColumn("half", F.explode("lefts"))
@@ -144,10 +153,10 @@ def _candidates(sets: DataFrame) -> DataFrame:
         F.max_by("id", "centrality").alias("pivot"), F.count("*").alias("n")
     )
     return (
-        entries.join(materialize(buckets.filter("n > 1").drop("n")), "key")
+        entries.join(_shuffled(materialize(buckets.filter("n > 1").drop("n"))), "key")
         .groupBy("id")
         .agg(F.collect_set("pivot").alias("pivots"), F.collect_set("half").alias("lefts"))
-        .join(members.select("id", "size", "sketch"), "id")
+        .join(_shuffled(members.select("id", "size", "sketch")), "id")
     )
 
 
@@ -159,7 +168,7 @@ def _pairs_with_pivots(candidates: DataFrame, similarity: Similarity) -> DataFra
     members = candidates.selectExpr("id AS a", "size", "sketch", "explode(pivots) AS b")
     pivots = candidates.selectExpr("id AS b", "size AS pivot_size", "sketch AS pivot_sketch")
     total, gap = F.col("size") + F.col("pivot_size"), F.abs(F.col("size") - F.col("pivot_size"))
-    pairs = members.filter("a != b").join(pivots, "b")
+    pairs = members.filter("a != b").join(_shuffled(pivots), "b")
     pairs = with_fields(pairs, F.struct(distance("sketch", "pivot_sketch").alias("distance")))
     return pairs.filter(similarity.margin(total, F.greatest(gap, "distance")) >= 0).select("a", "b")
 
@@ -198,7 +207,8 @@ def _without_loners(
     )
     # Where an id has several texts, the others might hold some of the shingles counted for it.
     own_shingles = F.expr("greatest(0, count - size_of_id + size)")
-    inside = inside.join(materialize(sizes.join(own, "id", "left")), "id")
+    counted = materialize(sizes.join(_shuffled(own), "id", "left"))
+    inside = inside.join(_shuffled(counted), "id")
     inside = inside.filter(100 * own_shingles <= (100 - similarity.percent) * F.col("size"))
     inside = materialize(
         inside.withColumn("margin", similarity.margin(F.col("size"), own_shingles))
@@ -272,7 +282,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
                 verdicts.append(total > 0 and similarity.margin(total, different) >= 0)
         return pa.array(verdicts, pa.bool_())
 
-    raw = texts.select("id", F.col("text").cast("binary"))
+    raw = _shuffled(texts.select("id", F.col("text").cast("binary")))
     pairs = pairs.join(raw.toDF("a", "first"), "a").join(raw.toDF("b", "second"), "b")
     pairs = with_fields(pairs, F.struct(linked("first", "second").alias("linked")))
     return materialize(pairs.filter("linked").select("a", "b"))
