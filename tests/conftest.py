@@ -1,11 +1,17 @@
 import os
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import SparkSession
 
 from tests import orchard
 from tests.support import session_settings, write_tables
-from tracktally.settings import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING, RECORDING_ROWS_SETTING
+from tracktally.settings import (
+    BROADCAST_ROWS_SETTING,
+    GROUP_ROWS_SETTING,
+    MLLIB_ROWS_SETTING,
+    RECORDING_ROWS_SETTING,
+)
 
 # The tests run thousands of tiny jobs, whose code is not worth the JVM's optimising compiler.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -60,3 +66,11 @@ def tiny_limits(spark):
     }
     with session_settings(spark, limits):
         yield
+
+
+@pytest.fixture
+def without_mllib(spark, monkeypatch):
+    """Treat any training rows as too many for MLlib's cache, and fail if it is still given some."""
+    monkeypatch.setattr(RandomForestClassifier, "fit", None)
+    with session_settings(spark, {MLLIB_ROWS_SETTING: "0"}):
+        yield
