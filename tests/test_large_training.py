@@ -22,3 +22,7 @@ def test_the_full_forest_is_grown_and_saved(spark, data_dir, tmp_path):
     mean_error = fmean(row["error"] for row in report)
     assert mean_error < test_training.error_of_counting_everything(data_dir) / 4
     assert load_model(spark, f"{tmp_path}/model").n_trees == 300
+
+
+def test_five_folds_are_trained_and_reported(spark, data_dir, tmp_path):
+    test_training.test_cross_validation(spark, data_dir, tmp_path)

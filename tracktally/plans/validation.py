@@ -66,7 +66,7 @@ def cross_validate(
     rows = materialize(lookup(features, folds, ["name"]))
 
     def predict(fold: int) -> DataFrame:
-        others = materialize(with_copies(rows.filter(F.col("fold") != fold)))
+        others = with_copies(rows.filter(F.col("fold") != fold))
         return score(rows.filter(F.col("fold") == fold), train_forest(others, settings))
 
     in_use = range(min(n_folds, max(1, folds.count())))
@@ -95,7 +95,7 @@ def compare_on_holdout(
         .selectExpr("name", "true AS held_out")
     )
     rest = lookup(features, held_out, ["name"], "anti", at_most=n_held_out)
-    challenger = train_forest(materialize(with_copies(rest)), settings)
+    challenger = train_forest(with_copies(rest), settings)
 
     reports = report_by_role(features, champion, challenger)
     reports = materialize(reports.join(held_out, "name", "left").fillna(False, ["held_out"]))
