@@ -4,7 +4,7 @@ from statistics import fmean
 
 import pytest
 
-from tests import test_training
+from tests import test_cycle, test_training
 from tests.support import records
 from tracktally.queries import training
 from tracktally.storage.registry import load_model
@@ -26,3 +26,7 @@ def test_the_full_forest_is_grown_and_saved(spark, data_dir, tmp_path):
 
 def test_five_folds_are_trained_and_reported(spark, data_dir, tmp_path):
     test_training.test_cross_validation(spark, data_dir, tmp_path)
+
+
+def test_catching_up_retrains_and_promotes(spark, tmp_path):
+    test_cycle.test_catching_up_with_real_training(spark, tmp_path)
