@@ -30,3 +30,9 @@ def test_five_folds_are_trained_and_reported(spark, data_dir, tmp_path):
 
 def test_catching_up_retrains_and_promotes(spark, tmp_path):
     test_cycle.test_catching_up_with_real_training(spark, tmp_path)
+
+
+def test_retraining_registers_its_forest_once(spark, data_dir, tmp_path):
+    test_training.test_retraining_registers_one_version_and_leaves_the_alias(
+        spark, data_dir, tmp_path
+    )
