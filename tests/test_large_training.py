@@ -4,9 +4,9 @@ from statistics import fmean
 
 import pytest
 
-from tests import test_cycle, test_training
+from tests import orchard, test_cycle, test_training
 from tests.support import records
-from tracktally.queries import training
+from tracktally.queries import lifecycle, training
 from tracktally.storage.registry import load_model
 
 pytestmark = pytest.mark.usefixtures("without_mllib")
@@ -36,3 +36,10 @@ def test_retraining_registers_its_forest_once(spark, data_dir, tmp_path):
     test_training.test_retraining_registers_one_version_and_leaves_the_alias(
         spark, data_dir, tmp_path
     )
+
+
+def test_a_cycle_promotes_its_challenger(spark, tmp_path):
+    data_dir = test_cycle.tables(tmp_path, orchard.ACCEPT_ALL)
+    result = lifecycle.run_retraining_cycle(spark, data_dir).first()
+    assert (result.status, result.final_version, result.n_pending_files) == ("promoted", 2, 0)
+    assert result.challenger_error < result.champion_error / 4
