@@ -43,3 +43,7 @@ def test_a_cycle_promotes_its_challenger(spark, tmp_path):
     result = lifecycle.run_retraining_cycle(spark, data_dir).first()
     assert (result.status, result.final_version, result.n_pending_files) == ("promoted", 2, 0)
     assert result.challenger_error < result.champion_error / 4
+
+
+def test_held_out_labels_do_not_reach_the_challenger(spark, data_dir, tmp_path):
+    test_training.test_fair_comparison(spark, data_dir, tmp_path)
