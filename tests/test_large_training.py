@@ -47,3 +47,7 @@ def test_a_cycle_promotes_its_challenger(spark, tmp_path):
 
 def test_held_out_labels_do_not_reach_the_challenger(spark, data_dir, tmp_path):
     test_training.test_fair_comparison(spark, data_dir, tmp_path)
+
+
+def test_pending_labels_do_not_reach_the_holdout_forest(spark, data_dir, tmp_path):
+    test_training.test_holdout_sees_no_pending_label_and_no_pending_name(spark, data_dir, tmp_path)
