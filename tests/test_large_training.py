@@ -51,3 +51,7 @@ def test_held_out_labels_do_not_reach_the_challenger(spark, data_dir, tmp_path):
 
 def test_pending_labels_do_not_reach_the_holdout_forest(spark, data_dir, tmp_path):
     test_training.test_holdout_sees_no_pending_label_and_no_pending_name(spark, data_dir, tmp_path)
+
+
+def test_weighted_training_gets_both_classes_right(spark, data_dir):
+    test_training.test_class_weights_replace_resampling(spark, data_dir)
