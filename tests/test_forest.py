@@ -12,7 +12,7 @@ from tests import brute_force, orchard
 from tests.support import assert_same, records
 from tracktally.operators.balance import MissingClassError
 from tracktally.operators.features import prepare_features
-from tracktally.operators.forest import score, score_with
+from tracktally.operators.forest import Forest, score, score_with
 from tracktally.operators.training import train_forest
 from tracktally.plans.training import balance
 from tracktally.schemas import FEATURE_ROWS, FEATURES, TREE_NODES, SchemaError
@@ -139,3 +139,21 @@ def test_a_saved_model_is_the_same_model(spark, tmp_path, trained, training_rows
 def test_training_needs_both_classes(training_rows):
     with pytest.raises(MissingClassError):
         train_forest(training_rows.filter("ground_truth"), SMALL)
+
+
+def test_sets_of_bits_give_exactly_the_scores_of_a_walk(spark, grid_rows, monkeypatch):
+    rng = random.Random(6)
+    nodes = [node for tree_no in range(12) for node in random_tree(rng, tree_no)]
+    splits = [(n, n % 12, rng.choice(GRID), 2 * n + 1, 2 * n + 2, 0.5) for n in range(200)]
+    leaves = [(n, -1, 0.0, -1, -1, rng.random()) for n in range(200, 401)]
+    nodes += [dict(zip(TREE_NODES.names, (12, *node))) for node in splits + leaves]
+    odd = [None, float("nan"), float("inf"), float("-inf"), -0.0]
+    rows = [row | {rng.choice(FEATURES): rng.choice(odd)} for row in grid_rows]
+    rows = from_records(spark, rows, FEATURE_ROWS).coalesce(1)
+
+    with monkeypatch.context() as patch:
+        patch.setattr("tracktally.operators.forest.MAX_DEPTH", 0)
+        walked = records(score(rows, orchard.forest(spark, nodes)))
+    monkeypatch.setattr(Forest, "_walker", None)
+    monkeypatch.setattr("tracktally.operators.forest._ROWS_AT_ONCE", 130)
+    assert_same(score(rows, orchard.forest(spark, nodes)), walked, tolerance=0)
