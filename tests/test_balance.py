@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force, orchard
-from tests.support import assert_same, keyed, records, run_sql
+from tests.support import assert_same, keyed, records, run_sql, session_settings
 from tracktally.operators.balance import MissingClassError, repeat_rows, with_copies
 from tracktally.queries import features, features_sql, lifecycle, scoring
+from tracktally.settings import BROADCAST_ROWS_SETTING
 from tracktally.storage.store import Store
 from tracktally.storage.table import open_table
 
@@ -51,6 +52,14 @@ def test_draws_depend_on_the_seed_but_not_on_row_order(spark):
     assert keyed(with_copies(rows, seed=7), "row_seq") != keyed(drawn, "row_seq")
 
 
+def test_draws_beyond_the_broadcast_limit_are_read_without_a_shuffle(spark):
+    rows = labelled(spark, 300, 200)
+    with session_settings(spark, {BROADCAST_ROWS_SETTING: "3"}):
+        drawn = with_copies(rows)
+    assert "Exchange" not in drawn._jdf.queryExecution().executedPlan().toString()
+    assert_same(drawn, with_copies(rows))
+
+
 @pytest.mark.parametrize(("n_true", "n_false"), [(5, 0), (0, 5), (0, 0)])
 def test_a_missing_class_is_a_clear_error(spark, n_true, n_false):
     with pytest.raises(MissingClassError, match=f"{n_true} true rows and {n_false} false rows"):
