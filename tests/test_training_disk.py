@@ -7,7 +7,7 @@ import pytest
 from tests.support import session_settings
 from tracktally.operators.features import prepare_features
 from tracktally.operators.training import train_forest
-from tracktally.plans import training
+from tracktally.plans import training, validation
 from tracktally.schemas import MEASUREMENTS
 from tracktally.settings import BROADCAST_ROWS_SETTING, ForestSettings
 from tracktally.storage import scratch
@@ -66,3 +66,10 @@ def test_training_on_balanced_rows_frees_its_shuffles(detections, bytes_left_per
     assert bytes_left_per_row() < 5
     train_forest(rows, ForestSettings(n_trees=40, max_depth=3))
     assert bytes_left_per_row() < 5
+
+
+def test_a_comparison_on_held_out_names_frees_its_shuffles(detections, bytes_left_per_row):
+    history, pending = detections.filter("frames < 10000"), detections.filter("frames >= 10000")
+    result = validation.compare_on_holdout(history, pending, None, settings=TINY)
+    assert bytes_left_per_row() < 5
+    assert (result.count(), result.filter("held_out").count()) == (10, 1)

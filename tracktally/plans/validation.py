@@ -21,7 +21,7 @@ from tracktally.operators.votes import count_report, error_summary
 from tracktally.plans.evaluation import judge, report_by_role
 from tracktally.plans.training import balance
 from tracktally.settings import ForestSettings
-from tracktally.storage.scratch import materialize
+from tracktally.storage.scratch import materialize, materialize_compactly
 
 # Trials fit several forests only to compare them, for which a tenth of the trees is enough.
 TRIAL_FOREST = ForestSettings(n_trees=30)
@@ -85,7 +85,7 @@ def compare_on_holdout(
 
     Returns both models' counts for every name, with `held_out` and the decision `promote`.
     """
-    features = materialize(prepare_features(training_corpus(history, pending)))
+    features = materialize_compactly(prepare_features(training_corpus(history, pending)))
     prepared_files = files_of(features).join(files_of(pending), "source_file", "semi")
     candidates = materialize(with_name(prepared_files).select("name").distinct())
     n_held_out = math.ceil(candidates.count() / one_in)
