@@ -73,3 +73,9 @@ def test_a_comparison_on_held_out_names_frees_its_shuffles(detections, bytes_lef
     result = validation.compare_on_holdout(history, pending, None, settings=TINY)
     assert bytes_left_per_row() < 5
     assert (result.count(), result.filter("held_out").count()) == (10, 1)
+
+
+def test_training_with_class_weights_frees_its_shuffles(detections, bytes_left_per_row):
+    forest, rows = training.train_with_class_weights(prepare_features(detections), TINY)
+    assert bytes_left_per_row() < 5
+    assert (forest.n_trees, rows.count()) == (3, N_ROWS - 100)
